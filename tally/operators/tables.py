@@ -27,13 +27,19 @@ def commit_version(spark: SparkSession, table: str, contents: DataFrame, base_pa
     table's data. Creates the table when absent. Returns the version folder."""
     version = f"{base_path.rstrip('/')}/v-{uuid.uuid4().hex}"
     contents.write.mode("errorifexists").parquet(version)
+    point_table_at(spark, table, version)
+    return version
+
+
+def point_table_at(spark: SparkSession, table: str, location: str) -> None:
+    """Make the Parquet data at ``location`` the table's contents (one
+    metadata change), creating the table when absent."""
     name = quote_identifier(table)
     if table_exists(spark, table):
-        spark.sql(f"ALTER TABLE {name} SET LOCATION {_literal(version)}")
+        spark.sql(f"ALTER TABLE {name} SET LOCATION {_literal(location)}")
         spark.catalog.refreshTable(table)
     else:
-        spark.sql(f"CREATE TABLE {name} USING parquet LOCATION {_literal(version)}")
-    return version
+        spark.sql(f"CREATE TABLE {name} USING parquet LOCATION {_literal(location)}")
 
 
 def create_empty_table(spark: SparkSession, table: str, schema_ddl: str, location: str | None = None) -> bool:
