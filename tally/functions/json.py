@@ -22,6 +22,27 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def wrapped_parses(text: Column | str) -> tuple[Column, Column]:
+    """The two parses :func:`parse_object` decides on: ``[text]`` and ``[text,0]``."""
+    t = _col(text)
+    return (
+        F.try_parse_json(F.concat(F.lit("["), t, F.lit("]"))),
+        F.try_parse_json(F.concat(F.lit("["), t, F.lit(",0]"))),
+    )
+
+
+def object_from_parses(text: Column | str, wrapped: Column, guard: Column) -> Column:
+    """:func:`parse_object` from already computed :func:`wrapped_parses`."""
+    one_value = (
+        wrapped.isNotNull()
+        & F.try_variant_get(wrapped, "$[1]", "variant").isNull()
+        & F.try_variant_get(guard, "$[1]", "variant").isNotNull()
+        & F.try_variant_get(guard, "$[2]", "variant").isNull()
+    )
+    starts_object = F.regexp_like(_col(text), F.lit(r"^[ \t\n\r]*\{"))
+    return F.when(one_value & starts_object, F.try_variant_get(wrapped, "$[0]", "variant"))
+
+
 def parse_object(text: Column | str) -> Column:
     """The JSON object in ``text`` as a VARIANT, or NULL unless the text is
     exactly one JSON object (surrounding JSON white space allowed).
@@ -31,17 +52,8 @@ def parse_object(text: Column | str) -> Column:
     or changes an element count (a trailing ``]`` closes the second wrapper
     early; a trailing ``,`` adds elements to the first).
     """
-    t = _col(text)
-    wrapped = F.try_parse_json(F.concat(F.lit("["), t, F.lit("]")))
-    guard = F.try_parse_json(F.concat(F.lit("["), t, F.lit(",0]")))
-    one_value = (
-        wrapped.isNotNull()
-        & F.try_variant_get(wrapped, "$[1]", "variant").isNull()
-        & F.try_variant_get(guard, "$[1]", "variant").isNotNull()
-        & F.try_variant_get(guard, "$[2]", "variant").isNull()
-    )
-    starts_object = F.regexp_like(t, F.lit(r"^[ \t\n\r]*\{"))
-    return F.when(one_value & starts_object, F.try_variant_get(wrapped, "$[0]", "variant"))
+    wrapped, guard = wrapped_parses(text)
+    return object_from_parses(text, wrapped, guard)
 
 
 def field(obj: Column, name: str, type_: str = "variant") -> Column:

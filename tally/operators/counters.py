@@ -143,8 +143,9 @@ class CounterStore:
 
     # -- creation ---------------------------------------------------------
 
-    def ensure(self) -> bool:
-        """Create the namespace and an empty counter table when missing.
+    def ensure(self, initial: DataFrame | None = None) -> bool:
+        """Create the namespace and the counter table when missing, empty or
+        holding ``initial`` cells.
 
         Does nothing to an existing table, whatever it holds; creation errors
         raise. Returns True when the table was created by this call.
@@ -156,7 +157,8 @@ class CounterStore:
             empty.write.mode("append").partitionBy("writer_id", "batch_id").parquet(self.log_path)
         if table_exists(self.spark, self.table):
             return False
-        self._commit(self.spark.createDataFrame([], CELLS_DDL), self.spark.createDataFrame([], PROGRESS_DDL))
+        cells = initial if initial is not None else self.spark.createDataFrame([], CELLS_DDL)
+        self._commit(cells, self.spark.createDataFrame([], PROGRESS_DDL))
         return True
 
     def _log_exists(self) -> bool:
@@ -267,8 +269,11 @@ class CounterStore:
     def _write(self, rows: DataFrame, mode: str) -> None:
         out = rows.select("delta_id", *CELL, F.col("delta").cast("bigint").alias("delta"),
                           F.col("writer_id").cast("string"), F.col("batch_id").cast("bigint"))
+        # Rebalance by partition: about one file per (writer, batch), while
+        # adaptive execution still splits a batch that holds many rows.
         (
-            out.write.mode(mode)
+            out.hint("rebalance", "writer_id", "batch_id")
+            .write.mode(mode)
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("writer_id", "batch_id")
             .parquet(self.log_path)

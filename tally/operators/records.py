@@ -18,16 +18,28 @@ from tally.functions.json import (
     canonical_fields,
     compact_record_json,
     field,
-    parse_object,
+    object_from_parses,
     variant_kind,
+    wrapped_parses,
 )
 
 FLAG = "receiveTweets"
 
 
 def with_parsed(lines: DataFrame, json_col: str = "json") -> DataFrame:
-    """Add ``obj``: the line's JSON object as a VARIANT, NULL if not one object."""
-    return lines.withColumn("obj", parse_object(json_col))
+    """Add ``obj``: the line's JSON object as a VARIANT, NULL if not one object.
+
+    The two parses run once per line: they are produced by a one-row
+    generator, which later filters and projections cannot be pushed into, so
+    the optimizer never copies the parse into each expression that reads
+    ``obj``.
+    """
+    wrapped, guard = wrapped_parses(json_col)
+    parsed = lines.select(
+        "*", F.inline(F.array(F.struct(wrapped.alias("_wrapped"), guard.alias("_guard"))))
+    )
+    obj = object_from_parses(json_col, F.col("_wrapped"), F.col("_guard"))
+    return parsed.withColumn("obj", obj).drop("_wrapped", "_guard")
 
 
 def flag_passes(flag: Column, kind: Column) -> Column:

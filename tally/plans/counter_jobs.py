@@ -47,8 +47,7 @@ def new_store(spark: SparkSession, job: str) -> CounterStore:
 def store_from_cells(spark: SparkSession, data_dir: str, job: str) -> CounterStore:
     """A new counter store whose stored totals start as ``counter_cells``."""
     store = new_store(spark, job)
-    store.ensure()
-    store.replace_snapshot(_cells(spark, data_dir))
+    store.ensure(initial=_cells(spark, data_dir))
     return store
 
 

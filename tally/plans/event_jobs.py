@@ -24,7 +24,7 @@ LATE_AFTER_SECONDS = 60
 
 
 def _events(spark: SparkSession, data_dir: str, columns: list[str]) -> DataFrame:
-    return read_table(spark, data_dir, "event_bodies", columns)
+    return read_table(spark, data_dir, "event_bodies", columns, cpu_heavy="body" in columns)
 
 
 def seconds_between(later: Column, earlier: Column) -> Column:

@@ -30,13 +30,15 @@ from tally.operators.tables import commit_version, table_exists
 from tally.sources.tables import read_table
 from tally.workspace import new_name, new_run_dir
 
-DISTINCT_RSD = 0.01
+# HLL sketch size 2^14: relative standard error about 0.8 %, so 95 % of
+# estimates fall within 2 % of the exact count.
+HLL_LG_K = 14
 OPTIN_VIEW = "optin_records"
 OPTIN_TABLE = "optin_records"
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "profile_lines")
+    return read_table(spark, data_dir, "profile_lines", cpu_heavy=True)
 
 
 def _records(spark: SparkSession, data_dir: str, keep: list[str] | None = None) -> DataFrame:
@@ -235,8 +237,9 @@ def friend_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row: HLL++ estimates of distinct names, and of distinct names and
-    friends together (relative standard error 1 %), in one pass."""
+    """One row: HyperLogLog estimates of distinct names, and of distinct names
+    and friends together, in one pass. Each task folds values into fixed-size
+    sketches that are merged, so nothing is shuffled per value."""
     records = _records(spark, data_dir)
     people = records.select(
         "name",
@@ -245,8 +248,8 @@ def approx_distinct_names(spark: SparkSession, data_dir: str) -> DataFrame:
         ),
     )
     return people.agg(
-        F.approx_count_distinct("name", DISTINCT_RSD).cast("double").alias("names_est"),
-        F.approx_count_distinct("person", DISTINCT_RSD).cast("double").alias("people_est"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("name", HLL_LG_K)).cast("double").alias("names_est"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("person", HLL_LG_K)).cast("double").alias("people_est"),
     )
 
 

@@ -25,11 +25,11 @@ from tally.sources.tables import read_table
 TOP_TOKENS_K = 100
 HEAVY_PHI = 0.001
 HEAVY_EPS = 0.0001
-DISTINCT_RSD = 0.01
+HLL_LG_K = 14  # sketch of 2^14 registers: relative standard error about 0.8 %
 
 
 def _text_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "text_files", ["file_id", "content"])
+    return read_table(spark, data_dir, "text_files", ["file_id", "content"], cpu_heavy=True)
 
 
 def word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,15 +111,15 @@ def vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row: exact ``tokens`` and an HLL++ estimate ``distinct_est``.
+    """One row: exact ``tokens`` and a HyperLogLog estimate ``distinct_est``.
 
-    No shuffle of tokens: each task folds its tokens into a sketch and the
-    sketches are merged (relative standard error 1 %).
+    No shuffle of tokens: each task folds its tokens into a fixed-size sketch
+    and the sketches are merged.
     """
     tokens = content_tokens(_text_files(spark, data_dir), "content")
     return tokens.agg(
         F.count(F.lit(1)).alias("tokens"),
-        F.approx_count_distinct("token", DISTINCT_RSD).cast("double").alias("distinct_est"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("token", HLL_LG_K)).cast("double").alias("distinct_est"),
     )
 
 

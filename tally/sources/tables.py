@@ -19,11 +19,34 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(
-    spark: SparkSession, data_dir: str, name: str, columns: Sequence[str] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    columns: Sequence[str] | None = None,
+    cpu_heavy: bool = False,
 ) -> DataFrame:
-    """Batch read of one table, optionally projected to ``columns``."""
+    """Batch read of one table, optionally projected to ``columns``.
+
+    Set ``cpu_heavy`` when each row is costly to process (JSON parsing,
+    tokenizing, decoding): see :func:`spread`.
+    """
     df = spark.read.parquet(table_path(data_dir, name))
-    return df.select(*columns) if columns else df
+    df = df.select(*columns) if columns else df
+    return spread(df) if cpu_heavy else df
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread rows over at least the cluster's default parallelism.
+
+    A table stored as a few large row groups scans as a few tasks; for
+    CPU-heavy per-row work that leaves cores idle, so such input is dealt out
+    round-robin. Input that already arrives in enough splits (any large
+    table) is returned unchanged, with no shuffle.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
 
 
 def table_schema(spark: SparkSession, data_dir: str, name: str) -> StructType:
