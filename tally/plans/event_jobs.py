@@ -57,13 +57,22 @@ def event_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return token_counts(_events(spark, data_dir, ["body"]))
 
 
+def delivery_order(*extra: str) -> Column:
+    """Order of deliveries of one event: by arrival, ties broken by content so
+    the choice never depends on partitioning."""
+    return F.struct("arrival_ts", *extra)
+
+
 def first_deliveries(events: DataFrame) -> DataFrame:
     """One row per ``event_id``: its earliest delivery's host, event_ts and body,
     with ``first_arrival_ts``. Per-task partial aggregation drops most repeats
     before the shuffle."""
     return events.groupBy("event_id").agg(
         F.min("arrival_ts").alias("first_arrival_ts"),
-        F.min_by(F.struct("source_host", "event_ts", "body"), "arrival_ts").alias("first"),
+        F.min_by(
+            F.struct("source_host", "event_ts", "body"),
+            delivery_order("source_host", "event_ts", "body"),
+        ).alias("first"),
     ).select(
         "event_id", "first.source_host", "first.event_ts", "first_arrival_ts", "first.body"
     )
@@ -72,7 +81,7 @@ def first_deliveries(events: DataFrame) -> DataFrame:
 def event_word_count_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word counts counting each event once (its earliest delivery)."""
     events = _events(spark, data_dir, ["event_id", "arrival_ts", "body"])
-    once = events.groupBy("event_id").agg(F.min_by("body", "arrival_ts").alias("body"))
+    once = events.groupBy("event_id").agg(F.min_by("body", delivery_order("body")).alias("body"))
     return token_counts(once)
 
 
@@ -88,7 +97,7 @@ def host_event_volume(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("deliveries"),
         F.sum(F.coalesce(F.octet_length("body"), F.lit(0))).alias("bytes"),
         F.min("arrival_ts").alias("first_arrival_ts"),
-        F.min("event_ts").alias("event_ts"),
+        F.min_by("event_ts", delivery_order("event_ts")).alias("event_ts"),
     )
     is_late = seconds_between(F.col("first_arrival_ts"), F.col("event_ts")) > LATE_AFTER_SECONDS
     return per_event.groupBy("source_host").agg(
@@ -120,12 +129,22 @@ def event_body_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_arrival_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per host and level q in 0.5, 0.9, 0.99: the exact number of timed
-    events and an approximate lag quantile (rank error <= 0.001 M)."""
+    events and an approximate lag quantile (rank error <= 0.001 M).
+
+    Each event with a sender time counts once, from its earliest delivery:
+    lag = that arrival minus that delivery's event_ts, under that delivery's
+    host.
+    """
     events = _events(spark, data_dir, ["event_id", "source_host", "event_ts", "arrival_ts"])
     per_event = (
         events.where(F.col("event_ts").isNotNull())
-        .groupBy("source_host", "event_id")
-        .agg(seconds_between(F.min("arrival_ts"), F.min("event_ts")).alias("lag_s"))
+        .groupBy("event_id")
+        .agg(F.min_by(F.struct("source_host", "event_ts", "arrival_ts"),
+                      delivery_order("source_host", "event_ts")).alias("d"))
+        .select(
+            F.col("d.source_host").alias("source_host"),
+            seconds_between(F.col("d.arrival_ts"), F.col("d.event_ts")).alias("lag_s"),
+        )
     )
     levels = F.array(*[F.lit(q) for q in LAG_LEVELS])
     per_host = per_event.groupBy("source_host").agg(
@@ -141,7 +160,7 @@ HOST_EVENT_VOLUME_SQL = """
 WITH e AS (
   SELECT source_host, event_id, count(*) AS deliveries,
          sum(coalesce(octet_length(body), 0)) AS bytes,
-         min(arrival_ts) AS first_arrival, min(event_ts) AS event_ts
+         min(arrival_ts) AS first_arrival, arg_min(event_ts, (arrival_ts, event_ts)) AS event_ts
   FROM event_bodies GROUP BY source_host, event_id)
 SELECT source_host, sum(deliveries)::BIGINT AS deliveries, count(*) AS events,
        (sum(deliveries) - count(*))::BIGINT AS redelivered, sum(bytes)::BIGINT AS bytes,

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections import Counter
 
 import pytest
@@ -94,8 +95,10 @@ def test_file_tokens_flatten_lines(spark):
     ],
     ids=lambda x: getattr(x, "__name__", "sql"),
 )
-def test_text_jobs_match_reference_sql(spark, sf_dir, job, sql):
-    assert_same_bag(job(spark, sf_dir).collect(), duck_rows(sf_dir, sql))
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_text_jobs_match_reference_sql(spark, which, job, sql):
+    d = os.path.join(os.environ["TEST_DATA_DIR"], which)
+    assert_same_bag(job(spark, d).collect(), duck_rows(d, sql))
 
 
 def test_approx_vocabulary_size_close(spark, sf_dir):
