@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tally.workspace import materialize
+
 
 def degrees(links: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """Per node: ``out_degree`` (distinct targets) and ``in_degree`` (distinct
@@ -28,37 +30,43 @@ def connected_components(
     Min-label propagation with pointer jumping: each round every node takes
     the smallest label among itself and its neighbours, then jumps to its
     label's label. Rounds grow with the log of the component diameter. Each
-    round's labels are checkpointed to the session's checkpoint folder, which
-    cuts lineage and lets a lost executor resume from the last round.
+    round's labels are written to the shared work folder (see
+    :func:`tally.workspace.materialize`), which cuts lineage and lets a lost
+    executor resume from the last round.
     """
     directed = (
         links.select(F.col(src).alias("a"), F.col(dst).alias("b"))
         .where(F.col("a").isNotNull() & F.col("b").isNotNull())
         .distinct()
-        .checkpoint()
     )
+    directed = materialize(directed, "components")
     edges = (
         directed.unionByName(directed.select(F.col("b").alias("a"), F.col("a").alias("b")))
         .where(F.col("a") != F.col("b"))
         .distinct()
-        .checkpoint()
     )
+    edges = materialize(edges, "components")
     nodes = directed.select(F.col("a").alias("v")).unionByName(directed.select(F.col("b").alias("v"))).distinct()
-    labels = nodes.select("v", F.col("v").alias("label")).checkpoint()
+    labels = materialize(nodes.select("v", F.col("v").alias("label")), "components")
     for _ in range(max_rounds):
-        from_neighbours = edges.join(labels, edges.a == labels.v).select(
-            edges.b.alias("v"), labels.label
+        # Each node's smallest label among itself and its neighbours; the old
+        # label rides along (non-null only on the node's own row).
+        offers = edges.join(labels, edges.a == labels.v).select(
+            edges.b.alias("v"), labels.label, F.lit(None).cast(labels.schema["label"].dataType).alias("old")
+        )
+        own = labels.select("v", "label", F.col("label").alias("old"))
+        best = offers.unionByName(own).groupBy("v").agg(
+            F.min("label").alias("label"), F.max("old").alias("old")
         )
-        best = from_neighbours.unionByName(labels).groupBy("v").agg(F.min("label").alias("label"))
+        # Pointer jumping: take the label of the node named by the label.
         hop = best.select(F.col("v").alias("hv"), F.col("label").alias("hl"))
         jumped = best.join(hop, best.label == hop.hv, "left").select(
-            "v", F.least(F.col("label"), F.coalesce(F.col("hl"), F.col("label"))).alias("label")
-        ).checkpoint()
-        old = labels.select("v", F.col("label").alias("old"))
-        changed = jumped.join(old, "v").where(F.col("label") != F.col("old")).limit(1).count()
-        labels = jumped
-        if changed == 0:
+            "v", F.least(F.col("label"), F.coalesce(F.col("hl"), F.col("label"))).alias("label"), "old"
+        )
+        labels = materialize(jumped, "components")
+        if labels.where(F.col("label") != F.col("old")).isEmpty():
             break
+        labels = labels.select("v", "label")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "label").select(
         F.col("v").alias("node"), F.col("label").alias("component"), "size"

@@ -13,7 +13,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _ROOT_NAME = "tally-work"
 
@@ -48,3 +48,16 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
 def new_name(prefix: str) -> str:
     """A catalog-safe unique identifier such as ``prefix_3f2a...``."""
     return f"{prefix}_{uuid.uuid4().hex[:16]}"
+
+
+def materialize(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` as Parquet to a fresh folder under the shared work root and
+    return it read back.
+
+    Cuts lineage like ``DataFrame.checkpoint`` (a lost executor recomputes
+    nothing before this point) but computes ``df`` once and stores it
+    columnar, so later reads prune columns and push filters.
+    """
+    path = new_run_dir(df.sparkSession, job)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
