@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 
 from tally.operators.catalog import ensure_namespace, quote_identifier
 from tally.operators.tables import point_table_at, table_exists
+from tally.workspace import materialize
 
 CELL = ["row_key", "family", "qualifier"]
 CELLS_DDL = "row_key STRING, family STRING, qualifier STRING, total BIGINT"
@@ -194,22 +195,22 @@ class CounterStore:
         """Every logged delta, with its ``writer_id`` and ``batch_id``."""
         return self.spark.read.schema(LOG_DDL).parquet(self.log_path)
 
-    def pending(self) -> DataFrame:
+    def pending(self, log: DataFrame | None = None) -> DataFrame:
         """Logged deltas of batches not folded into the snapshot yet.
 
         The fold progress has one row per writer, so the join is small on
         one side and adaptive execution broadcasts it after checking its size.
         """
         progress = self.progress()
-        log = self.log()
+        log = self.log() if log is None else log
         return log.join(progress, "writer_id", "left").where(
             F.col("last_batch_id").isNull() | (F.col("batch_id") > F.col("last_batch_id"))
         ).drop("last_batch_id")
 
-    def totals(self) -> DataFrame:
+    def totals(self, log: DataFrame | None = None) -> DataFrame:
         """Current totals: snapshot plus pending deltas, one row per cell."""
-        stacked = self.snapshot().unionByName(self.pending().select(*CELL, F.col("delta").alias("total")))
-        return sum_cells(stacked, "total")
+        pending = self.pending(log).select(*CELL, F.col("delta").alias("total"))
+        return sum_cells(self.snapshot().unionByName(pending), "total")
 
     # -- writing ----------------------------------------------------------
 
@@ -285,11 +286,13 @@ class CounterStore:
         """Fold every logged batch into a new snapshot version and record, per
         writer, the last batch folded. The old version stays readable until
         the commit. Returns the new version folder."""
-        new_cells = self.totals().checkpoint()
-        logged = self.log().groupBy("writer_id").agg(F.max("batch_id").alias("last_batch_id"))
+        # One listing of the log feeds both the new totals and the recorded
+        # progress, so a batch landing meanwhile is neither folded nor skipped.
+        log = self.log()
+        new_cells = materialize(self.totals(log), "counter_compaction_cells")
+        logged = log.groupBy("writer_id").agg(F.max("batch_id").alias("last_batch_id"))
         progress = (
             self.progress().unionByName(logged)
             .groupBy("writer_id").agg(F.max("last_batch_id").alias("last_batch_id"))
-            .checkpoint()
         )
         return self._commit(new_cells, progress)

@@ -28,7 +28,7 @@ from tally.operators.records import (
 from tally.operators.sinks import append_table, read_json_lines, write_json_lines, write_side_table
 from tally.operators.tables import commit_version, table_exists
 from tally.sources.tables import read_table
-from tally.workspace import new_name, new_run_dir
+from tally.workspace import materialize, new_name, new_run_dir
 
 # HLL sketch size 2^14: relative standard error about 0.8 %, so 95 % of
 # estimates fall within 2 % of the exact count.
@@ -257,7 +257,8 @@ def profile_schema_infer(spark: SparkSession, data_dir: str, max_depth: int = 64
     """``path, type, non_null`` for every field path holding a non-null value.
 
     Paths are ``a``, ``a.b`` for object fields and ``a[]`` for list elements.
-    Objects are unfolded one nesting level per step (each step checkpointed);
+    Objects are unfolded one nesting level per step, each step written to the
+    shared work folder so the next step starts from it;
     the type per path is the narrowest of boolean, bigint, double, string,
     struct, array holding all its values, integers widening to double and any
     other mix giving string.
@@ -282,8 +283,8 @@ def profile_schema_infer(spark: SparkSession, data_dir: str, max_depth: int = 64
             fields.unionByName(items)
             .where(F.col("x").isNotNull() & ~F.is_variant_null(F.col("x")))
             .withColumn("kind", variant_kind(F.col("x")))
-            .checkpoint()
         )
+        level = materialize(level, "profile_schema_infer")
         found.append(level.select("path", "kind"))
         frontier = level.where(F.col("kind").isin("OBJECT", "ARRAY")).select(
             F.col("path").alias("prefix"), F.col("x").alias("val"), "kind"

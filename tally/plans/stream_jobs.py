@@ -20,10 +20,13 @@ from tally.workspace import new_run_dir
 
 TOP_PHI = 0.001
 TOP_EPS = 0.0001
+# Files admitted per micro-batch: a backlog of many files is worked off in
+# bounded batches instead of one batch holding everything.
+FILES_PER_TRIGGER = 64
 
 
 def stream_word_counter(
-    spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None
+    spark: SparkSession, data_dir: str, max_files_per_trigger: int = FILES_PER_TRIGGER
 ) -> DataFrame:
     """Word counts of the event stream added to a counter table that starts
     as ``counter_cells``; returns the final table."""
@@ -56,7 +59,7 @@ def stream_word_counter_restart(
 def stream_interval_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token counts per 2-second arrival interval, written as per-batch deltas."""
     out = new_run_dir(spark, "stream_interval_counts")
-    events = stream_table(spark, data_dir, "event_bodies")
+    events = stream_table(spark, data_dir, "event_bodies", FILES_PER_TRIGGER)
     drain(stream_events.start_interval_counts(events, out, out + "_checkpoint", trigger_options()))
     return stream_events.interval_totals(spark, out)
 
@@ -66,7 +69,7 @@ def stream_host_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     from tally.streaming.runner import latest_per_key, read_epochs
 
     out = new_run_dir(spark, "stream_host_word_counts")
-    events = stream_table(spark, data_dir, "event_bodies")
+    events = stream_table(spark, data_dir, "event_bodies", FILES_PER_TRIGGER)
     drain(stream_events.start_host_word_counts(events, out, out + "_checkpoint", trigger_options()))
     log = read_epochs(spark, out, stream_events.HOST_WORDS_DDL)
     return latest_per_key(log, ["source_host", "word"], ["n"])
@@ -77,7 +80,7 @@ def stream_event_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     from tally.streaming.runner import read_epochs
 
     out = new_run_dir(spark, "stream_event_dedup")
-    events = stream_table(spark, data_dir, "event_bodies")
+    events = stream_table(spark, data_dir, "event_bodies", FILES_PER_TRIGGER)
     drain(stream_events.start_event_dedup(events, out, out + "_checkpoint", trigger_options()))
     return read_epochs(spark, out, stream_events.DEDUP_DDL).drop("epoch")
 
@@ -86,7 +89,7 @@ def stream_event_time_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word counts per one-minute window of sender time, windows closed by a
     10-minute watermark; events later than that are dropped."""
     out = new_run_dir(spark, "stream_event_time_windows")
-    events = stream_table(spark, data_dir, "event_bodies")
+    events = stream_table(spark, data_dir, "event_bodies", FILES_PER_TRIGGER)
     drain(stream_events.start_event_time_windows(events, out, out + "_checkpoint", trigger_options()))
     return spark.read.parquet(out)
 
@@ -94,7 +97,7 @@ def stream_event_time_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_approx_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Frequent words of the event stream from a bounded-size summary."""
     out = new_run_dir(spark, "stream_approx_top_words")
-    events = stream_table(spark, data_dir, "event_bodies")
+    events = stream_table(spark, data_dir, "event_bodies", FILES_PER_TRIGGER)
     query = stream_events.start_approx_top_words(
         events, out, out + "_checkpoint", trigger_options(), TOP_PHI, TOP_EPS
     )
@@ -106,7 +109,7 @@ def stream_optin_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Opted-in records of the landed lines read as a stream, exported once
     each across the whole stream; returns every appended value."""
     out = new_run_dir(spark, "stream_optin_export")
-    lines = stream_table(spark, data_dir, "profile_lines")
+    lines = stream_table(spark, data_dir, "profile_lines", FILES_PER_TRIGGER)
     query = stream_records.start_optin_export(lines, out, out + "_seen", out + "_checkpoint", trigger_options())
     drain(query)
     return stream_records.exported_values(spark, out)
@@ -115,7 +118,7 @@ def stream_optin_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_key_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running per-key integer means over the readings read as a stream."""
     out = new_run_dir(spark, "stream_key_means")
-    readings = stream_table(spark, data_dir, "key_values")
+    readings = stream_table(spark, data_dir, "key_values", FILES_PER_TRIGGER)
     drain(stream_readings.start_key_means(readings, out, out + "_checkpoint", trigger_options()))
     return stream_readings.key_means(spark, out)
 
@@ -125,6 +128,6 @@ def stream_delta_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     starts as ``counter_cells``, each delivered delta once."""
     store = store_from_cells(spark, data_dir, "stream_delta_apply")
     checkpoint = new_run_dir(spark, "stream_delta_apply_checkpoint")
-    deltas = stream_table(spark, data_dir, "counter_deltas")
+    deltas = stream_table(spark, data_dir, "counter_deltas", FILES_PER_TRIGGER)
     drain(stream_counters.start_delta_apply(deltas, store, checkpoint, trigger_options()))
     return store.totals()

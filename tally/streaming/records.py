@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tally.functions.json import canonical_fields, compact_record_json
 from tally.operators.records import FLAG, filter_opted_in, profile_records
 from tally.streaming.runner import ensure_epoch_log, read_epochs, start, write_epoch
+from tally.workspace import materialize
 
 SEEN_DDL = "record_key ARRAY<STRUCT<key: STRING, json: STRING>>"
 
@@ -31,7 +32,7 @@ def start_optin_export(lines: DataFrame, out: str, seen: str, checkpoint: str, t
         keyed = opted.select(canonical_fields(F.col("obj"), [FLAG]).alias("record_key"), "name")
         firsts = keyed.groupBy("record_key").agg(F.any_value("name").alias("name"))
         earlier = read_epochs(spark, seen, SEEN_DDL).where(F.col("epoch") < epoch).select("record_key")
-        fresh = firsts.join(earlier, "record_key", "left_anti").checkpoint()
+        fresh = materialize(firsts.join(earlier, "record_key", "left_anti"), "stream_optin_export_batch")
         write_epoch(fresh.select("record_key"), seen, epoch)
         values = fresh.select(compact_record_json(F.col("name"), F.lit(True)).alias("value"))
         values.repartition(1).write.mode("overwrite").json(f"{out}/batch-{epoch:010d}")
