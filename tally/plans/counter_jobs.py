@@ -76,6 +76,29 @@ def counter_delta_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_side_table(rejects, new_run_dir(spark, "counter_delta_quarantine"))
 
 
+def counter_delta_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered copies of one (writer_id, batch_id, delta_id) that disagree.
+
+    Redeliveries should repeat a delta exactly (only ``written_ts`` differs);
+    keys whose copies differ in cell or delta make "count each delta once"
+    ambiguous, and the store then counts the earliest written copy. One row
+    per such key: ``writer_id, batch_id, delta_id, copies, variants`` (distinct
+    cell/delta contents) and ``kept``, the cell and delta that count.
+    """
+    deltas = _deltas(spark, data_dir)
+    content = F.struct(*CELL, "delta")
+    per_key = deltas.groupBy("writer_id", "batch_id", "delta_id").agg(
+        F.count(F.lit(1)).alias("copies"),
+        F.count_distinct(F.sha2(F.to_json(content), 256)).alias("variants"),
+    ).where(F.col("variants") > 1)
+    from tally.operators.counters import unique_deltas
+
+    kept = unique_deltas(deltas).select(
+        "writer_id", "batch_id", "delta_id", F.struct(*CELL, "delta").alias("kept")
+    )
+    return per_key.join(kept, ["writer_id", "batch_id", "delta_id"], "left")
+
+
 def counter_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total of each requested cell, 0 when never stored (or the key is NULL);
     one row per request."""

@@ -78,6 +78,24 @@ def first_deliveries(events: DataFrame) -> DataFrame:
     )
 
 
+def event_delivery_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events whose deliveries disagree in host, sender time or body.
+
+    Redeliveries should carry the same source_host, event_ts and body; where
+    they do not, the jobs that count each event once use its earliest
+    delivery. One row per such event: ``event_id, deliveries, hosts,
+    event_times, bodies`` (distinct values of each, NULL counted as a value).
+    """
+    events = _events(spark, data_dir, ["event_id", "source_host", "event_ts", "body"])
+    per_event = events.groupBy("event_id").agg(
+        F.count(F.lit(1)).alias("deliveries"),
+        F.count_distinct(F.coalesce(F.col("source_host"), F.lit("\u0000null"))).alias("hosts"),
+        F.count_distinct(F.coalesce(F.col("event_ts").cast("string"), F.lit("null"))).alias("event_times"),
+        F.count_distinct(F.coalesce(F.sha2(F.col("body"), 256), F.lit("null"))).alias("bodies"),
+    )
+    return per_event.where((F.col("hosts") > 1) | (F.col("event_times") > 1) | (F.col("bodies") > 1))
+
+
 def event_word_count_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word counts counting each event once (its earliest delivery)."""
     events = _events(spark, data_dir, ["event_id", "arrival_ts", "body"])
