@@ -7,16 +7,18 @@ qualifier) in two parts:
   whose data folder is one immutable version; a new version is committed by
   pointing the table at a new folder (one metadata change). Next to the cells
   each version records, per writer, the last batch folded into it;
-* a **delta log**: Parquet partitioned by ``writer_id`` and ``batch_id`` with
-  one row per applied increment ``(delta_id, row_key, family, qualifier,
-  delta)``.
-
-Totals are the snapshot plus the logged batches not yet folded into it.
-Writing a whole batch replaces its partition, so delivering it again changes
-nothing; a stream appends only delta ids its (writer, batch) partition does
-not hold yet, so a replayed micro-batch writes nothing. Compaction folds all
-logged batches into a new snapshot version; deliveries of folded batches are
-then ignored.
+* an append-only **delta log**: Parquet partitioned by ``writer_id``; each
+  row is one increment with its identity ``(writer_id, batch_id, unit)``,
+  where ``unit`` is the delta id of a delivered delta or the cell of a
+  per-batch count.
+
+Totals are the snapshot plus the logged increments of batches not yet folded
+into it, each identity counted once (merge on read: should copies disagree,
+the earliest written counts). Writing a batch again, redelivering it, or
+replaying a micro-batch only appends copies of identities already logged, so
+totals never change. Nothing in the log is ever overwritten or deleted, so a
+reader never sees a half-replaced batch. Compaction folds the log into a new
+snapshot version; later deliveries of folded batches are ignored.
 
 Deltas with a NULL or empty row key or a NULL delta cannot be applied and are
 left out (see :func:`delta_rejects`). Sums are 64-bit and, under ANSI mode
@@ -38,9 +40,10 @@ from tally.workspace import materialize
 CELL = ["row_key", "family", "qualifier"]
 CELLS_DDL = "row_key STRING, family STRING, qualifier STRING, total BIGINT"
 LOG_DDL = (
-    "delta_id BIGINT, row_key STRING, family STRING, qualifier STRING, delta BIGINT, "
-    "writer_id STRING, batch_id BIGINT"
+    "batch_id BIGINT, unit STRING, row_key STRING, family STRING, qualifier STRING, "
+    "delta BIGINT, written_ts TIMESTAMP, writer_id STRING"
 )
+LOG_COLUMNS = ["batch_id", "unit", "row_key", "family", "qualifier", "delta", "written_ts", "writer_id"]
 PROGRESS_DDL = "writer_id STRING, last_batch_id BIGINT"
 WORD_FAMILY = "data"
 WORD_QUALIFIER = "Counter"
@@ -53,23 +56,28 @@ def applicable(deltas: DataFrame) -> DataFrame:
     )
 
 
+def earliest_copies(rows: DataFrame, identity: list[str]) -> DataFrame:
+    """One row per ``identity``: the earliest written copy (ties broken by
+    content), so the choice never depends on partitioning. An aggregation
+    rather than a sort: each task pre-reduces its copies before the shuffle.
+    """
+    order = F.struct("written_ts", *CELL, "delta")
+    picked = rows.groupBy(*identity).agg(
+        F.min_by(F.struct(*CELL, "delta", "written_ts"), order).alias("d")
+    )
+    return picked.select(*identity, *[F.col(f"d.{c}").alias(c) for c in [*CELL, "delta", "written_ts"]])
+
+
 def unique_deltas(deltas: DataFrame) -> DataFrame:
     """One applicable row per (writer_id, batch_id, delta_id).
 
     Redeliveries are identical except for ``written_ts``; should copies
-    disagree, the earliest written one counts (ties broken by content), so
-    the choice never depends on partitioning. An aggregation rather than a
-    sort: each task pre-reduces its copies before the shuffle.
+    disagree, the earliest written one counts.
     """
     rows = applicable(deltas)
-    order = F.struct(
-        F.col("written_ts").alias("ts"),
-        *[F.col(c) for c in CELL], F.col("delta"),
-    ) if "written_ts" in rows.columns else F.struct(*[F.col(c) for c in CELL], F.col("delta"))
-    picked = rows.groupBy("writer_id", "batch_id", "delta_id").agg(
-        F.min_by(F.struct(*CELL, "delta"), order).alias("d")
-    )
-    return picked.select("writer_id", "batch_id", "delta_id", *[F.col(f"d.{c}").alias(c) for c in [*CELL, "delta"]])
+    if "written_ts" not in rows.columns:
+        rows = rows.withColumn("written_ts", F.lit(None).cast("timestamp"))
+    return earliest_copies(rows, ["writer_id", "batch_id", "delta_id"])
 
 
 def reject_reason(row_key: Column, delta: Column) -> Column:
@@ -155,7 +163,7 @@ class CounterStore:
             ensure_namespace(self.spark, self.namespace)
         if not self._log_exists():
             empty = self.spark.createDataFrame([], LOG_DDL)
-            empty.write.mode("append").partitionBy("writer_id", "batch_id").parquet(self.log_path)
+            empty.write.mode("append").partitionBy("writer_id").parquet(self.log_path)
         if table_exists(self.spark, self.table):
             return False
         cells = initial if initial is not None else self.spark.createDataFrame([], CELLS_DDL)
@@ -192,23 +200,22 @@ class CounterStore:
         return self.spark.read.schema(PROGRESS_DDL).parquet(f"{version}/folded")
 
     def log(self) -> DataFrame:
-        """Every logged delta, with its ``writer_id`` and ``batch_id``."""
+        """Every logged increment copy, with its ``writer_id`` and ``batch_id``."""
         return self.spark.read.schema(LOG_DDL).parquet(self.log_path)
 
     def pending(self, log: DataFrame | None = None) -> DataFrame:
-        """Logged deltas of batches not folded into the snapshot yet.
+        """Increments of batches not folded into the snapshot yet, one per
+        identity (the earliest written copy).
 
-        The fold progress has one row per writer, so the join is small on
+        The fold progress has one row per writer, so that join is small on
         one side and adaptive execution broadcasts it after checking its size.
         """
-        progress = self.progress()
         log = self.log() if log is None else log
-        return log.join(progress, "writer_id", "left").where(
-            F.col("last_batch_id").isNull() | (F.col("batch_id") > F.col("last_batch_id"))
-        ).drop("last_batch_id")
+        unfolded = self._unfolded(log)
+        return earliest_copies(unfolded, ["writer_id", "batch_id", "unit"])
 
     def totals(self, log: DataFrame | None = None) -> DataFrame:
-        """Current totals: snapshot plus pending deltas, one row per cell."""
+        """Current totals: snapshot plus pending increments, one row per cell."""
         pending = self.pending(log).select(*CELL, F.col("delta").alias("total"))
         return sum_cells(self.snapshot().unionByName(pending), "total")
 
@@ -219,40 +226,39 @@ class CounterStore:
         self._commit(cells, self.progress())
 
     def write_batches(self, deltas: DataFrame) -> None:
-        """Log whole delivered batches (``writer_id, batch_id, delta_id,
-        row_key, family, qualifier, delta``).
+        """Log delivered deltas (``writer_id, batch_id, delta_id, row_key,
+        family, qualifier, delta`` and optionally ``written_ts``).
 
-        Each (writer_id, batch_id) present replaces its partition, so writing
-        a batch again leaves totals unchanged; within the input each
-        (writer_id, batch_id, delta_id) counts once. Batches already folded
-        into the snapshot are ignored.
+        Each (writer_id, batch_id, delta_id) counts once however often it is
+        written: in this call, in earlier calls, or in a replay of this call.
+        Deltas of batches already folded into the snapshot are ignored.
         """
-        rows = self._unfolded(unique_deltas(deltas))
-        self._write(rows, "overwrite")
+        rows = unique_deltas(deltas).select(
+            "batch_id", F.concat(F.lit("d:"), F.col("delta_id").cast("string")).alias("unit"),
+            *CELL, "delta", "written_ts", "writer_id",
+        )
+        self._append(self._unfolded(rows))
 
     def append_new_deltas(self, deltas: DataFrame) -> None:
-        """Log deltas whose (writer_id, batch_id, delta_id) is not logged yet.
-
-        For micro-batches that may carry part of a batch, a redelivery, or a
-        replay of themselves: only delta ids missing from their (writer,
-        batch) partition are appended, so nothing is applied twice.
-        """
-        rows = self._unfolded(unique_deltas(deltas))
-        seen = self.log().select("writer_id", "batch_id", "delta_id")
-        fresh = rows.join(seen, ["writer_id", "batch_id", "delta_id"], "left_anti")
-        self._write(fresh, "append")
+        """Log a micro-batch of delivered deltas; same guarantees as
+        :meth:`write_batches` (a batch may arrive split, twice or replayed)."""
+        self.write_batches(deltas)
 
     def put_batch(self, writer_id: str, batch_id: int, cells: DataFrame) -> None:
         """Log one batch of per-cell deltas (``row_key, family, qualifier,
-        delta``) as (writer_id, batch_id), replacing any earlier write of it."""
+        delta``) as (writer_id, batch_id). Each cell is the batch's unit, so
+        writing the batch again (a replay) adds nothing."""
+        unit = F.concat(F.lit("c:"), F.to_json(F.array(*[F.col(c) for c in CELL])))
         rows = applicable(cells).select(
-            F.lit(None).cast("bigint").alias("delta_id"), *CELL, F.col("delta").cast("bigint").alias("delta"),
-            F.lit(writer_id).alias("writer_id"), F.lit(batch_id).cast("bigint").alias("batch_id"),
+            F.lit(batch_id).cast("bigint").alias("batch_id"), unit.alias("unit"), *CELL,
+            F.col("delta").cast("bigint").alias("delta"),
+            F.lit(None).cast("timestamp").alias("written_ts"), F.lit(writer_id).alias("writer_id"),
         )
-        self._write(rows, "overwrite")
+        self._append(rows)
 
     def has_batch(self, writer_id: str, batch_id: int) -> bool:
-        """True when (writer_id, batch_id) is logged or folded (partition pruned)."""
+        """True when (writer_id, batch_id) is logged or folded (the writer's
+        partition alone is read)."""
         logged = self.log().where(
             (F.col("writer_id") == writer_id) & (F.col("batch_id") == batch_id)
         ).limit(1).count() > 0
@@ -261,24 +267,20 @@ class CounterStore:
         ).limit(1).count() > 0
         return logged or folded
 
-    def _unfolded(self, deltas: DataFrame) -> DataFrame:
+    def _unfolded(self, rows: DataFrame) -> DataFrame:
         progress = self.progress()
-        return deltas.join(progress, "writer_id", "left").where(
+        return rows.join(progress, "writer_id", "left").where(
             F.col("last_batch_id").isNull() | (F.col("batch_id") > F.col("last_batch_id"))
         ).drop("last_batch_id")
 
-    def _write(self, rows: DataFrame, mode: str) -> None:
-        out = rows.select("delta_id", *CELL, F.col("delta").cast("bigint").alias("delta"),
-                          F.col("writer_id").cast("string"), F.col("batch_id").cast("bigint"))
-        # Rebalance by partition: about one file per (writer, batch), while
-        # adaptive execution still splits a batch that holds many rows.
-        (
-            out.hint("rebalance", "writer_id", "batch_id")
-            .write.mode(mode)
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("writer_id", "batch_id")
-            .parquet(self.log_path)
+    def _append(self, rows: DataFrame) -> None:
+        out = rows.select(
+            F.col("batch_id").cast("bigint"), "unit", *CELL, F.col("delta").cast("bigint"),
+            F.col("written_ts").cast("timestamp"), F.col("writer_id").cast("string"),
         )
+        # A few files per writer and call; adaptive execution still splits a
+        # writer that holds many rows.
+        out.hint("rebalance", "writer_id").write.mode("append").partitionBy("writer_id").parquet(self.log_path)
 
     # -- compaction -------------------------------------------------------
 

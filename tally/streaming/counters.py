@@ -13,8 +13,8 @@ def start_delta_apply(deltas: DataFrame, store: CounterStore, checkpoint: str, t
     """Apply each micro-batch of deltas to the counter store exactly once.
 
     The store's delta log remembers every applied (writer_id, batch_id,
-    delta_id); a micro-batch appends only ids not logged yet, so redelivered
-    writer batches and replayed micro-batches change nothing.
+    delta_id) and counts each once, so redelivered writer batches and
+    replayed micro-batches change nothing.
     """
     store.ensure()
 

@@ -35,8 +35,8 @@ def start_word_counter(
     """Count words per micro-batch and add them to the counter store.
 
     Each batch's counts go to the store's delta log as (writer, batch id),
-    the writer tied to the checkpoint; a replayed batch replaces its own
-    earlier write, so totals never count a batch twice. Only deltas are
+    the writer tied to the checkpoint; the log counts each (writer, batch,
+    cell) once, so a replayed batch never counts twice. Only deltas are
     stored; running totals exist only in the store.
     """
     store.ensure()
