@@ -132,6 +132,16 @@ def optin_table_append(spark: SparkSession, data_dir: str, table: str | None = N
     return append_optin_table(spark, _lines(spark, data_dir), table).table
 
 
+def optin_table_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the opted-in values to a table in a new namespace and list the
+    namespace's tables (``namespace, tableName, isTemporary``); temporary
+    views of the session are listed too, marked temporary."""
+    namespace = new_name("optin")
+    ensure_namespace(spark, namespace, new_run_dir(spark, "optin_table_listing"))
+    run = append_optin_table(spark, _lines(spark, data_dir), f"{namespace}.{OPTIN_TABLE}")
+    return run.listing
+
+
 OPTIN_VIEW_SQL = "SELECT * FROM IDENTIFIER(:view)"
 
 

@@ -131,3 +131,27 @@ def stream_delta_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     deltas = stream_table(spark, data_dir, "counter_deltas", FILES_PER_TRIGGER)
     drain(stream_counters.start_delta_apply(deltas, store, checkpoint, trigger_options()))
     return store.totals()
+
+
+def stream_batch_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``batch_id, word, n``: word counts within each micro-batch of the event
+    stream; summed over batches they equal the batch word count."""
+    from tally.streaming.runner import read_epochs
+
+    out = new_run_dir(spark, "stream_batch_word_counts")
+    events = stream_table(spark, data_dir, "event_bodies", FILES_PER_TRIGGER)
+    drain(stream_events.start_batch_counts(events, out, out + "_checkpoint", trigger_options()))
+    log = read_epochs(spark, out, stream_events.BATCH_COUNTS_DDL)
+    return log.select(log.epoch.alias("batch_id"), "word", "n")
+
+
+def stream_event_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``batch_id, event_id, arrival_ts, body``: the event stream cut into
+    2-second micro-batches, each delivery under the batch it arrived in."""
+    from tally.streaming.runner import read_epochs
+
+    out = new_run_dir(spark, "stream_event_arrivals")
+    events = stream_table(spark, data_dir, "event_bodies", FILES_PER_TRIGGER)
+    drain(stream_events.start_arrivals(events, out, out + "_checkpoint", trigger_options()))
+    log = read_epochs(spark, out, stream_events.ARRIVALS_DDL)
+    return log.select(log.epoch.alias("batch_id"), "event_id", "arrival_ts", "body")

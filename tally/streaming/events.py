@@ -48,6 +48,34 @@ def start_word_counter(
     return start(events.select("body").writeStream.foreachBatch(each_batch), checkpoint, trigger)
 
 
+BATCH_COUNTS_DDL = "word STRING, n BIGINT"
+ARRIVALS_DDL = "event_id BIGINT, arrival_ts TIMESTAMP, body BINARY"
+
+
+def start_batch_counts(events: DataFrame, out: str, checkpoint: str, trigger: dict) -> StreamingQuery:
+    """Word counts within each micro-batch (``word, n`` per batch id), with
+    nothing carried from one batch to the next: the deltas a counter sink adds."""
+    spark = events.sparkSession
+    ensure_epoch_log(spark, out, BATCH_COUNTS_DDL)
+
+    def each_batch(batch: DataFrame, epoch: int) -> None:
+        write_epoch(token_counts(batch), out, epoch)
+
+    return start(events.select("body").writeStream.foreachBatch(each_batch), checkpoint, trigger)
+
+
+def start_arrivals(events: DataFrame, out: str, checkpoint: str, trigger: dict) -> StreamingQuery:
+    """Record which micro-batch each delivery arrived in (``event_id,
+    arrival_ts, body`` under the batch id)."""
+    spark = events.sparkSession
+    ensure_epoch_log(spark, out, ARRIVALS_DDL)
+
+    def each_batch(batch: DataFrame, epoch: int) -> None:
+        write_epoch(batch.select("event_id", "arrival_ts", "body"), out, epoch)
+
+    return start(events.writeStream.foreachBatch(each_batch), checkpoint, trigger)
+
+
 def interval_start(ts) -> F.Column:
     """Start of the 2-second interval holding ``ts`` (multiples of 2 s since the epoch)."""
     micros = F.unix_micros(ts)

@@ -205,3 +205,28 @@ def test_event_time_windows_close_by_watermark(spark, staged):
     ).groupBy("w", "word").count().collect()}
     for r in rows:
         assert r.n <= full[(r.window_start, r.word)]
+
+
+def test_batch_word_counts_and_arrivals(spark, staged):
+    from tally.plans.event_jobs import token_counts
+    from tally.sources.tables import stream_table
+    from tally.streaming import events as se
+    from tally.streaming.runner import drain, read_epochs, trigger_options
+    from tally.workspace import new_run_dir
+
+    out = new_run_dir(spark, "t_batches")
+    drain(se.start_batch_counts(stream_table(spark, staged, "event_bodies", 1), out, out + "_ck",
+                                trigger_options(available_now=True)))
+    log = read_epochs(spark, out, se.BATCH_COUNTS_DDL)
+    assert log.select("epoch").distinct().count() == 3  # one staged file per micro-batch
+    files = sorted(spark.read.parquet(f"{staged}/event_bodies.parquet").inputFiles(),
+                   key=lambda f: os.path.getmtime(f.removeprefix("file:")))
+    for epoch, path in enumerate(files):
+        want = {r.word: r.n for r in token_counts(spark.read.parquet(path)).collect()}
+        got = {r.word: r.n for r in log.where(F.col("epoch") == epoch).collect()}
+        assert got == want
+    per_batch = sj.stream_batch_word_counts(spark, staged)
+    total = {r.word: r.n for r in per_batch.groupBy("word").agg(F.sum("n").alias("n")).collect()}
+    assert total == {r.word: r.n for r in ej.event_word_count(spark, staged).collect()}
+    arrivals = sj.stream_event_arrivals(spark, staged)
+    assert arrivals.count() == spark.read.parquet(f"{staged}/event_bodies.parquet").count()
