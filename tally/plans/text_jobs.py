@@ -149,6 +149,10 @@ WORD_COUNT_REPORT_SQL = "WITH " + _DUCK_LINES + """
 SELECT token AS word, count(*) AS n, token || ':' || count(*) AS report FROM tokens GROUP BY token
 """
 
+WORD_COUNTS_SQL = "WITH " + _DUCK_LINES + """
+SELECT token AS word, count(*) AS n FROM tokens GROUP BY token
+"""
+
 TEXT_LINE_SCAN_SQL = "WITH " + _DUCK_LINES + "SELECT file_id, line_no, line FROM lines"
 
 LINE_TOKENS_SQL = "WITH " + _DUCK_LINES + "SELECT file_id, line_no, pos, token FROM tokens"
