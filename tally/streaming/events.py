@@ -11,6 +11,7 @@ from tally.functions.text import body_tokens
 from tally.operators.counters import CounterStore, word_cells
 from tally.operators.text import sketch_sizes
 from tally.plans.event_jobs import first_deliveries, token_counts
+from tally.sources.tables import spread
 from tally.streaming.runner import (
     ensure_epoch_log,
     read_epochs,
@@ -43,7 +44,7 @@ def start_word_counter(
     writer_id = writer_identity(checkpoint, "words")
 
     def each_batch(batch: DataFrame, epoch: int) -> None:
-        store.put_batch(writer_id, epoch, word_cells(token_counts(batch)))
+        store.put_batch(writer_id, epoch, word_cells(token_counts(spread(batch))))
 
     return start(events.select("body").writeStream.foreachBatch(each_batch), checkpoint, trigger)
 
@@ -59,7 +60,7 @@ def start_batch_counts(events: DataFrame, out: str, checkpoint: str, trigger: di
     ensure_epoch_log(spark, out, BATCH_COUNTS_DDL)
 
     def each_batch(batch: DataFrame, epoch: int) -> None:
-        write_epoch(token_counts(batch), out, epoch)
+        write_epoch(token_counts(spread(batch)), out, epoch)
 
     return start(events.select("body").writeStream.foreachBatch(each_batch), checkpoint, trigger)
 
@@ -91,7 +92,7 @@ def start_interval_counts(events: DataFrame, out: str, checkpoint: str, trigger:
     ensure_epoch_log(spark, out, INTERVAL_DDL)
 
     def each_batch(batch: DataFrame, epoch: int) -> None:
-        tokens = batch.select(
+        tokens = spread(batch).select(
             interval_start(F.col("arrival_ts")).alias("interval_start"),
             F.explode(body_tokens("body")).alias("word"),
         )
@@ -184,7 +185,7 @@ def start_approx_top_words(
     tracked, _ = sketch_sizes(phi, eps)
 
     def each_batch(batch: DataFrame, epoch: int) -> None:
-        tokens = batch.select(F.explode(body_tokens("body")).alias("w")).where(F.col("w") != "")
+        tokens = spread(batch).select(F.explode(body_tokens("body")).alias("w")).where(F.col("w") != "")
         current = tokens.agg(
             F.count(F.lit(1)).alias("tokens"),
             F.expr(f"approx_top_k_accumulate(w, {tracked})").alias("sketch"),

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tally.functions.json import canonical_fields, compact_record_json
 from tally.operators.records import FLAG, filter_opted_in, profile_records
+from tally.sources.tables import spread
 from tally.streaming.runner import ensure_epoch_log, read_epochs, start, write_epoch
 from tally.workspace import materialize
 
@@ -28,7 +29,7 @@ def start_optin_export(lines: DataFrame, out: str, seen: str, checkpoint: str, t
     ensure_epoch_log(spark, seen, SEEN_DDL)
 
     def each_batch(batch: DataFrame, epoch: int) -> None:
-        opted = filter_opted_in(profile_records(batch))
+        opted = filter_opted_in(profile_records(spread(batch)))
         keyed = opted.select(canonical_fields(F.col("obj"), [FLAG]).alias("record_key"), "name")
         firsts = keyed.groupBy("record_key").agg(F.any_value("name").alias("name"))
         earlier = read_epochs(spark, seen, SEEN_DDL).where(F.col("epoch") < epoch).select("record_key")
