@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tally.workspace import materialize
@@ -63,8 +63,11 @@ def connected_components(
         jumped = best.join(hop, best.label == hop.hv, "left").select(
             "v", F.least(F.col("label"), F.coalesce(F.col("hl"), F.col("label"))).alias("label"), "old"
         )
-        labels = materialize(jumped, "components")
-        if labels.where(F.col("label") != F.col("old")).isEmpty():
+        # Count changed labels while writing the round, with no extra job.
+        watch = Observation()
+        changed = F.count(F.when(F.col("label") != F.col("old"), F.lit(1))).alias("changed")
+        labels = materialize(jumped.observe(watch, changed), "components")
+        if watch.get["changed"] == 0:
             break
         labels = labels.select("v", "label")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
