@@ -15,10 +15,12 @@ from tally.operators.counters import (
     CounterStore,
     apply_deltas,
     delta_rejects,
+    unique_deltas,
     word_cells,
 )
 from tally.operators.sinks import write_side_table
 from tally.operators.text import top_k
+from tally.plans.text_jobs import word_counts
 from tally.sources.tables import read_table, table_path
 from tally.workspace import new_name, new_run_dir
 
@@ -91,8 +93,6 @@ def counter_delta_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("copies"),
         F.count_distinct(F.sha2(F.to_json(content), 256)).alias("variants"),
     ).where(F.col("variants") > 1)
-    from tally.operators.counters import unique_deltas
-
     kept = unique_deltas(deltas).select(
         "writer_id", "batch_id", "delta_id", F.struct(*CELL, "delta").alias("kept")
     )
@@ -224,8 +224,6 @@ def load_word_counts(store: CounterStore, counts: DataFrame, load_id: str) -> bo
 def text_word_counter_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batch-load the word counts of the text files into a counter table that
     starts as ``counter_cells``; return the table after the load."""
-    from tally.plans.text_jobs import word_counts
-
     store = store_from_cells(spark, data_dir, "text_word_counter_load")
     load_word_counts(store, word_counts(spark, data_dir), load_key(spark, data_dir, "text_files"))
     return store.totals()

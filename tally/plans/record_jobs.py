@@ -14,7 +14,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tally.functions.json import array_elements, object_entries, report_type, variant_kind
+from tally.functions.json import (
+    array_elements,
+    compact_record_json,
+    object_entries,
+    report_type,
+    variant_kind,
+)
 from tally.operators.catalog import ensure_namespace, list_tables, preview, publish_view, sql_query
 from tally.operators.graph import connected_components, degrees
 from tally.operators.records import (
@@ -24,6 +30,7 @@ from tally.operators.records import (
     non_object_lines,
     optin_values,
     profile_records,
+    with_parsed,
 )
 from tally.operators.sinks import append_table, read_json_lines, write_json_lines, write_side_table
 from tally.operators.tables import commit_version, table_exists
@@ -80,8 +87,6 @@ def profile_typed_projection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_json_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     """``rec_id, value``: each typed record as compact JSON, nulls written."""
-    from tally.functions.json import compact_record_json
-
     records = _records(spark, data_dir, ["rec_id"])
     return records.select("rec_id", compact_record_json(F.col("name"), F.col(FLAG)).alias("value"))
 
@@ -155,8 +160,6 @@ def optin_sql_view(spark: SparkSession, data_dir: str, view: str = OPTIN_VIEW) -
 def latest_per_name(records: DataFrame) -> DataFrame:
     """One row per non-null name: the record with the latest ``loaded_ts``,
     ties to the larger ``rec_id``: ``name, friends, last_rec_id, value``."""
-    from tally.functions.json import compact_record_json
-
     kept = records.where(F.col("name").isNotNull()).groupBy("name").agg(
         F.max_by(F.struct("friends", "rec_id"), F.struct("loaded_ts", "rec_id")).alias("r")
     )
@@ -211,8 +214,6 @@ def flag_kind(obj, kind, flag):
 
 def profile_flag_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """``kind, value, n``: how the opt-in flag is written across all lines."""
-    from tally.operators.records import with_parsed
-
     parsed = with_parsed(_lines(spark, data_dir).select("json"))
     flag = F.try_variant_get(F.col("obj"), f"$.{FLAG}", "variant")
     kind = flag_kind(F.col("obj"), variant_kind(flag), flag)

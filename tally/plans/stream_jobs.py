@@ -15,7 +15,7 @@ from tally.streaming import counters as stream_counters
 from tally.streaming import events as stream_events
 from tally.streaming import readings as stream_readings
 from tally.streaming import records as stream_records
-from tally.streaming.runner import drain, stop_after_batches, trigger_options
+from tally.streaming.runner import drain, latest_per_key, read_epochs, stop_after_batches, trigger_options
 from tally.workspace import new_run_dir
 
 TOP_PHI = 0.001
@@ -66,8 +66,6 @@ def stream_interval_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_host_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running word counts per sending host after the whole table is read."""
-    from tally.streaming.runner import latest_per_key, read_epochs
-
     out = new_run_dir(spark, "stream_host_word_counts")
     events = stream_table(spark, data_dir, "event_bodies", FILES_PER_TRIGGER)
     drain(stream_events.start_host_word_counts(events, out, out + "_checkpoint", trigger_options()))
@@ -77,8 +75,6 @@ def stream_host_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_event_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each event once, from its earliest delivery."""
-    from tally.streaming.runner import read_epochs
-
     out = new_run_dir(spark, "stream_event_dedup")
     events = stream_table(spark, data_dir, "event_bodies", FILES_PER_TRIGGER)
     drain(stream_events.start_event_dedup(events, out, out + "_checkpoint", trigger_options()))
@@ -136,8 +132,6 @@ def stream_delta_apply(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_batch_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """``batch_id, word, n``: word counts within each micro-batch of the event
     stream; summed over batches they equal the batch word count."""
-    from tally.streaming.runner import read_epochs
-
     out = new_run_dir(spark, "stream_batch_word_counts")
     events = stream_table(spark, data_dir, "event_bodies", FILES_PER_TRIGGER)
     drain(stream_events.start_batch_counts(events, out, out + "_checkpoint", trigger_options()))
@@ -148,8 +142,6 @@ def stream_batch_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_event_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """``batch_id, event_id, arrival_ts, body``: the event stream cut into
     2-second micro-batches, each delivery under the batch it arrived in."""
-    from tally.streaming.runner import read_epochs
-
     out = new_run_dir(spark, "stream_event_arrivals")
     events = stream_table(spark, data_dir, "event_bodies", FILES_PER_TRIGGER)
     drain(stream_events.start_arrivals(events, out, out + "_checkpoint", trigger_options()))

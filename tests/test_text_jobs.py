@@ -6,7 +6,6 @@ import os
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
 from tally.functions.text import file_tokens, split_lines, split_tokens
 from tally.plans import text_jobs as tj
