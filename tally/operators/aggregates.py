@@ -13,6 +13,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def checked_sum(value: Column) -> Column:
+    """64-bit sum of the non-null values that raises on overflow whatever the
+    session's ANSI setting (a plain ``sum`` wraps when ANSI mode is off).
+    NULL when there are no values."""
+    total = F.try_sum(value.cast("bigint"))
+    overflow = total.isNull() & (F.count(value) > 0)
+    return F.when(overflow, F.raise_error(F.lit("64-bit sum overflow"))).otherwise(total).cast("bigint")
+
+
 def count_rows(df: DataFrame) -> DataFrame:
     """One row ``n``: the number of rows, duplicates and all-null rows included."""
     return df.agg(F.count(F.lit(1)).alias("n"))
@@ -32,11 +41,11 @@ def mean_global(df: DataFrame, value_col: str) -> DataFrame:
     """One row ``n, total, mean``: non-null count, 64-bit sum and float mean.
 
     Nulls are left out; with no values ``n`` and ``total`` are 0 and ``mean``
-    is NaN. The sum is 64-bit and overflow raises under ANSI mode.
+    is NaN. The sum is 64-bit and overflow raises.
     """
     sums = df.agg(
         F.count(value_col).alias("n"),
-        F.coalesce(F.sum(F.col(value_col).cast("bigint")), F.lit(0).cast("bigint")).alias("total"),
+        F.coalesce(checked_sum(F.col(value_col)), F.lit(0).cast("bigint")).alias("total"),
     )
     return sums.select("n", "total", float32_mean(F.col("total"), F.col("n")).alias("mean"))
 
@@ -49,7 +58,7 @@ def mean_by_key(df: DataFrame, key_cols: Sequence[str], value_col: str) -> DataF
     """
     sums = df.groupBy(*key_cols).agg(
         F.count(value_col).alias("n"),
-        F.coalesce(F.sum(F.col(value_col).cast("bigint")), F.lit(0).cast("bigint")).alias("total"),
+        F.coalesce(checked_sum(F.col(value_col)), F.lit(0).cast("bigint")).alias("total"),
     )
     return sums.withColumn("mean", int_mean(F.col("total"), F.col("n")))
 

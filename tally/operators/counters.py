@@ -21,8 +21,8 @@ reader never sees a half-replaced batch. Compaction folds the log into a new
 snapshot version; later deliveries of folded batches are ignored.
 
 Deltas with a NULL or empty row key or a NULL delta cannot be applied and are
-left out (see :func:`delta_rejects`). Sums are 64-bit and, under ANSI mode
-(Spark's default), overflow raises instead of wrapping.
+left out (see :func:`delta_rejects`). Sums are 64-bit and overflow raises
+instead of wrapping.
 """
 
 from __future__ import annotations
@@ -33,6 +33,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tally.operators.aggregates import checked_sum
 from tally.operators.catalog import ensure_namespace, quote_identifier
 from tally.operators.tables import point_table_at, table_exists
 from tally.workspace import materialize
@@ -100,7 +101,7 @@ def delta_rejects(deltas: DataFrame, keep: list[str]) -> DataFrame:
 def sum_cells(rows: DataFrame, value_col: str) -> DataFrame:
     """``row_key, family, qualifier, total``: ``value_col`` summed per cell
     (byte-exact). Map-side partial sums absorb hot cells before the shuffle."""
-    return rows.groupBy(*CELL).agg(F.sum(value_col).cast("bigint").alias("total"))
+    return rows.groupBy(*CELL).agg(checked_sum(F.col(value_col)).alias("total"))
 
 
 def apply_deltas(cells: DataFrame, deltas: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tally.operators.aggregates import int_mean
+from tally.operators.aggregates import checked_sum, int_mean
 from tally.streaming.runner import ensure_epoch_log, latest_per_key, read_epochs, start, write_epoch
 
 KEY_SUMS_DDL = "key STRING, n BIGINT, total BIGINT"
@@ -17,7 +17,7 @@ def start_key_means(readings: DataFrame, out: str, checkpoint: str, trigger: dic
     write the keys updated by each micro-batch (update output mode)."""
     ensure_epoch_log(readings.sparkSession, out, KEY_SUMS_DDL)
     sums = readings.groupBy("key").agg(
-        F.count("value").alias("n"), F.sum(F.col("value").cast("bigint")).alias("total")
+        F.count("value").alias("n"), checked_sum(F.col("value")).alias("total")
     )
 
     def each_batch(batch: DataFrame, epoch: int) -> None:

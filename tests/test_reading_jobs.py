@@ -75,3 +75,23 @@ def test_sql_over_view_binds_parameter(spark, sf_dir):
     assert sum(high.values()) < sum(full.values())
     tables = spark.sql("SHOW TABLES").where("tableName = 'readings' AND isTemporary").count()
     assert tables == 1
+
+
+def test_overflow_raises_even_without_ansi(spark):
+    from pyspark.errors import PySparkException
+
+    from tally.operators.counters import sum_cells
+
+    big = 2**62
+    df = spark.createDataFrame([("k", big), ("k", big)], "k string, v long")
+    previous = spark.conf.get("spark.sql.ansi.enabled")
+    try:
+        for ansi in ("true", "false"):
+            spark.conf.set("spark.sql.ansi.enabled", ansi)
+            with pytest.raises(PySparkException):
+                mean_by_key(df, ["k"], "v").collect()
+            cells = df.selectExpr("k AS row_key", "'data' AS family", "'Counter' AS qualifier", "v AS total")
+            with pytest.raises(PySparkException):
+                sum_cells(cells, "total").collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", previous)
