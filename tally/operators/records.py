@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tally.functions.json import (
+    FRACTION_TYPES,
+    INTEGER_TYPES,
     as_text,
     canonical_fields,
     compact_record_json,
@@ -71,6 +73,28 @@ def knows_state(obj: Column) -> Column:
     )
 
 
+def flag_census(obj: Column) -> tuple[Column, Column]:
+    """How a line writes the opt-in flag: ``(kind, value)``.
+
+    kind is 'corrupt' (not one JSON object), 'absent', 'null', 'bool_true',
+    'bool_false', 'string', 'number' or 'other' (object or array); value is
+    the string's content or the number's text, else NULL.
+    """
+    flag = field(obj, FLAG)
+    kind = variant_kind(flag)
+    census = (
+        F.when(obj.isNull(), F.lit("corrupt"))
+        .when(flag.isNull(), F.lit("absent"))
+        .when(F.is_variant_null(flag), F.lit("null"))
+        .when((kind == "BOOLEAN") & (as_text(flag) == "true"), F.lit("bool_true"))
+        .when(kind == "BOOLEAN", F.lit("bool_false"))
+        .when(kind == "STRING", F.lit("string"))
+        .when(kind.isin(*INTEGER_TYPES, *FRACTION_TYPES), F.lit("number"))
+        .otherwise(F.lit("other"))
+    )
+    return census, F.when(census.isin("string", "number"), as_text(flag))
+
+
 def profile_records(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Lines that are one JSON object, with the profile fields extracted.
 

@@ -26,6 +26,7 @@ from tally.operators.graph import connected_components, degrees
 from tally.operators.records import (
     FLAG,
     distinct_records,
+    flag_census,
     filter_opted_in,
     non_object_lines,
     optin_values,
@@ -198,26 +199,10 @@ def optin_table_upsert(spark: SparkSession, data_dir: str, table: str | None = N
     return merge_optin_table(spark, _lines(spark, data_dir), table, base)
 
 
-def flag_kind(obj, kind, flag):
-    """Census kind of a line's opt-in field."""
-    return (
-        F.when(obj.isNull(), F.lit("corrupt"))
-        .when(flag.isNull(), F.lit("absent"))
-        .when(F.is_variant_null(flag), F.lit("null"))
-        .when((kind == "BOOLEAN") & (F.try_variant_get(flag, "$", "string") == "true"), F.lit("bool_true"))
-        .when(kind == "BOOLEAN", F.lit("bool_false"))
-        .when(kind == "STRING", F.lit("string"))
-        .when(kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DECIMAL", "DOUBLE", "FLOAT"), F.lit("number"))
-        .otherwise(F.lit("other"))
-    )
-
-
 def profile_flag_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """``kind, value, n``: how the opt-in flag is written across all lines."""
     parsed = with_parsed(_lines(spark, data_dir).select("json"))
-    flag = F.try_variant_get(F.col("obj"), f"$.{FLAG}", "variant")
-    kind = flag_kind(F.col("obj"), variant_kind(flag), flag)
-    value = F.when(kind.isin("string", "number"), F.try_variant_get(flag, "$", "string"))
+    kind, value = flag_census(F.col("obj"))
     return parsed.select(kind.alias("kind"), value.alias("value")).groupBy("kind", "value").agg(
         F.count(F.lit(1)).alias("n")
     )
