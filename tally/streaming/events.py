@@ -133,16 +133,27 @@ def start_event_dedup(events: DataFrame, out: str, checkpoint: str, trigger: dic
 
     The output doubles as the set of seen ids, so it survives restarts; a
     replayed batch rewrites only its own partition and skips ids of earlier
-    batches, so it emits the same rows again, never new duplicates.
+    batches, so it emits the same rows again, never new duplicates. Each
+    batch reads only the part of history inside its own id range.
     """
     spark = events.sparkSession
     ensure_epoch_log(spark, out, DEDUP_DDL)
 
     def each_batch(batch: DataFrame, epoch: int) -> None:
         firsts = first_deliveries(batch)
-        seen = read_epochs(spark, out, DEDUP_DDL).where(F.col("epoch") < epoch).select("event_id")
+        low, high = batch.agg(F.min("event_id"), F.max("event_id")).first()
+        if low is None:
+            return
+        # Only ids inside this batch's range can match; the range filter is
+        # pushed into the Parquet scan, whose row-group statistics (tight,
+        # since each batch is written sorted by id) skip the rest of history.
+        seen = (
+            read_epochs(spark, out, DEDUP_DDL)
+            .where((F.col("epoch") < epoch) & F.col("event_id").between(low, high))
+            .select("event_id")
+        )
         fresh = firsts.join(seen, "event_id", "left_anti")
-        write_epoch(fresh, out, epoch)
+        write_epoch(fresh.sortWithinPartitions("event_id"), out, epoch)
 
     return start(events.writeStream.foreachBatch(each_batch), checkpoint, trigger)
 
