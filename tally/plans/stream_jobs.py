@@ -106,7 +106,7 @@ def stream_optin_export(spark: SparkSession, data_dir: str) -> DataFrame:
     each across the whole stream; returns every appended value."""
     out = new_run_dir(spark, "stream_optin_export")
     lines = stream_table(spark, data_dir, "profile_lines", FILES_PER_TRIGGER)
-    query = stream_records.start_optin_export(lines, out, out + "_seen", out + "_checkpoint", trigger_options())
+    query = stream_records.start_optin_export(lines, out, out + "_checkpoint", trigger_options())
     drain(query)
     return stream_records.exported_values(spark, out)
 

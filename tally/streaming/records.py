@@ -9,38 +9,28 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tally.functions.json import canonical_fields, compact_record_json
 from tally.operators.records import FLAG, filter_opted_in, profile_records
-from tally.sources.tables import spread
-from tally.streaming.runner import ensure_epoch_log, read_epochs, start, write_epoch
-from tally.workspace import materialize
+from tally.streaming.runner import start
 
-SEEN_DDL = "record_key ARRAY<STRUCT<key: STRING, json: STRING>>"
 
-
-def start_optin_export(lines: DataFrame, out: str, seen: str, checkpoint: str, trigger: dict) -> StreamingQuery:
+def start_optin_export(lines: DataFrame, out: str, checkpoint: str, trigger: dict) -> StreamingQuery:
     """Append each micro-batch's new opted-in records to the JSON Lines folder
-    ``out`` (one sub-folder per batch, lines ``{"value": ...}``).
+    ``out`` (lines ``{"value": ...}``).
 
     A record equal in every top-level field to one exported by this or any
-    earlier batch is not exported again. Exported record keys are kept in the
-    ``seen`` log; both writes of a batch replace that batch's earlier attempt,
-    so a replay adds nothing.
+    earlier batch is not exported again: the record keys seen so far live in
+    the query's checkpointed state store, so each batch costs lookups of its
+    own keys only. Every copy of a record serializes to the same value, so
+    which copy is kept does not matter. The file sink commits each batch once,
+    so a replayed batch writes no duplicates.
     """
-    spark = lines.sparkSession
-    ensure_epoch_log(spark, seen, SEEN_DDL)
-
-    def each_batch(batch: DataFrame, epoch: int) -> None:
-        opted = filter_opted_in(profile_records(spread(batch)))
-        keyed = opted.select(canonical_fields(F.col("obj"), [FLAG]).alias("record_key"), "name")
-        firsts = keyed.groupBy("record_key").agg(F.any_value("name").alias("name"))
-        earlier = read_epochs(spark, seen, SEEN_DDL).where(F.col("epoch") < epoch).select("record_key")
-        fresh = materialize(firsts.join(earlier, "record_key", "left_anti"), "stream_optin_export_batch")
-        write_epoch(fresh.select("record_key"), seen, epoch)
-        values = fresh.select(compact_record_json(F.col("name"), F.lit(True)).alias("value"))
-        values.repartition(1).write.mode("overwrite").json(f"{out}/batch-{epoch:010d}")
-
-    return start(lines.writeStream.foreachBatch(each_batch), checkpoint, trigger)
+    opted = filter_opted_in(profile_records(lines))
+    keyed = opted.select(canonical_fields(F.col("obj"), [FLAG]).alias("record_key"), "name")
+    fresh = keyed.dropDuplicates(["record_key"])
+    values = fresh.select(compact_record_json(F.col("name"), F.lit(True)).alias("value"))
+    writer = values.writeStream.outputMode("append").format("json").option("path", out)
+    return start(writer, checkpoint, trigger)
 
 
 def exported_values(spark, out: str) -> DataFrame:
-    """All values appended by the export, across batch folders."""
-    return spark.read.schema("value STRING").option("recursiveFileLookup", "true").json(out)
+    """All values appended by the export (read through the sink's commit log)."""
+    return spark.read.schema("value STRING").json(out)

@@ -138,8 +138,19 @@ def test_optin_export_stream(spark, staged):
     from tally.workspace import new_run_dir
 
     out = new_run_dir(spark, "t_optin")
-    drain(sr.start_optin_export(stream_table(spark, staged, "profile_lines", 1), out, out + "_seen",
-                                out + "_ck", trigger_options(available_now=True)))
+    ck = out + "_ck"
+
+    def run():
+        drain(sr.start_optin_export(stream_table(spark, staged, "profile_lines", 1), out, ck,
+                                    trigger_options(available_now=True)))
+
+    run()
+    # Replay the last batch: drop its commit record and run again.
+    last = max(int(n) for n in os.listdir(f"{ck}/commits") if n.isdigit())
+    os.remove(f"{ck}/commits/{last}")
+    if os.path.exists(f"{ck}/commits/.{last}.crc"):
+        os.remove(f"{ck}/commits/.{last}.crc")
+    run()
     assert as_bag(sr.exported_values(spark, out).collect()) == want
 
 
