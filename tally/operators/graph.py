@@ -46,8 +46,13 @@ def connected_components(
         .distinct()
     )
     edges = materialize(edges, "components")
-    nodes = directed.select(F.col("a").alias("v")).unionByName(directed.select(F.col("b").alias("v"))).distinct()
-    labels = materialize(nodes.select("v", F.col("v").alias("label")), "components")
+    # Start from each node's smallest neighbour (or itself): the first round
+    # of propagation, done by one aggregation with no join.
+    nodes = directed.select(F.col("a").alias("v")).unionByName(directed.select(F.col("b").alias("v")))
+    start = nodes.select("v", F.col("v").alias("label")).unionByName(
+        edges.select(F.col("a").alias("v"), F.col("b").alias("label"))
+    )
+    labels = materialize(start.groupBy("v").agg(F.min("label").alias("label")), "components")
     for _ in range(max_rounds):
         # Each node's smallest label among itself and its neighbours; the old
         # label rides along (non-null only on the node's own row).
