@@ -21,22 +21,23 @@ _ROOT_NAME = "tally-work"
 def work_root(spark: SparkSession) -> str:
     """Folder for job output, taken from ``spark.checkpoint.dir``.
 
-    When the setting is absent, a local session gets a fresh temporary folder
-    (and the setting is filled in so later calls agree); a cluster session
+    When the setting is absent, the context's checkpoint folder is used if one
+    was set; otherwise a local session gets a fresh temporary folder (made the
+    context's checkpoint folder, so later calls agree) and a cluster session
     raises, since a machine-local folder would not survive executor loss.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not context.master.startswith("local"):
             raise ValueError(
                 "spark.checkpoint.dir is not set; point it at a shared folder "
                 "(HDFS, S3, ABFS, ...) so job output survives executor loss"
             )
-        root = tempfile.mkdtemp(prefix="tally-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="tally-"))
+        root = context.getCheckpointDir()
+    elif context.getCheckpointDir() is None:
+        context.setCheckpointDir(root)
     return root.rstrip("/") + "/" + _ROOT_NAME
 
 

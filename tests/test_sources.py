@@ -45,7 +45,8 @@ def test_stream_table_reads_single_file_table(spark, tiny_dir):
 
 def test_work_root_comes_from_checkpoint_setting(spark):
     root = work_root(spark)
-    assert root.startswith(spark.conf.get("spark.checkpoint.dir").rstrip("/"))
+    setting = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    assert root.startswith(setting.rstrip("/"))
     a, b = new_run_dir(spark, "job"), new_run_dir(spark, "job")
     assert a != b and a.startswith(root)
 
@@ -67,3 +68,27 @@ def test_work_root_refuses_machine_local_folder_on_a_cluster():
 
     with pytest.raises(ValueError):
         work_root(Session())
+
+
+def test_work_root_makes_a_local_folder_when_unset(scratch):
+    made = []
+
+    class Context:
+        master = "local[2]"
+
+        def getCheckpointDir(self):
+            return made[-1] if made else None
+
+        def setCheckpointDir(self, path):
+            made.append(path)
+
+    class Conf:
+        def get(self, key, default=None):
+            return default
+
+    class Session:
+        conf = Conf()
+        sparkContext = Context()
+
+    root = work_root(Session())
+    assert made and root.startswith(made[-1])
