@@ -8,12 +8,17 @@ spaces. Redeliveries share event_id, host, event_ts and body.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tally.functions.text import body_tokens, decode_body, is_valid_utf8
+from tally.functions.text import body_tokens, decode_body
+from tally.operators.events import (
+    delivery_order,
+    quarantine_reason,
+    seconds_between,
+    token_counts,
+)
 from tally.operators.sinks import write_side_table
-from tally.operators.text import count_by_value
 from tally.sources.tables import read_table
 from tally.workspace import new_run_dir
 
@@ -27,11 +32,6 @@ def _events(spark: SparkSession, data_dir: str, columns: list[str]) -> DataFrame
     return read_table(spark, data_dir, "event_bodies", columns, cpu_heavy="body" in columns)
 
 
-def seconds_between(later: Column, earlier: Column) -> Column:
-    """``later - earlier`` in seconds as DOUBLE, exact to the microsecond."""
-    return (F.unix_micros(later) - F.unix_micros(earlier)).cast("double") / F.lit(1_000_000.0)
-
-
 def decode_event_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
     """``event_id, arrival_ts, text``: each body as one line of text."""
     events = _events(spark, data_dir, ["event_id", "arrival_ts", "body"])
@@ -46,38 +46,11 @@ def event_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     ).select("event_id", "arrival_ts", (F.col("pos") + 1).cast("int").alias("pos"), "token")
 
 
-def token_counts(bodies: DataFrame, body_col: str = "body") -> DataFrame:
-    """``word, n`` over the bodies of ``bodies``; the empty token is a word."""
-    tokens = bodies.select(F.explode(body_tokens(body_col)).alias("word"))
-    return count_by_value(tokens, "word")
-
-
 def event_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word counts over every delivery, as the streaming counter counts them."""
     return token_counts(_events(spark, data_dir, ["body"]))
 
 
-def delivery_order(*extra: str) -> Column:
-    """Order of deliveries of one event: by arrival, ties broken by content so
-    the choice never depends on partitioning."""
-    return F.struct("arrival_ts", *extra)
-
-
-def first_deliveries(events: DataFrame) -> DataFrame:
-    """One row per ``event_id``: its earliest delivery's host, event_ts and body,
-    with ``first_arrival_ts``. Per-task partial aggregation drops most repeats
-    before the shuffle."""
-    return events.groupBy("event_id").agg(
-        F.min("arrival_ts").alias("first_arrival_ts"),
-        F.min_by(
-            F.struct("source_host", "event_ts", "body"),
-            delivery_order("source_host", "event_ts", "body"),
-        ).alias("first"),
-    ).select(
-        "event_id", "first.source_host", "first.event_ts", "first_arrival_ts", "first.body"
-    )
-
-
 def event_delivery_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events whose deliveries disagree in host, sender time or body.
 
@@ -127,13 +100,6 @@ def host_event_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def quarantine_reason(body: Column) -> Column:
-    """'null_body', 'invalid_utf8', or NULL for a body that decodes cleanly."""
-    return F.when(body.isNull(), F.lit("null_body")).when(
-        ~is_valid_utf8(body), F.lit("invalid_utf8")
-    )
-
-
 def event_body_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliveries whose body is missing or not well-formed UTF-8, with the
     reason, written to a side table and returned from it. Word counts still

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tally.functions.text import body_tokens
 from tally.operators.counters import CounterStore, word_cells
 from tally.operators.text import sketch_sizes
-from tally.plans.event_jobs import first_deliveries, token_counts
+from tally.operators.events import first_deliveries, token_counts
 from tally.sources.tables import spread
 from tally.streaming.runner import (
     ensure_epoch_log,

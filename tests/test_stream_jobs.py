@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tally.operators.counters import apply_deltas, word_cells
+from tally.operators.events import first_deliveries
 from tally.plans import counter_jobs as cj
 from tally.plans import event_jobs as ej
 from tally.plans import reading_jobs as rj
@@ -116,7 +117,7 @@ def test_interval_and_host_counts(spark, staged):
 
 def test_event_dedup(spark, staged):
     events = spark.read.parquet(f"{staged}/event_bodies.parquet")
-    want = as_bag(ej.first_deliveries(events).collect())
+    want = as_bag(first_deliveries(events).collect())
     from tally.sources.tables import stream_table
     from tally.streaming import events as se
     from tally.streaming.runner import drain, read_epochs, trigger_options
@@ -219,7 +220,7 @@ def test_event_time_windows_close_by_watermark(spark, staged):
 
 
 def test_batch_word_counts_and_arrivals(spark, staged):
-    from tally.plans.event_jobs import token_counts
+    from tally.operators.events import token_counts
     from tally.sources.tables import stream_table
     from tally.streaming import events as se
     from tally.streaming.runner import drain, read_epochs, trigger_options
