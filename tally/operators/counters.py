@@ -36,7 +36,6 @@ from pyspark.sql import functions as F
 from tally.operators.aggregates import checked_sum
 from tally.operators.catalog import ensure_namespace, quote_identifier
 from tally.operators.tables import point_table_at, table_exists
-from tally.workspace import materialize
 
 CELL = ["row_key", "family", "qualifier"]
 CELLS_DDL = "row_key STRING, family STRING, qualifier STRING, total BIGINT"
@@ -181,13 +180,52 @@ class CounterStore:
             raise
 
     def _commit(self, cells: DataFrame, progress: DataFrame) -> str:
-        """Write a snapshot version (cells + fold progress) and commit it."""
-        version = f"{self.root.rstrip('/')}/snapshots/v-{uuid.uuid4().hex}"
+        """Write a snapshot version (cells + fold progress) and commit it.
+
+        Cells are written bucketed by cell, so reads that combine them with
+        deltas shuffle only the deltas. Bucketed files can only be written
+        through a catalog table: a staging table is created at the version
+        folder and its catalog entry dropped again (the files stay, as for
+        any table with an explicit path); the counter table is then pointed
+        at the folder.
+        """
+        uid = uuid.uuid4().hex
+        version = f"{self.root.rstrip('/')}/snapshots/v-{uid}"
         progress.write.mode("errorifexists").parquet(f"{version}/folded")
-        cells.select(*CELL, "total").write.mode("errorifexists").parquet(f"{version}/cells")
-        point_table_at(self.spark, self.table, f"{version}/cells")
+        buckets = self.bucket_count()
+        staging = f"{self.table}_v{uid[:12]}"
+        (
+            cells.select(*CELL, "total")
+            .write.format("parquet")
+            .bucketBy(buckets, *CELL)
+            .sortBy(*CELL)
+            .option("path", f"{version}/cells")
+            .saveAsTable(staging)
+        )
+        self.spark.sql(f"DROP TABLE {quote_identifier(staging)}")
+        location = f"{version}/cells"
+        if table_exists(self.spark, self.table):
+            point_table_at(self.spark, self.table, location)
+        else:
+            self.spark.sql(
+                f"CREATE TABLE {quote_identifier(self.table)} ({CELLS_DDL}) USING parquet "
+                f"CLUSTERED BY ({', '.join(CELL)}) SORTED BY ({', '.join(CELL)}) INTO {buckets} BUCKETS "
+                f"LOCATION :location",
+                args={"location": location},
+            )
         return version
 
+    def bucket_count(self) -> int:
+        """Buckets of the snapshot: the table's own count once it exists, else
+        the session's shuffle partition count."""
+        if table_exists(self.spark, self.table):
+            rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {quote_identifier(self.table)}").where(
+                F.col("col_name") == "Num Buckets"
+            ).collect()
+            if rows:
+                return int(rows[0]["data_type"])
+        return int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+
     # -- reading ----------------------------------------------------------
 
     def snapshot(self) -> DataFrame:
@@ -216,9 +254,19 @@ class CounterStore:
         return earliest_copies(unfolded, ["writer_id", "batch_id", "unit"])
 
     def totals(self, log: DataFrame | None = None) -> DataFrame:
-        """Current totals: snapshot plus pending increments, one row per cell."""
-        pending = self.pending(log).select(*CELL, F.col("delta").alias("total"))
-        return sum_cells(self.snapshot().unionByName(pending), "total")
+        """Current totals: snapshot plus pending increments, one row per cell.
+
+        Pending increments are summed per cell and joined to the snapshot on
+        the cell, which is the snapshot's bucketing: only the pending side is
+        shuffled, however large the snapshot grows.
+        """
+        pending = sum_cells(self.pending(log), "delta").withColumnRenamed("total", "delta")
+        joined = self.snapshot().join(pending, CELL, "full_outer")
+        stored = F.coalesce(F.col("total"), F.lit(0).cast("bigint"))
+        added = F.coalesce(F.col("delta"), F.lit(0).cast("bigint"))
+        summed = F.try_add(stored, added)
+        checked = F.when(summed.isNull(), F.raise_error(F.lit("64-bit counter overflow"))).otherwise(summed)
+        return joined.select(*CELL, checked.cast("bigint").alias("total"))
 
     # -- writing ----------------------------------------------------------
 
@@ -292,7 +340,7 @@ class CounterStore:
         # One listing of the log feeds both the new totals and the recorded
         # progress, so a batch landing meanwhile is neither folded nor skipped.
         log = self.log()
-        new_cells = materialize(self.totals(log), "counter_compaction_cells")
+        new_cells = self.totals(log)
         logged = log.groupBy("writer_id").agg(F.max("batch_id").alias("last_batch_id"))
         progress = (
             self.progress().unionByName(logged)
