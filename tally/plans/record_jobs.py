@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tally.functions.json import (
@@ -280,13 +280,16 @@ def profile_schema_infer(spark: SparkSession, data_dir: str, max_depth: int = 64
             .where(F.col("x").isNotNull() & ~F.is_variant_null(F.col("x")))
             .withColumn("kind", variant_kind(F.col("x")))
         )
-        level = materialize(level, "profile_schema_infer")
+        # Count values to unfold further while the level is written.
+        watch = Observation()
+        nested = F.count(F.when(F.col("kind").isin("OBJECT", "ARRAY"), F.lit(1))).alias("nested")
+        level = materialize(level.observe(watch, nested), "profile_schema_infer")
         found.append(level.select("path", "kind"))
+        if watch.get["nested"] == 0:
+            break
         frontier = level.where(F.col("kind").isin("OBJECT", "ARRAY")).select(
             F.col("path").alias("prefix"), F.col("x").alias("val"), "kind"
         )
-        if frontier.isEmpty():
-            break
     union = found[0]
     for more in found[1:]:
         union = union.unionByName(more)
