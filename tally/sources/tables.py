@@ -43,8 +43,12 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     round-robin. Input that already arrives in enough splits (any large
     table) is returned unchanged, with no shuffle.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (Spark Connect): leave the plan as is
+        return df
+    if splits >= target:
         return df
     return df.repartition(target)
 

@@ -26,8 +26,14 @@ def work_root(spark: SparkSession) -> str:
     context's checkpoint folder, so later calls agree) and a cluster session
     raises, since a machine-local folder would not survive executor loss.
     """
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        context = spark.sparkContext
+    except Exception:  # sessions without a local SparkContext (Spark Connect)
+        if not root:
+            raise ValueError("spark.checkpoint.dir is not set; point it at a shared folder") from None
+        return root.rstrip("/") + "/" + _ROOT_NAME
+    root = root or context.getCheckpointDir()
     if not root:
         if not context.master.startswith("local"):
             raise ValueError(
