@@ -40,17 +40,3 @@ def point_table_at(spark: SparkSession, table: str, location: str) -> None:
         spark.catalog.refreshTable(table)
     else:
         spark.sql(f"CREATE TABLE {name} USING parquet LOCATION {_literal(location)}")
-
-
-def create_empty_table(spark: SparkSession, table: str, schema_ddl: str, location: str | None = None) -> bool:
-    """Create a Parquet table with ``schema_ddl`` if it does not exist.
-
-    Returns True when this call created it. Creation errors propagate.
-    """
-    if table_exists(spark, table):
-        return False
-    stmt = f"CREATE TABLE IF NOT EXISTS {quote_identifier(table)} ({schema_ddl}) USING parquet"
-    if location:
-        stmt += f" LOCATION {_literal(location)}"
-    spark.sql(stmt)
-    return True
