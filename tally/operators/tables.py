@@ -14,10 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from tally.operators.catalog import quote_identifier
 
 
-def _literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 def table_exists(spark: SparkSession, table: str) -> bool:
     return spark.catalog.tableExists(table)
 
@@ -36,7 +32,7 @@ def point_table_at(spark: SparkSession, table: str, location: str) -> None:
     metadata change), creating the table when absent."""
     name = quote_identifier(table)
     if table_exists(spark, table):
-        spark.sql(f"ALTER TABLE {name} SET LOCATION {_literal(location)}")
+        spark.sql(f"ALTER TABLE {name} SET LOCATION :location", args={"location": location})
         spark.catalog.refreshTable(table)
     else:
-        spark.sql(f"CREATE TABLE {name} USING parquet LOCATION {_literal(location)}")
+        spark.sql(f"CREATE TABLE {name} USING parquet LOCATION :location", args={"location": location})
