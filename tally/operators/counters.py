@@ -194,8 +194,11 @@ class CounterStore:
         progress.write.mode("errorifexists").parquet(f"{version}/folded")
         buckets = self.bucket_count()
         staging = f"{self.table}_v{uid[:12]}"
+        # Partitioned by the bucketing hash first, so each task writes exactly
+        # one bucket: one file per bucket instead of one per task and bucket.
         (
             cells.select(*CELL, "total")
+            .repartition(buckets, *CELL)
             .write.format("parquet")
             .bucketBy(buckets, *CELL)
             .sortBy(*CELL)
