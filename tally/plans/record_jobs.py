@@ -122,7 +122,7 @@ class TableRun:
 def append_optin_table(spark: SparkSession, lines: DataFrame, table: str) -> TableRun:
     """Append this run's opted-in values to ``table`` (created as Parquet with
     the single column ``value`` if absent); nothing is replaced."""
-    append_table(optin_values(lines), table, single_file=True)
+    append_table(optin_values(lines), table)
     stored = spark.table(table)
     namespace = table.rsplit(".", 1)[0] if "." in table else None
     return TableRun(stored, list_tables(spark, namespace), preview(stored, ["value"]))
