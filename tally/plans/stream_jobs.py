@@ -26,14 +26,18 @@ FILES_PER_TRIGGER = 64
 
 
 def stream_word_counter(
-    spark: SparkSession, data_dir: str, max_files_per_trigger: int = FILES_PER_TRIGGER
+    spark: SparkSession,
+    data_dir: str,
+    max_files_per_trigger: int = FILES_PER_TRIGGER,
+    compact_every: int | None = None,
 ) -> DataFrame:
     """Word counts of the event stream added to a counter table that starts
-    as ``counter_cells``; returns the final table."""
+    as ``counter_cells``; returns the final table. ``compact_every`` folds the
+    counter log into a new snapshot every that many micro-batches."""
     store = store_from_cells(spark, data_dir, "stream_word_counter")
     checkpoint = new_run_dir(spark, "stream_word_counter_checkpoint")
     events = stream_table(spark, data_dir, "event_bodies", max_files_per_trigger)
-    drain(stream_events.start_word_counter(events, store, checkpoint, trigger_options()))
+    drain(stream_events.start_word_counter(events, store, checkpoint, trigger_options(), compact_every))
     return store.totals()
 
 
@@ -119,13 +123,14 @@ def stream_key_means(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_readings.key_means(spark, out)
 
 
-def stream_delta_apply(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_delta_apply(spark: SparkSession, data_dir: str, compact_every: int | None = None) -> DataFrame:
     """Counter increments read as a stream applied to a counter table that
-    starts as ``counter_cells``, each delivered delta once."""
+    starts as ``counter_cells``, each delivered delta once. ``compact_every``
+    folds the counter log into a new snapshot every that many micro-batches."""
     store = store_from_cells(spark, data_dir, "stream_delta_apply")
     checkpoint = new_run_dir(spark, "stream_delta_apply_checkpoint")
     deltas = stream_table(spark, data_dir, "counter_deltas", FILES_PER_TRIGGER)
-    drain(stream_counters.start_delta_apply(deltas, store, checkpoint, trigger_options()))
+    drain(stream_counters.start_delta_apply(deltas, store, checkpoint, trigger_options(), compact_every))
     return store.totals()
 
 

@@ -31,20 +31,29 @@ SUMMARY_DDL = (
 
 
 def start_word_counter(
-    events: DataFrame, store: CounterStore, checkpoint: str, trigger: dict
+    events: DataFrame,
+    store: CounterStore,
+    checkpoint: str,
+    trigger: dict,
+    compact_every: int | None = None,
 ) -> StreamingQuery:
     """Count words per micro-batch and add them to the counter store.
 
     Each batch's counts go to the store's delta log as (writer, batch id),
     the writer tied to the checkpoint; the log counts each (writer, batch,
     cell) once, so a replayed batch never counts twice. Only deltas are
-    stored; running totals exist only in the store.
+    stored; running totals exist only in the store. With ``compact_every``,
+    every that many batches the log is folded into a new snapshot, so reads
+    stay bounded on a long-running stream (a replay of a folded batch is
+    ignored by readers).
     """
     store.ensure()
     writer_id = writer_identity(checkpoint, "words")
 
     def each_batch(batch: DataFrame, epoch: int) -> None:
         store.put_batch(writer_id, epoch, word_cells(token_counts(spread(batch))))
+        if compact_every and (epoch + 1) % compact_every == 0:
+            store.compact()
 
     return start(events.select("body").writeStream.foreachBatch(each_batch), checkpoint, trigger)
 

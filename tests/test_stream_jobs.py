@@ -242,3 +242,19 @@ def test_batch_word_counts_and_arrivals(spark, staged):
     assert total == {r.word: r.n for r in ej.event_word_count(spark, staged).collect()}
     arrivals = sj.stream_event_arrivals(spark, staged)
     assert arrivals.count() == spark.read.parquet(f"{staged}/event_bodies.parquet").count()
+
+
+def test_word_counter_with_compaction(spark, staged):
+    from tally.plans.counter_jobs import store_from_cells
+    from tally.sources.tables import stream_table
+    from tally.streaming.events import start_word_counter
+    from tally.streaming.runner import drain, trigger_options
+    from tally.workspace import new_run_dir
+
+    store = store_from_cells(spark, staged, "test_compacting")
+    checkpoint = new_run_dir(spark, "test_compacting_checkpoint")
+    drain(start_word_counter(stream_table(spark, staged, "event_bodies", 1), store, checkpoint,
+                             trigger_options(available_now=True), compact_every=2))
+    assert as_bag(store.totals().collect()) == expected_word_counter(spark, staged)
+    folded = {r.writer_id: r.last_batch_id for r in store.progress().collect()}
+    assert list(folded.values()) == [1]  # batches 0 and 1 folded, batch 2 still in the log
