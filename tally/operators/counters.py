@@ -161,24 +161,16 @@ class CounterStore:
         """
         if self.namespace:
             ensure_namespace(self.spark, self.namespace)
-        if not self._log_exists():
-            empty = self.spark.createDataFrame([], LOG_DDL)
-            empty.write.mode("append").partitionBy("writer_id").parquet(self.log_path)
+        # Appending no rows creates the log folder when missing and changes
+        # nothing when it exists.
+        empty = self.spark.createDataFrame([], LOG_DDL)
+        empty.write.mode("append").partitionBy("writer_id").parquet(self.log_path)
         if table_exists(self.spark, self.table):
             return False
         cells = initial if initial is not None else self.spark.createDataFrame([], CELLS_DDL)
         self._commit(cells, self.spark.createDataFrame([], PROGRESS_DDL))
         return True
 
-    def _log_exists(self) -> bool:
-        try:
-            self.spark.read.schema(LOG_DDL).parquet(self.log_path).limit(0).collect()
-            return True
-        except Exception as exc:  # the folder does not exist yet
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return False
-            raise
-
     def _commit(self, cells: DataFrame, progress: DataFrame) -> str:
         """Write a snapshot version (cells + fold progress) and commit it.
 
