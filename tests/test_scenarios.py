@@ -108,3 +108,31 @@ def test_stream_counter_with_replay_and_increments(spark, scratch):
                                     "lookup_id long, row_key string, family string, qualifier string")
     found = lookups.join(store.totals(), ["row_key", "family", "qualifier"], "left")
     assert found.select(F.coalesce("total", F.lit(0))).first()[0] == 0
+
+
+def test_event_time_windows_drop_late_events(spark, scratch):
+    from tally.streaming.events import start_event_time_windows
+
+    schema = "event_id long, source_host string, event_ts timestamp, arrival_ts timestamp, body binary"
+    base = datetime.datetime(2026, 3, 1, 10, 0, 0)
+    minute = datetime.timedelta(minutes=1)
+    batches = [
+        # On time: sender times 10:00 and 10:30 move the watermark to 10:20.
+        [(1, "h", base, base, b"early"), (2, "h", base + 30 * minute, base + 30 * minute, b"later")],
+        # Sent at 10:05, arriving after the watermark passed it: too late.
+        [(3, "h", base + 5 * minute, base + 31 * minute, b"early")],
+        # Moves the watermark far enough to close the 10:30 window.
+        [(4, "h", base + 60 * minute, base + 60 * minute, b"last")],
+    ]
+    for rows in batches:
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(
+            f"{scratch}/event_bodies.parquet")
+        time.sleep(1.1)
+    out = new_run_dir(spark, "windows")
+    events = stream_table(spark, scratch, "event_bodies", 1)
+    drain(start_event_time_windows(events, out, out + "_ck", trigger_options(available_now=True)))
+    got = {(r.window_start, r.word): r.n for r in spark.read.parquet(out).collect()}
+    assert got[(base, "early")] == 1
+    assert (base + 5 * minute, "early") not in got  # sent at 10:05, behind the watermark: dropped
+    assert got[(base + 30 * minute, "later")] == 1
+    assert (base + 60 * minute, "last") not in got  # its window is still open
