@@ -119,10 +119,13 @@ def test_event_time_windows_drop_late_events(spark, scratch):
     batches = [
         # On time: sender times 10:00 and 10:30 move the watermark to 10:20.
         [(1, "h", base, base, b"early"), (2, "h", base + 30 * minute, base + 30 * minute, b"later")],
+        # On time (10:35). Late rows are judged against the watermark of the
+        # batch before, so from the next batch on anything before 10:20 is late.
+        [(3, "h", base + 35 * minute, base + 35 * minute, b"later")],
         # Sent at 10:05, arriving after the watermark passed it: too late.
-        [(3, "h", base + 5 * minute, base + 31 * minute, b"early")],
-        # Moves the watermark far enough to close the 10:30 window.
-        [(4, "h", base + 60 * minute, base + 60 * minute, b"last")],
+        [(4, "h", base + 5 * minute, base + 36 * minute, b"early")],
+        # Moves the watermark far enough to close the 10:30 and 10:35 windows.
+        [(5, "h", base + 60 * minute, base + 60 * minute, b"last")],
     ]
     for rows in batches:
         spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(
@@ -135,4 +138,5 @@ def test_event_time_windows_drop_late_events(spark, scratch):
     assert got[(base, "early")] == 1
     assert (base + 5 * minute, "early") not in got  # sent at 10:05, behind the watermark: dropped
     assert got[(base + 30 * minute, "later")] == 1
+    assert got[(base + 35 * minute, "later")] == 1
     assert (base + 60 * minute, "last") not in got  # its window is still open
