@@ -174,7 +174,8 @@ def start_event_time_windows(
 
     The watermark trails the largest sender time seen by ``lateness``: a
     window is emitted once, when the watermark passes its end, and events
-    older than the watermark are dropped as too late. Events without a sender
+    older than the watermark are dropped as too late (Spark judges late rows
+    against the watermark of the previous micro-batch). Events without a sender
     time cannot be placed and are left out. Output goes to a Parquet sink
     whose commit log makes each window appear exactly once.
     """
