@@ -21,61 +21,43 @@ def degrees(links: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     )
 
 
-def connected_components(
-    links: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 1000
-) -> DataFrame:
-    """``node, component, size`` over links taken as undirected edges.
-
-    ``component`` is the smallest node (binary order) of its component.
-    Min-label propagation with pointer jumping: each round every node takes
-    the smallest label among itself and its neighbours, then jumps to its
-    label's label. Rounds grow with the log of the component diameter. Each
-    round's labels are written to the shared work folder (see
-    :func:`tally.workspace.materialize`), which cuts lineage and lets a lost
-    executor resume from the last round.
+def component_labels(links: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+    """``node, component`` over links taken as undirected edges, where
+    ``component`` is the smallest node of the connected component.
+
+    Each round every node takes the smallest label among itself and its
+    neighbours and then the label of the node that its label names, until a
+    round changes nothing. Rounds grow with the log of the diameter.
+
+    Every step is written to the shared work folder (see
+    :func:`tally.workspace.materialize`). That cuts lineage, and it puts both
+    sides of the join on labels directly on a shuffle, where adaptive
+    execution splits the label of a giant component over many tasks.
     """
-    directed = (
-        links.select(F.col(src).alias("a"), F.col(dst).alias("b"))
-        .where(F.col("a").isNotNull() & F.col("b").isNotNull())
-        .distinct()
-    )
-    directed = materialize(directed, "components")
-    edges = (
-        directed.unionByName(directed.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        .where(F.col("a") != F.col("b"))
-        .distinct()
-    )
-    edges = materialize(edges, "components")
-    # Start from each node's smallest neighbour (or itself): the first round
-    # of propagation, done by one aggregation with no join.
-    nodes = directed.select(F.col("a").alias("v")).unionByName(directed.select(F.col("b").alias("v")))
-    start = nodes.select("v", F.col("v").alias("label")).unionByName(
-        edges.select(F.col("a").alias("v"), F.col("b").alias("label"))
+    pairs = links.select(F.col(src).alias("a"), F.col(dst).alias("b")).where("a is not null and b is not null")
+    edges = materialize(
+        pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct(), "components"
     )
-    labels = materialize(start.groupBy("v").agg(F.min("label").alias("label")), "components")
-    for _ in range(max_rounds):
-        # Each node's smallest label among itself and its neighbours; the old
-        # label rides along (non-null only on the node's own row).
-        offers = edges.join(labels, edges.a == labels.v).select(
-            edges.b.alias("v"), labels.label, F.lit(None).cast(labels.schema["label"].dataType).alias("old")
-        )
-        own = labels.select("v", "label", F.col("label").alias("old"))
-        best = offers.unionByName(own).groupBy("v").agg(
-            F.min("label").alias("label"), F.max("old").alias("old")
-        )
-        # Pointer jumping: take the label of the node named by the label.
-        hop = best.select(F.col("v").alias("hv"), F.col("label").alias("hl"))
-        jumped = best.join(hop, best.label == hop.hv, "left").select(
-            "v", F.least(F.col("label"), F.coalesce(F.col("hl"), F.col("label"))).alias("label"), "old"
-        )
-        # Count changed labels while writing the round, with no extra job.
+    # The smallest neighbour: a first round with no join.
+    labels = edges.groupBy(F.col("a").alias("node")).agg(F.min(F.least("a", "b")).alias("label"))
+    labels = materialize(labels, "components")
+    while True:
+        offers = edges.join(labels, edges.a == labels.node).select(edges.b.alias("node"), "label", F.lit(None).alias("old"))
+        own = labels.select("node", "label", F.col("label").alias("old"))
+        best = offers.unionByName(own).groupBy("node").agg(F.min("label").alias("label"), F.max("old").alias("old"))
+        best = materialize(best, "components")
+        named = best.select(F.col("node").alias("label"), F.col("label").alias("next"))
+        # Counted while the round is written, with no job of its own.
         watch = Observation()
         changed = F.count(F.when(F.col("label") != F.col("old"), F.lit(1))).alias("changed")
-        labels = materialize(jumped.observe(watch, changed), "components")
+        jumped = best.join(named, "label").select("node", F.col("next").alias("label"), "old")
+        labels = materialize(jumped.observe(watch, changed), "components").select("node", "label")
         if watch.get["changed"] == 0:
-            break
-        labels = labels.select("v", "label")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select(
-        F.col("v").alias("node"), F.col("label").alias("component"), "size"
-    )
+            return labels.withColumnRenamed("label", "component")
+
+
+def connected_components(links: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+    """:func:`component_labels` with the ``size`` of each node's component."""
+    labels = component_labels(links, src, dst)
+    sizes = materialize(labels.groupBy("component").agg(F.count(F.lit(1)).alias("size")), "components")
+    return labels.join(sizes, "component").select("node", "component", "size")
