@@ -4,14 +4,25 @@ conversation, or query) what it did."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tally.llm import mixing, quality, secret_scan
+from tally.llm import mixing, pieces, quality, resharding, secret_scan, simhash, token_files, toxicity, vector_search
 from tally.llm.text import count_words
 from tally.sources.tables import read_table
 from tally.workspace import materialize, new_run_dir
 
+#: Files of the folder that the environment variable TOKENIZER_DIR names.
+BYTE_BPE, PIECE_BPE = "byte_bpe_50k.json", "piece_bpe_32k.model"
+
+
+def tokenizer_file(name: str, folder: str | None = None) -> bytes:
+    """A tokenizer's file, read once here and sent along with the tasks."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as file:
+        return file.read()
+
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality measurements, whether the base policy rejects it
@@ -29,14 +40,14 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document holds secrets, scanned into a new ledger."""
     docs = read_table(spark, data_dir, "documents", ["doc_id", "text"])
     found = secret_scan.scan_versions(docs, new_run_dir(spark, "secret-ledger"))
-    base = F.filter("findings", lambda f: f["kind"].isin("assign", "access", "hex"))
-    count = {
-        f"n_{kind}": F.size(F.filter("findings", lambda f, kind=kind: f["kind"] == kind)).cast("bigint")
-        for kind in ("assign", "access", "hex")
-    }
+    kinds = ("assign", "access", "hex")
+
+    def of(*kinds: str) -> Column:
+        return F.filter("findings", lambda f: f["kind"].isin(*kinds))
+
     return found.select(
-        "doc.doc_id", *(v.alias(k) for k, v in count.items()),
-        F.sha2(secret_scan.spans_text(base), 256).alias("base_sha256"),
+        "doc.doc_id", *(F.size(of(k)).cast("bigint").alias(f"n_{k}") for k in kinds),
+        F.sha2(secret_scan.spans_text(of(*kinds)), 256).alias("base_sha256"),
         secret_scan.spans_text(F.col("findings")).alias("spans"),
     )
 
@@ -46,3 +57,62 @@ def mixture_report(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents", ["doc_id", "source", "text"])
     sizes = materialize(docs.select("doc_id", "source", count_words(F.col("text")).alias("words")), "mixing")
     return mixing.mix(sizes, F.col("words")).select("doc.doc_id", "size", "source_size", "target", "taken")
+
+
+def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash fingerprint and the group of near-duplicates it is in."""
+    found = simhash.near_duplicates(read_table(spark, data_dir, "documents", ["doc_id", "text"]))
+    return found.select("doc_id", F.lpad(F.lower(F.hex("code")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def vector_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five rows most similar to every fiftieth embedding, by the product of
+    components in units of 1/256."""
+    vectors = read_table(spark, data_dir, "embeddings", ["vec_id", "embedding"])
+    wide = F.col("embedding").cast("array<double>")
+    vectors = vectors.where(vector_search.whole(wide) & F.col("vec_id").isNotNull()).select(
+        "vec_id", F.transform(wide, lambda x: F.floor(x * 256)).alias("vector")
+    )
+    return vector_search.top_products(vectors, vectors.where(F.col("vec_id") % 50 == 0))
+
+
+def shard_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reshard the documents from their present files to 40 shards of near-equal
+    bytes and report each row's place, size and checksum from the new shards."""
+    docs = read_table(spark, data_dir, "documents", ["doc_id", "text", "_metadata.file_name"])
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint") + 16
+    placed = resharding.reshard(docs, "file_name", "doc_id", size, 40, new_run_dir(spark, "shards"))
+    return placed.select(
+        "doc_id", size.alias("size"), F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
+        F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def toxicity_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document with a lexicon learned from four fifths of the
+    labels; the other fifth is held out to judge it."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    docs = read_table(spark, data_dir, "documents", ["doc_id", "text"])
+    labels = read_table(spark, data_dir, "labels", ["doc_id", "toxic"])
+    lexicon = toxicity.learn(docs, labels.where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.toxicity(F.col("text"), lexicon).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def token_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the documents' token ids to files, read them back, and report where
+    each document starts, how many ids it has and their checksum."""
+    docs = read_table(spark, data_dir, "documents", ["doc_id", "text"])
+    path = new_run_dir(spark, "tokens")
+    token_files.write_tokens(docs, path, tokenizer_file(BYTE_BPE).decode(), end=2)
+    return token_files.read_tokens(spark, path).select(
+        F.col("key").alias("doc_id"), "start",
+        (F.octet_length("tokens") / 4).cast("bigint").alias("n_tokens"), F.crc32("tokens").alias("ids_crc32"),
+    )
+
+
+def piece_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SentencePiece ids, and whether they decode to its text."""
+    docs = read_table(spark, data_dir, "documents", ["doc_id", "text"])
+    coded = docs.select("doc_id", pieces.encode_pieces(F.col("text"), tokenizer_file(PIECE_BPE)).alias("p"))
+    return coded.select("doc_id", F.size("p.ids").cast("bigint").alias("n_pieces"), "p.exact", "p.ids")
