@@ -85,12 +85,13 @@ def _sample(labelled: DataFrame, most: int) -> DataFrame:
 
 
 def learn(
-    docs: DataFrame, labels: DataFrame, key: str = "doc_id", most: int = 20_000, size: int = 20_000, least: int = 3
+    docs: DataFrame, labels: DataFrame, key: str = "doc_id", most: int = 20_000, size: int = 20_000, tried: int = 100_000
 ) -> Lexicon:
     """Learn a lexicon from ``labels`` (``key`` and ``toxic``, 0 or 1) of ``docs``.
 
     At most about ``most`` labelled texts of each kind are read. The lexicon has
-    at most ``size`` entries, each found in ``least`` toxic texts or more."""
+    at most ``size`` entries, each of which would be a surprise by chance even
+    among ``tried`` candidates."""
     known = labels.where(F.col("toxic").isin(0, 1) & F.col(key).isNotNull())
     chosen = _sample(known.select(F.col(key).alias("key"), F.col("toxic").cast("int").alias("toxic")), most)
     texts = docs.select(F.col(key).alias("key"), F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(chosen), "key")
@@ -108,9 +109,14 @@ def learn(
     totals = {r.toxic: r["count"] for r in texts.groupBy("toxic").count().collect()}
     n_clean, n_toxic = totals.get(0, 0), totals.get(1, 0)
     odds = F.log((F.col("toxic") + 0.5) / (n_toxic + 1.0)) - F.log((F.col("clean") + 0.5) / (n_clean + 1.0))
+    # How surprising the split between toxic and clean texts is (a likelihood ratio).
+    found, part = F.col("toxic") + F.col("clean"), n_toxic / max(1, n_clean + n_toxic)
+    surprise = F.col("toxic") * F.log(F.col("toxic") / found / (part or 1.0)) + F.when(
+        F.col("clean") > 0, F.col("clean") * F.log(F.col("clean") / found / ((1 - part) or 1.0))
+    ).otherwise(0.0)
     best = (
         counts.groupBy("entry").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-        .withColumn("weight", odds).where((F.col("toxic") >= least) & (F.col("weight") > math.log(20)))
+        .withColumn("weight", odds).where((F.col("toxic") > 0) & (F.col("weight") > math.log(20)) & (surprise > math.log(tried)))
         .orderBy(F.desc("toxic"), "entry").limit(size).collect()
     )
     weights = _closed({r.entry: (r.toxic, r.weight) for r in best})
