@@ -16,6 +16,7 @@ empty one and has no pieces; an empty table gives an empty result.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -24,6 +25,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from tally.llm.text import portions
+
 SPACE = "▁"
 #: Words whose pieces a Python worker remembers.
 KNOWN = 1_000_000
@@ -229,8 +232,12 @@ class PieceEncoder:
         self.known.update({w: found[text] for w, text in written.items()})
         self.known.update({w: self.known[c] + found[w[len(c) :]] for w, c in cores.items()})
 
-    def encode(self, texts: list[str]) -> list[bytes]:
+    def encode(self, texts: list[str]) -> Iterator[bytes]:
         """The ids of each text as little-endian 32-bit integers."""
+        for some in portions(texts, 8 * AT_ONCE):
+            yield from self._encode(some)
+
+    def _encode(self, texts: list[str]) -> list[bytes]:
         texts = [t.replace(SPACE, " ") for t in texts]
         cut = [re.findall(" ( *[^ ]*)", " " + t) if "  " in " " + t else t.split(" ") for t in texts]
         kept = len(self.known)

@@ -6,6 +6,8 @@ form feed and carriage return. Other Unicode spaces belong to words.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -28,3 +30,16 @@ def once(value: Column) -> Column:
     """``value`` as a one-row generator: selecting it stores the value in a
     column, so that expressions above read it instead of computing it again."""
     return F.explode(F.array(value))
+
+
+def portions(texts: list[str], chars: int) -> Iterator[list[str]]:
+    """Consecutive texts of about ``chars`` characters together, or one longer text."""
+    own, size = [], 0
+    for text in texts:
+        if own and size + len(text) > chars:
+            yield own
+            own, size = [], 0
+        own.append(text)
+        size += len(text)
+    if own:
+        yield own
