@@ -6,7 +6,7 @@ form feed and carriage return. Other Unicode spaces belong to words.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -43,3 +43,19 @@ def portions(texts: list[str], chars: int) -> Iterator[list[str]]:
         size += len(text)
     if own:
         yield own
+
+
+def translate_words(words: list[list[str]], known: dict[str, bytes], learn: Callable[[set[str]], None]) -> list[bytes]:
+    """For each list the joined values of its words. Words that are not in
+    ``known`` go to ``learn``, which puts them there."""
+    every = [w for own in words for w in own]
+    values = list(map(known.get, every))
+    holes = [i for i, value in enumerate(values) if value is None]
+    learn({every[i] for i in holes})
+    for i in holes:
+        values[i] = known[every[i]]
+    joined, at = [], 0
+    for own in words:
+        joined.append(b"".join(values[at : at + len(own)]))
+        at += len(own)
+    return joined

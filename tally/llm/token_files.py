@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -27,8 +28,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tally.llm.text import portions, translate_words
+
 #: Tokens after which a segment or a block is closed.
-SEGMENT, BLOCK = 1 << 22, 1 << 20
+SEGMENT, BLOCK = 1 << 21, 1 << 20
 LANES = 4096
 #: Steps between checkpoints.
 EVERY = 128
@@ -36,6 +39,8 @@ EVERY = 128
 LOW = np.uint64(1 << 31)
 #: Words whose ids a Python worker remembers.
 KNOWN = 1_000_000
+#: Characters that are cut into words at once.
+AT_ONCE = 1 << 21
 #: Marks that, after a letter or digit, start a token of their own.
 MARKS = ".,!?;:#$%&*|"
 
@@ -55,7 +60,7 @@ class WordEncoder:
 
     def _look_up(self, texts: list[str]) -> dict[str, bytes]:
         found = self.tokenizer.encode_batch(texts, add_special_tokens=False)
-        return {t: np.array(e.ids, "<u4").tobytes() for t, e in zip(texts, found)}
+        return {t: array("I", e.ids).tobytes() for t, e in zip(texts, found)}
 
     def _learn(self, words: set[str]) -> None:
         """Ids of words that follow a space; closing marks are encoded apart."""
@@ -65,14 +70,18 @@ class WordEncoder:
         ends = self._look_up(list({w[len(c) :] for w, c in cores.items()}))
         self.known.update({w: self.known[c] + ends[w[len(c) :]] for w, c in cores.items()})
 
-    def encode(self, texts: list[str]) -> list[bytes]:
+    def encode(self, texts: list[str]) -> Iterator[bytes]:
         """The ids of each text as little-endian 32-bit integers."""
+        for some in portions(texts, AT_ONCE):
+            yield from self._encode(some)
+
+    def _encode(self, texts: list[str]) -> list[bytes]:
         # What a run of spaces gives depends on its surroundings: such texts stay whole.
         cut = [[t] if "  " in t else t.split(" ") for t in texts]
         heads = self._look_up(list({words[0] for words in cut}))
         kept = len(self.known)
-        self._learn({w for words in cut for w in words[1:] if w not in self.known})
-        coded = [heads[words[0]] + b"".join([self.known[w] for w in words[1:]]) for words in cut]
+        rest = translate_words([words[1:] for words in cut], self.known, self._learn)
+        coded = [heads[words[0]] + ids for words, ids in zip(cut, rest)]
         # Frequent words come early, so a full memory keeps what it has.
         for _ in range(len(self.known) - max(kept, KNOWN)):
             self.known.popitem()
@@ -147,7 +156,7 @@ def decode_block(block: dict, freqs: np.ndarray, scale: int, checkpoint: int = 0
 def _segment(keys: list, coded: list[bytes], part: int, number: int, first: int) -> dict:
     tokens = np.frombuffer(b"".join(coded), "<u4")
     ids = np.flatnonzero(np.bincount(tokens))
-    place = np.zeros(ids[-1] + 1, np.int64)
+    place = np.zeros(ids[-1] + 1, np.int32)
     place[ids] = np.arange(len(ids))
     symbols = place[tokens]
     scale, freqs = frequencies(symbols, len(ids))
