@@ -25,13 +25,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from tally.llm.text import portions
+from tally.llm.text import portions, translate_words
 
 SPACE = "▁"
 #: Words whose pieces a Python worker remembers.
-KNOWN = 1_000_000
+KNOWN = 700_000
 #: Characters of new words that are indexed at once.
-AT_ONCE = 1 << 19
+AT_ONCE = 1 << 18
 #: Marks that often close a word.
 MARKS = ".,!?;:#$%&*|"
 
@@ -136,27 +136,35 @@ class PieceEncoder:
         self.table = np.zeros((len(self.ids), self.depth), np.int64)
         for row, piece in enumerate(model.reached):
             self.table[row, : len(piece)] = list(map(ord, piece))
+        # The least and the greatest three characters with which a piece's text can begin.
+        pad = np.where(self.table[:, :3] == 0, (1 << 21) - 1, self.table[:, :3])
+        self.begins = [t[:, 0] << 42 | t[:, 1] << 21 | t[:, 2] for t in (self.table[:, :3], pad)]
         self.known: dict[str, bytes] = {}
 
     def _occurrences(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Start and piece of every occurrence of a piece."""
         order = suffix_array(codes, self.depth)
         padded = np.concatenate((codes, np.zeros(self.depth, codes.dtype)))
-        used = self.table != 0
+        # The first three characters leave few pieces and short ranges to search.
+        begin = (padded[order] << 42) | (padded[order + 1] << 21) | padded[order + 2]
+        lows, highs = np.searchsorted(begin, self.begins[0]), np.searchsorted(begin, self.begins[1], "right")
+        some = np.flatnonzero((lows < highs) & (self.lengths[self.ids] > 3))
+        table, used = self.table[some], self.table[some] != 0
         bounds = []
         for upper in (False, True):
-            low, high = np.zeros(len(self.ids), np.int64), np.full(len(self.ids), len(codes))
-            for _ in range(len(codes).bit_length()):
+            low, high = lows[some], highs[some]
+            while (low < high).any():
                 middle = np.minimum((low + high) // 2, len(codes) - 1)
                 found = padded[order[middle][:, None] + np.arange(self.depth)]
-                differs = (found != self.table) & used
+                differs = (found != table) & used
                 first = differs.argmax(axis=1)[:, None]
-                sign = np.where(differs.any(axis=1), np.sign(np.take_along_axis(found - self.table, first, 1)[:, 0]), 0)
+                sign = np.where(differs.any(axis=1), np.sign(np.take_along_axis(found - table, first, 1)[:, 0]), 0)
                 right = ((sign < 0) | (upper & (sign == 0))) & (low < high)
                 low, high = np.where(right, middle + 1, low), np.where(right | (low >= high), high, middle)
             bounds.append(low)
-        counts = bounds[1] - bounds[0]
-        place = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts) + np.repeat(bounds[0], counts)
+        lows[some], highs[some] = bounds
+        counts = highs - lows
+        place = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts) + np.repeat(lows, counts)
         return order[place], np.repeat(self.ids, counts)
 
     def _encode_words(self, words: list[str]) -> list[bytes]:
@@ -241,8 +249,7 @@ class PieceEncoder:
         texts = [t.replace(SPACE, " ") for t in texts]
         cut = [re.findall(" ( *[^ ]*)", " " + t) if "  " in " " + t else t.split(" ") for t in texts]
         kept = len(self.known)
-        self._learn({w for words in cut for w in words if w not in self.known})
-        coded = [b"".join([self.known[w] for w in words]) if t else b"" for t, words in zip(texts, cut)]
+        coded = translate_words([words if t else [] for t, words in zip(texts, cut)], self.known, self._learn)
         # Frequent words come early, so a full memory keeps what it has.
         for _ in range(len(self.known) - max(kept, KNOWN)):
             self.known.popitem()
