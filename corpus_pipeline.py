@@ -50,8 +50,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents' SentencePiece ids."""
-    coded = docs.select("doc_id", "lang", "source", pieces.encode_pieces(F.col("text"), tokenizer_file(PIECE_BPE)).alias("p"))
-    return coded.select("doc_id", "lang", "source", F.size("p.ids").alias("n_pieces"), "p.exact", "p.ids")
+    coded = pieces.encode_pieces(docs.select("doc_id", "lang", "source", "text"), tokenizer_file(PIECE_BPE))
+    return coded.select("doc_id", "lang", "source", F.size("ids").alias("n_pieces"), "exact", "ids")
 
 
 STAGES = [

@@ -114,5 +114,5 @@ def token_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def piece_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SentencePiece ids, and whether they decode to its text."""
     docs = read_table(spark, data_dir, "documents", ["doc_id", "text"])
-    coded = docs.select("doc_id", pieces.encode_pieces(F.col("text"), tokenizer_file(PIECE_BPE)).alias("p"))
-    return coded.select("doc_id", F.size("p.ids").cast("bigint").alias("n_pieces"), "p.exact", "p.ids")
+    coded = pieces.encode_pieces(docs, tokenizer_file(PIECE_BPE))
+    return coded.select("doc_id", F.size("ids").cast("bigint").alias("n_pieces"), "exact", "ids")

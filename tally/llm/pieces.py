@@ -21,17 +21,19 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StructField, StructType
 from sentencepiece import SentencePieceProcessor
 
 from tally.llm.text import portions, translate_words
 
 SPACE = "▁"
 #: Words whose pieces a Python worker remembers.
-KNOWN = 700_000
+KNOWN = 300_000
 #: Characters of new words that are indexed at once.
-AT_ONCE = 1 << 18
+AT_ONCE = 1 << 17
 #: Marks that often close a word.
 MARKS = ".,!?;:#$%&*|"
 
@@ -275,17 +277,29 @@ def decode(ids: np.ndarray, model: bytes) -> str:
     return b"".join([spelt[i] for i in ids.tolist()])[1:].decode(errors="replace")
 
 
-def encode_pieces(text: Column, model: bytes) -> Column:
-    """``ids`` (an array of ints) and ``exact``: whether decoding them gives the
-    text back, with a space for every :data:`SPACE`. ``model`` is the content of
-    the model file."""
-
-    @F.pandas_udf("ids array<int>, exact boolean")
-    def of(texts: pd.Series) -> pd.DataFrame:
-        ids = [np.frombuffer(x, "<i4") for x in _encoder(model).encode(texts.tolist())]
-        return pd.DataFrame({"ids": ids, "exact": [decode(x, model) == t.replace(SPACE, " ") for x, t in zip(ids, texts)]})
-
-    return of(F.coalesce(text, F.lit("")))
+def encode_pieces(docs: DataFrame, model: bytes, text: str = "text") -> DataFrame:
+    """``docs`` with ``ids`` (an array of ints) and ``exact`` in place of the
+    text. ``exact`` says whether decoding gives the text back, with a space for
+    every :data:`SPACE`. Columns of these names give way to the new ones.
+    ``model`` is the content of the model file."""
+    docs = docs.select(*(c for c in docs.columns if c not in (text, "ids", "exact")), F.coalesce(text, F.lit("")).alias(text))
+    fields = docs.schema.fields[:-1]
+    schema = StructType([*fields, StructField("ids", ArrayType(IntegerType())), StructField("exact", BooleanType())])
+
+    def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = 0
+            for texts in portions(batch.column(len(fields)).to_pylist(), 8 * AT_ONCE):
+                found = list(_encoder(model).encode(texts))
+                ends = np.cumsum([0, *(len(x) // 4 for x in found)]).astype(np.int32)
+                values = np.frombuffer(b"".join(found), "<i4")
+                ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(values))
+                exact = [decode(values[a:b], model) == t.replace(SPACE, " ") for a, b, t in zip(ends, ends[1:], texts)]
+                others = batch.slice(at, len(texts)).columns[:-1]
+                yield pa.RecordBatch.from_arrays([*others, ids, pa.array(exact)], names=schema.names)
+                at += len(texts)
+
+    return docs.mapInArrow(coded, schema)
 
 
 def decode_pieces(ids: Column, model: bytes) -> Column:

@@ -36,8 +36,9 @@ def test_equals_library(model):
 
 
 def test_round_trip(spark, model):
-    docs = spark.createDataFrame([(t,) for t in [*TEXTS, None, "long " * 50_000]], "text string")
-    coded = docs.select("text", pieces.encode_pieces(F.col("text"), model).alias("p")).select("text", "p.*")
+    rows = [(t, t, None, "x") for t in [*TEXTS, None, "long " * 50_000]]
+    docs = spark.createDataFrame(rows, "text string, body string, doc_id long, ids string")
+    coded = pieces.encode_pieces(docs, model, "body")
     for r in coded.select("text", "ids", "exact", pieces.decode_pieces(F.col("ids"), model).alias("back")).collect():
         assert r.back == (r.text or "").replace("▁", " ")
         assert r.exact and (r.text or r.ids == [])
