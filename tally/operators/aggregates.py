@@ -13,13 +13,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def wide_sum(value: Column) -> Column:
+    """Exact sum of 64-bit values as DECIMAL(38, 0), NULL when there are none.
+
+    The upper and lower 32 bits are summed apart as longs, which is as fast as
+    a plain sum and cannot overflow on the way, whatever the order of rows."""
+    value = value.cast("bigint")
+    high, low = F.sum(F.shiftright(value, 32)), F.sum(value.bitwiseAND(F.lit((1 << 32) - 1)))
+    return (high.cast("decimal(20,0)") * F.lit(1 << 32).cast("decimal(10,0)") + low).cast("decimal(38,0)")
+
+
+def to_long(total: Column) -> Column:
+    """A wide total as BIGINT; raises if it is out of range, whatever the
+    session's ANSI setting."""
+    narrow = total.try_cast("bigint")
+    return F.when(narrow.isNull() & total.isNotNull(), F.raise_error(F.lit("64-bit sum overflow"))).otherwise(narrow).cast("bigint")
+
+
 def checked_sum(value: Column) -> Column:
-    """64-bit sum of the non-null values that raises on overflow whatever the
-    session's ANSI setting (a plain ``sum`` wraps when ANSI mode is off).
-    NULL when there are no values."""
-    total = F.try_sum(value.cast("bigint"))
-    overflow = total.isNull() & (F.count(value) > 0)
-    return F.when(overflow, F.raise_error(F.lit("64-bit sum overflow"))).otherwise(total).cast("bigint")
+    """64-bit sum of the non-null values that raises only if the sum itself is
+    out of range. NULL when there are no values."""
+    return to_long(wide_sum(value))
 
 
 def count_rows(df: DataFrame) -> DataFrame:

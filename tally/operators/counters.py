@@ -33,7 +33,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tally.operators.aggregates import checked_sum
+from tally.operators.aggregates import checked_sum, to_long, wide_sum
 from tally.operators.catalog import ensure_namespace, quote_identifier
 from tally.operators.tables import point_table_at, table_exists
 
@@ -45,6 +45,7 @@ LOG_DDL = (
 )
 LOG_COLUMNS = ["batch_id", "unit", "row_key", "family", "qualifier", "delta", "written_ts", "writer_id"]
 PROGRESS_DDL = "writer_id STRING, last_batch_id BIGINT"
+FILES_DDL = "file STRING"
 WORD_FAMILY = "data"
 WORD_QUALIFIER = "Counter"
 
@@ -168,11 +169,12 @@ class CounterStore:
         if table_exists(self.spark, self.table):
             return False
         cells = initial if initial is not None else self.spark.createDataFrame([], CELLS_DDL)
-        self._commit(cells, self.spark.createDataFrame([], PROGRESS_DDL))
+        self._commit(cells, self.spark.createDataFrame([], PROGRESS_DDL), self.spark.createDataFrame([], FILES_DDL))
         return True
 
-    def _commit(self, cells: DataFrame, progress: DataFrame) -> str:
-        """Write a snapshot version (cells + fold progress) and commit it.
+    def _commit(self, cells: DataFrame, progress: DataFrame, files: DataFrame) -> str:
+        """Write a snapshot version (cells, fold progress and the log files it
+        holds) and commit it.
 
         Cells are written bucketed by cell, so reads that combine them with
         deltas shuffle only the deltas. Bucketed files can only be written
@@ -184,6 +186,7 @@ class CounterStore:
         uid = uuid.uuid4().hex
         version = f"{self.root.rstrip('/')}/snapshots/v-{uid}"
         progress.write.mode("errorifexists").parquet(f"{version}/folded")
+        files.write.mode("errorifexists").parquet(f"{version}/log_files")
         buckets = self.bucket_count()
         staging = f"{self.table}_v{uid[:12]}"
         # Partitioned by the bucketing hash first, so each task writes exactly
@@ -229,24 +232,44 @@ class CounterStore:
 
     def progress(self) -> DataFrame:
         """``writer_id, last_batch_id`` folded into the current snapshot."""
-        cells_dir = _location(self.spark, self.table).rstrip("/")
-        version = cells_dir.rsplit("/", 1)[0]
-        return self.spark.read.schema(PROGRESS_DDL).parquet(f"{version}/folded")
+        return self.spark.read.schema(PROGRESS_DDL).parquet(f"{self._version()}/folded")
+
+    def _version(self) -> str:
+        """Folder of the current snapshot version."""
+        return _location(self.spark, self.table).rstrip("/").rsplit("/", 1)[0]
 
     def log(self) -> DataFrame:
-        """Every logged increment copy, with its ``writer_id`` and ``batch_id``."""
-        return self.spark.read.schema(LOG_DDL).parquet(self.log_path)
+        """Every logged increment copy, with its ``writer_id``, ``batch_id`` and
+        the log ``file`` that holds it."""
+        return self.spark.read.schema(LOG_DDL).parquet(self.log_path).select("*", F.col("_metadata.file_name").alias("file"))
+
+    def folded_files(self) -> list[str]:
+        """The log files that the current snapshot holds: one name for each file
+        that Spark lists when it reads the log."""
+        return [r.file for r in self.spark.read.schema(FILES_DDL).parquet(f"{self._version()}/log_files").collect()]
 
     def pending(self, log: DataFrame | None = None) -> DataFrame:
-        """Increments of batches not folded into the snapshot yet, one per
+        """Increments that are not folded into the snapshot yet, one per
         identity (the earliest written copy).
 
-        The fold progress has one row per writer, so that join is small on
-        one side and adaptive execution broadcasts it after checking its size.
+        Only log files written since the last fold are read. A batch above the
+        writer's last folded one is new as a whole; parts of earlier batches
+        that came late are compared with the folded increments.
         """
         log = self.log() if log is None else log
-        unfolded = self._unfolded(log)
-        return earliest_copies(unfolded, ["writer_id", "batch_id", "unit"])
+        identity = ["writer_id", "batch_id", "unit"]
+        folded = self.folded_files()
+        if not folded:
+            return earliest_copies(log.drop("file"), identity)
+        fresh = earliest_copies(log.where(~F.col("file").isin(folded)).drop("file"), identity)
+        fresh = fresh.join(self.progress(), "writer_id", "left")
+        newer = F.col("last_batch_id").isNull() | (F.col("batch_id") > F.col("last_batch_id"))
+        late = fresh.where(~newer).drop("last_batch_id")
+        fresh = fresh.where(newer).drop("last_batch_id")
+        if late.isEmpty():
+            return fresh
+        counted = log.where(F.col("file").isin(folded)).select(*identity)
+        return fresh.unionByName(late.join(counted, identity, "left_anti"))
 
     def totals(self, log: DataFrame | None = None) -> DataFrame:
         """Current totals: snapshot plus pending increments, one row per cell.
@@ -255,33 +278,30 @@ class CounterStore:
         the cell, which is the snapshot's bucketing: only the pending side is
         shuffled, however large the snapshot grows.
         """
-        pending = sum_cells(self.pending(log), "delta").withColumnRenamed("total", "delta")
+        pending = self.pending(log).groupBy(*CELL).agg(wide_sum(F.col("delta")).alias("delta"))
         joined = self.snapshot().join(pending, CELL, "full_outer")
-        stored = F.coalesce(F.col("total"), F.lit(0).cast("bigint"))
-        added = F.coalesce(F.col("delta"), F.lit(0).cast("bigint"))
-        summed = F.try_add(stored, added)
-        checked = F.when(summed.isNull(), F.raise_error(F.lit("64-bit counter overflow"))).otherwise(summed)
-        return joined.select(*CELL, checked.cast("bigint").alias("total"))
+        total = F.coalesce(F.col("total"), F.lit(0)).cast("decimal(38,0)") + F.coalesce(F.col("delta"), F.lit(0))
+        return joined.select(*CELL, to_long(total).alias("total"))
 
     # -- writing ----------------------------------------------------------
 
     def replace_snapshot(self, cells: DataFrame) -> None:
         """Make ``cells`` the stored totals, keeping the fold progress."""
-        self._commit(cells, self.progress())
+        self._commit(cells, self.progress(), self.spark.read.schema(FILES_DDL).parquet(f"{self._version()}/log_files"))
 
     def write_batches(self, deltas: DataFrame) -> None:
         """Log delivered deltas (``writer_id, batch_id, delta_id, row_key,
         family, qualifier, delta`` and optionally ``written_ts``).
 
         Each (writer_id, batch_id, delta_id) counts once however often it is
-        written: in this call, in earlier calls, or in a replay of this call.
-        Deltas of batches already folded into the snapshot are ignored.
+        written: in this call, in earlier calls, or in a replay of this call,
+        before or after a fold.
         """
         rows = unique_deltas(deltas).select(
             "batch_id", F.concat(F.lit("d:"), F.col("delta_id").cast("string")).alias("unit"),
             *CELL, "delta", "written_ts", "writer_id",
         )
-        self._append(self._unfolded(rows))
+        self._append(rows)
 
     def append_new_deltas(self, deltas: DataFrame) -> None:
         """Log a micro-batch of delivered deltas; same guarantees as
@@ -300,22 +320,15 @@ class CounterStore:
         )
         self._append(rows)
 
-    def has_batch(self, writer_id: str, batch_id: int) -> bool:
-        """True when (writer_id, batch_id) is logged or folded (the writer's
-        partition alone is read)."""
-        logged = self.log().where(
-            (F.col("writer_id") == writer_id) & (F.col("batch_id") == batch_id)
-        ).limit(1).count() > 0
-        folded = self.progress().where(
-            (F.col("writer_id") == writer_id) & (F.col("last_batch_id") >= batch_id)
-        ).limit(1).count() > 0
-        return logged or folded
-
-    def _unfolded(self, rows: DataFrame) -> DataFrame:
-        progress = self.progress()
-        return rows.join(progress, "writer_id", "left").where(
-            F.col("last_batch_id").isNull() | (F.col("batch_id") > F.col("last_batch_id"))
-        ).drop("last_batch_id")
+    def mark_loaded(self, writer_id: str) -> None:
+        """Record that all of a load is in the log."""
+        self.spark.createDataFrame([(writer_id,)], "writer_id STRING").write.mode("append").parquet(f"{self.root.rstrip('/')}/loads")
+
+    def is_loaded(self, writer_id: str) -> bool:
+        """Whether :meth:`mark_loaded` recorded the load."""
+        loads = f"{self.root.rstrip('/')}/loads"
+        self.spark.createDataFrame([], "writer_id STRING").write.mode("append").parquet(loads)
+        return not self.spark.read.schema("writer_id STRING").parquet(loads).where(F.col("writer_id") == writer_id).isEmpty()
 
     def _append(self, rows: DataFrame) -> None:
         out = rows.select(
@@ -329,8 +342,8 @@ class CounterStore:
     # -- compaction -------------------------------------------------------
 
     def compact(self) -> str:
-        """Fold every logged batch into a new snapshot version and record, per
-        writer, the last batch folded. The old version stays readable until
+        """Fold every logged increment into a new snapshot version and record the
+        log files it holds and, per writer, the last batch folded. The old version stays readable until
         the commit. Returns the new version folder."""
         # One listing of the log feeds both the new totals and the recorded
         # progress, so a batch landing meanwhile is neither folded nor skipped.
@@ -341,4 +354,4 @@ class CounterStore:
             self.progress().unionByName(logged)
             .groupBy("writer_id").agg(F.max("last_batch_id").alias("last_batch_id"))
         )
-        return self._commit(new_cells, progress)
+        return self._commit(new_cells, progress, log.select("file").distinct())

@@ -4,11 +4,12 @@ increments from streaming writers (``counter_deltas``), requested cells
 
 from __future__ import annotations
 
-import zlib
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tally.operators.aggregates import wide_sum
 from tally.operators.catalog import ensure_namespace
 from tally.operators.counters import (
     CELL,
@@ -200,11 +201,12 @@ def counter_table_ensure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_key(spark: SparkSession, data_dir: str, table: str) -> str:
-    """Identity of a batch load: the input's path, size and latest change."""
-    files = read_table(spark, data_dir, table, ["modified_ts"])
-    stats = files.agg(F.count(F.lit(1)).alias("n"), F.max("modified_ts").alias("ts")).first()
-    text = f"{table_path(data_dir, table)}|{stats.n}|{stats.ts}"
-    return f"{zlib.crc32(text.encode()):08x}"
+    """Identity of a batch load: the input's path and every file's path and change time."""
+    files = read_table(spark, data_dir, table, ["path", "modified_ts"])
+    one, other = (F.xxhash64(F.lit(k), "path", "modified_ts") for k in (1, 2))
+    stats = files.agg(F.count(F.lit(1)).alias("n"), F.bit_xor(one).alias("a"), wide_sum(other).alias("b")).first()
+    text = f"{table_path(data_dir, table)}|{stats.n}|{stats.a}|{stats.b}"
+    return hashlib.sha256(text.encode()).hexdigest()
 
 
 def load_word_counts(store: CounterStore, counts: DataFrame, load_id: str) -> bool:
@@ -215,9 +217,11 @@ def load_word_counts(store: CounterStore, counts: DataFrame, load_id: str) -> bo
     nothing). Returns True when the load was applied by this call.
     """
     writer = f"load:{load_id}"
-    if store.has_batch(writer, 0):
+    if store.is_loaded(writer):
         return False
+    # What an interrupted run has logged of the load counts once.
     store.put_batch(writer, 0, word_cells(counts))
+    store.mark_loaded(writer)
     return True
 
 

@@ -121,10 +121,10 @@ def approx_arrival_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFram
     """
     events = _events(spark, data_dir, ["event_id", "source_host", "event_ts", "arrival_ts"])
     per_event = (
-        events.where(F.col("event_ts").isNotNull())
-        .groupBy("event_id")
+        events.groupBy("event_id")
         .agg(F.min_by(F.struct("source_host", "event_ts", "arrival_ts"),
                       delivery_order("source_host", "event_ts")).alias("d"))
+        .where(F.col("d.event_ts").isNotNull())
         .select(
             F.col("d.source_host").alias("source_host"),
             seconds_between(F.col("d.arrival_ts"), F.col("d.event_ts")).alias("lag_s"),

@@ -235,7 +235,8 @@ def friend_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row: HyperLogLog estimates of distinct names, and of distinct names
     and friends together, in one pass. Each task folds values into fixed-size
-    sketches that are merged, so nothing is shuffled per value."""
+    sketches that are merged, so nothing is shuffled per value. Sketches skip
+    empty strings, so every value gets a prefix."""
     records = _records(spark, data_dir)
     people = records.select(
         "name",
@@ -244,12 +245,12 @@ def approx_distinct_names(spark: SparkSession, data_dir: str) -> DataFrame:
         ),
     )
     return people.agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("name", HLL_LG_K)).cast("double").alias("names_est"),
-        F.hll_sketch_estimate(F.hll_sketch_agg("person", HLL_LG_K)).cast("double").alias("people_est"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), "name"), HLL_LG_K)).cast("double").alias("names_est"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), "person"), HLL_LG_K)).cast("double").alias("people_est"),
     )
 
 
-def profile_schema_infer(spark: SparkSession, data_dir: str, max_depth: int = 64) -> DataFrame:
+def profile_schema_infer(spark: SparkSession, data_dir: str) -> DataFrame:
     """``path, type, non_null`` for every field path holding a non-null value.
 
     Paths are ``a``, ``a.b`` for object fields and ``a[]`` for list elements.
@@ -263,7 +264,7 @@ def profile_schema_infer(spark: SparkSession, data_dir: str, max_depth: int = 64
     objects = objects.withColumn("kind", F.lit("OBJECT"))
     found = []
     frontier = objects
-    for _ in range(max_depth):
+    while True:
         fields = frontier.where(F.col("kind") == "OBJECT").select(
             "prefix", F.explode(object_entries(F.col("val"))).alias("key", "x")
         ).select(

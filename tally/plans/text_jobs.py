@@ -119,7 +119,7 @@ def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
     tokens = content_tokens(_text_files(spark, data_dir), "content")
     return tokens.agg(
         F.count(F.lit(1)).alias("tokens"),
-        F.hll_sketch_estimate(F.hll_sketch_agg("token", HLL_LG_K)).cast("double").alias("distinct_est"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), "token"), HLL_LG_K)).cast("double").alias("distinct_est"),
     )
 
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import time
-import zlib
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,7 +52,7 @@ def writer_identity(checkpoint: str, prefix: str = "stream") -> str:
     """A writer id derived from the checkpoint location: the same checkpoint
     always writes as the same writer, a new checkpoint as a new one (so its
     batch ids, which restart at 0, never overwrite earlier writes)."""
-    return f"{prefix}:{zlib.crc32(checkpoint.encode()):08x}"
+    return f"{prefix}:{hashlib.sha256(checkpoint.encode()).hexdigest()}"
 
 
 def write_epoch(df: DataFrame, path: str, epoch: int) -> None:

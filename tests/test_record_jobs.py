@@ -316,3 +316,14 @@ def test_parse_object_strictness(spark):
     df = spark.createDataFrame([(c,) for c in cases], "j string")
     got = {r.j: r.ok for r in df.select("j", parse_object("j").isNotNull().alias("ok")).collect()}
     assert got == {c: parse(c) is not None for c in cases}
+
+
+def test_schema_has_every_level_and_sketches_count_empty_names(spark, scratch):
+    deep = "1"
+    for _ in range(70):
+        deep = '{"a":' + deep + "}"
+    rows = [(1, "f", 1, deep), (2, "f", 2, '{"name":""}')]
+    lines = spark.createDataFrame(rows, "rec_id long, src_file string, line_no int, json string")
+    lines.selectExpr("*", "timestamp'2026-03-01' AS loaded_ts").write.parquet(f"{scratch}/profile_lines.parquet")
+    assert rj.approx_distinct_names(spark, scratch).collect()[0].names_est == pytest.approx(1, abs=0.01)
+    assert rj.profile_schema_infer(spark, scratch).where("path LIKE 'a%'").count() == 70
