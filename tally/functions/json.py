@@ -4,12 +4,13 @@
 names, trailing commas, NaN or leading zeros) that keeps each value's JSON
 type, so boolean ``true`` and the string ``"true"`` stay distinguishable. It
 stops after the first value, though, so :func:`parse_object` adds a check
-that nothing but white space follows it.
+that nothing but white space follows it. An object may repeat a field name if
+the session allows it (:func:`allow_repeated_fields`); the last one counts.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Variant type names (first word of schema_of_variant) mapped to the names
@@ -22,6 +23,11 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def allow_repeated_fields(spark: SparkSession) -> None:
+    """Let the session's JSON parser accept objects that repeat a field name."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def wrapped_parses(text: Column | str) -> tuple[Column, Column]:
     """The two parses :func:`parse_object` decides on: ``[text]`` and ``[text,0]``."""
     t = _col(text)
@@ -89,6 +95,23 @@ def as_text(v: Column) -> Column:
     return F.try_variant_get(v, "$", "string")
 
 
+def number_as_written(text: Column, name: str, number: Column) -> Column:
+    """The digits that ``text`` writes for its numeric field ``name``, such as
+    ``1.50`` or ``1e3``; parsing alone gives ``1.5`` and ``1000.0``."""
+    written = F.regexp_extract_all(text, F.lit(rf'"{name}"[ \t\n\r]*:[ \t\n\r]*(-?[0-9][0-9.eE+-]*)'), F.lit(1))
+    # An inner object may have a field of the same name.
+    same = F.filter(written, lambda t: t.try_cast("double") == F.try_variant_get(number, "$", "double"))
+    return F.coalesce(F.try_element_at(same, F.lit(-1)), as_text(number))
+
+
+def canonical_json(v: Column) -> Column:
+    """A variant as JSON text, equal for numbers of equal value: 1e2 and 100."""
+    exact = F.try_variant_get(v, "$", "decimal(38,18)")
+    plain = F.regexp_replace(exact.cast("string"), r"\.?0+$", "")
+    whole = (F.schema_of_variant(v) == "DOUBLE") & (exact.cast("double") == F.try_variant_get(v, "$", "double"))
+    return F.when(whole, plain).otherwise(F.to_json(v))
+
+
 def object_entries(obj: Column) -> Column:
     """A variant object as ``MAP<STRING, VARIANT>`` (keys in sorted order)."""
     return F.try_variant_get(obj, "$", "map<string,variant>")
@@ -104,8 +127,8 @@ def canonical_fields(obj: Column, ignore: list[str]) -> Column:
 
     An ``ARRAY<STRUCT<key, json>>`` sorted by key, leaving out JSON nulls
     (absent equals null) and the ``ignore`` fields. Values are re-serialized
-    from the variant, so ``"\\u00e9"`` and ``"é"`` compare equal and nested
-    object keys are sorted. Arrays of structs can be grouped and compared.
+    from the variant, so ``"\\u00e9"`` and ``"é"`` compare equal, numbers
+    compare by value and nested object keys are sorted. Arrays of structs can be grouped and compared.
     """
     ignored = F.array(*[F.lit(k) for k in ignore]) if ignore else F.array().cast("array<string>")
     kept = F.map_filter(
@@ -113,7 +136,7 @@ def canonical_fields(obj: Column, ignore: list[str]) -> Column:
         lambda k, x: ~F.array_contains(ignored, k) & ~F.is_variant_null(x),
     )
     return F.transform(
-        F.map_entries(kept), lambda e: F.struct(e["key"].alias("key"), F.to_json(e["value"]).alias("json"))
+        F.map_entries(kept), lambda e: F.struct(e["key"].alias("key"), canonical_json(e["value"]).alias("json"))
     )
 
 

@@ -14,6 +14,8 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tally.functions.json import allow_repeated_fields
+
 PREVIEW_ROWS = 20  # rows shown by a preview, as DataFrame.show() does
 
 _PART = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
@@ -31,7 +33,8 @@ def quote_identifier(name: str) -> str:
 def publish_view(df: DataFrame, name: str, shared: bool = False) -> None:
     """Name a lazy result as a temporary view, replacing any view of that name.
 
-    The view is a named plan: each query over it reads its input again.
+    The view is a named plan over the files that its input has now; see
+    :func:`publish_live_view` for one that follows new files.
     ``shared=True`` publishes to ``global_temp`` for other sessions of the
     same application.
     """
@@ -41,6 +44,14 @@ def publish_view(df: DataFrame, name: str, shared: bool = False) -> None:
         df.createOrReplaceTempView(name)
 
 
+def publish_live_view(spark: SparkSession, text: str, name: str) -> None:
+    """Name the query ``text`` as a temporary view, replacing any view of that
+    name. Spark plans the text anew for each query over the view, so files that
+    have landed since then are read too."""
+    allow_repeated_fields(spark)
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {quote_identifier(name)} AS {text}")
+
+
 def sql_query(spark: SparkSession, text: str, **params: Any) -> DataFrame:
     """Run SQL text with named parameter markers (``:name``) bound to ``params``.
 

@@ -9,16 +9,16 @@ qualifier) in two parts:
   each version records, per writer, the last batch folded into it;
 * an append-only **delta log**: Parquet partitioned by ``writer_id``; each
   row is one increment with its identity ``(writer_id, batch_id, unit)``,
-  where ``unit`` is the delta id of a delivered delta or the cell of a
-  per-batch count.
+  where ``unit`` is the delta id of a delivered delta, or the write and the
+  cell of a per-batch count.
 
 Totals are the snapshot plus the logged increments of batches not yet folded
 into it, each identity counted once (merge on read: should copies disagree,
-the earliest written counts). Writing a batch again, redelivering it, or
-replaying a micro-batch only appends copies of identities already logged, so
-totals never change. Nothing in the log is ever overwritten or deleted, so a
+the earliest written counts). Redelivered deltas are copies of identities
+already logged, and a per-batch count that is written again is logged as its
+difference to the earlier write, so replays never change totals. Nothing in the log is ever overwritten or deleted, so a
 reader never sees a half-replaced batch. Compaction folds the log into a new
-snapshot version; later deliveries of folded batches are ignored.
+snapshot version; later copies of folded increments are ignored.
 
 Deltas with a NULL or empty row key or a NULL delta cannot be applied and are
 left out (see :func:`delta_rejects`). Sums are 64-bit and overflow raises
@@ -308,14 +308,24 @@ class CounterStore:
         :meth:`write_batches` (a batch may arrive split, twice or replayed)."""
         self.write_batches(deltas)
 
-    def put_batch(self, writer_id: str, batch_id: int, cells: DataFrame) -> None:
+    def put_batch(self, writer_id: str, batch_id: int, cells: DataFrame, first_write: bool = False) -> None:
         """Log one batch of per-cell deltas (``row_key, family, qualifier,
-        delta``) as (writer_id, batch_id). Each cell is the batch's unit, so
-        writing the batch again (a replay) adds nothing."""
-        unit = F.concat(F.lit("c:"), F.to_json(F.array(*[F.col(c) for c in CELL])))
-        rows = applicable(cells).select(
-            F.lit(batch_id).cast("bigint").alias("batch_id"), unit.alias("unit"), *CELL,
-            F.col("delta").cast("bigint").alias("delta"),
+        delta``) as (writer_id, batch_id).
+
+        Writing the batch again replaces it: what is logged is the difference to
+        all that the log holds of the batch, so a replay adds nothing, a part
+        that an interrupted write left is completed, and different contents take
+        the place of the earlier ones, also after a fold. A caller that knows the
+        batch to be new passes ``first_write`` and saves the look at the log.
+        """
+        deltas = applicable(cells).select(*CELL, "delta")
+        if not first_write:
+            logged = self.log().where((F.col("writer_id") == writer_id) & (F.col("batch_id") == batch_id))
+            deltas = deltas.unionByName(logged.select(*CELL, (-F.col("delta")).alias("delta")))
+        deltas = deltas.groupBy(*CELL).agg(to_long(wide_sum(F.col("delta"))).alias("delta")).where("delta <> 0")
+        unit = F.concat(F.lit(f"c:{uuid.uuid4().hex}:"), F.to_json(F.array(*[F.col(c) for c in CELL])))
+        rows = deltas.select(
+            F.lit(batch_id).cast("bigint").alias("batch_id"), unit.alias("unit"), *CELL, "delta",
             F.lit(None).cast("timestamp").alias("written_ts"), F.lit(writer_id).alias("writer_id"),
         )
         self._append(rows)

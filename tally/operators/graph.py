@@ -61,3 +61,39 @@ def connected_components(links: DataFrame, src: str = "src", dst: str = "dst") -
     labels = component_labels(links, src, dst)
     sizes = materialize(labels.groupBy("component").agg(F.count(F.lit(1)).alias("size")), "components")
     return labels.join(sizes, "component").select("node", "component", "size")
+
+
+def influence(links: DataFrame, src: str = "src", dst: str = "dst", follow: float = 0.85, error: float = 0.0005) -> DataFrame:
+    """``node, score``: the PageRank of each node over distinct links, self
+    links left out. A node without links passes its score to all nodes alike.
+
+    Rounds go on until no score can be off by more than the share ``error`` of
+    itself: if a round moves no score by more than ``error`` times what every
+    node gets for nothing, all later rounds together move none by more than
+    ``error`` times its value. Each round is written to the shared work folder.
+    """
+    pairs = links.select(F.col(src).alias("a"), F.col(dst).alias("b")).where("a <> b").distinct()
+    edges = materialize(pairs, "influence")
+    ends = edges.select(F.explode(F.array(
+        F.struct(F.col("a").alias("node"), F.lit(1).alias("o")), F.struct(F.col("b").alias("node"), F.lit(0).alias("o"))
+    )).alias("e"))
+    nodes = materialize(ends.groupBy("e.node").agg(F.sum("e.o").alias("out")), "influence")
+    n, idle = nodes.agg(F.count(F.lit(1)), F.count(F.when(F.col("out") == 0, 1))).first()
+    if n == 0:
+        return nodes.select("node", F.lit(0.0).alias("score"))
+    scores, idle, free = nodes.withColumn("score", F.lit(1.0 / n)), idle / n, (1 - follow) / n
+    while True:
+        given = edges.join(scores.where("out > 0"), edges.a == scores.node).select(
+            F.col("b").alias("node"), (F.col("score") / F.col("out")).alias("got"), F.lit(None).cast("bigint").alias("out"), F.lit(None).cast("double").alias("old")
+        )
+        own = scores.select("node", F.lit(0.0).alias("got"), "out", F.col("score").alias("old"))
+        summed = given.unionByName(own).groupBy("node").agg(F.sum("got").alias("got"), F.max("out").alias("out"), F.max("old").alias("old"))
+        fresh = summed.select("node", "out", (free + follow * (F.col("got") + idle / n)).alias("score"), "old")
+        # Measured while the round is written, with no job of its own.
+        watch = Observation()
+        moved = F.max(F.abs(F.col("score") - F.col("old"))).alias("moved")
+        at_rest = F.sum(F.when(F.col("out") == 0, F.col("score")).otherwise(0.0)).alias("idle")
+        scores = materialize(fresh.observe(watch, moved, at_rest), "influence").select("node", "out", "score")
+        idle = watch.get["idle"]
+        if watch.get["moved"] <= error * free:
+            return scores.select("node", "score")

@@ -16,10 +16,12 @@ from pyspark.sql import functions as F
 from tally.functions.json import (
     FRACTION_TYPES,
     INTEGER_TYPES,
+    allow_repeated_fields,
     as_text,
     canonical_fields,
     compact_record_json,
     field,
+    number_as_written,
     object_from_parses,
     variant_kind,
     wrapped_parses,
@@ -36,6 +38,7 @@ def with_parsed(lines: DataFrame, json_col: str = "json") -> DataFrame:
     the optimizer never copies the parse into each expression that reads
     ``obj``.
     """
+    allow_repeated_fields(lines.sparkSession)
     wrapped, guard = wrapped_parses(json_col)
     parsed = lines.select(
         "*", F.inline(F.array(F.struct(wrapped.alias("_wrapped"), guard.alias("_guard"))))
@@ -73,8 +76,14 @@ def knows_state(obj: Column) -> Column:
     )
 
 
-def flag_census(obj: Column) -> tuple[Column, Column]:
-    """How a line writes the opt-in flag: ``(kind, value)``.
+def flag_as_text(text: Column, flag: Column) -> Column:
+    """The flag's content as text, a number as the line writes it."""
+    number = variant_kind(flag).isin(*INTEGER_TYPES, *FRACTION_TYPES)
+    return F.when(number, number_as_written(text, FLAG, flag)).otherwise(as_text(flag))
+
+
+def flag_census(obj: Column, text: Column) -> tuple[Column, Column]:
+    """How the line ``text`` writes the opt-in flag: ``(kind, value)``.
 
     kind is 'corrupt' (not one JSON object), 'absent', 'null', 'bool_true',
     'bool_false', 'string', 'number' or 'other' (object or array); value is
@@ -92,7 +101,7 @@ def flag_census(obj: Column) -> tuple[Column, Column]:
         .when(kind.isin(*INTEGER_TYPES, *FRACTION_TYPES), F.lit("number"))
         .otherwise(F.lit("other"))
     )
-    return census, F.when(census.isin("string", "number"), as_text(flag))
+    return census, F.when(census.isin("string", "number"), flag_as_text(text, flag))
 
 
 def profile_records(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -112,7 +121,7 @@ def profile_records(lines: DataFrame, keep: list[str] | None = None) -> DataFram
         "obj",
         field(F.col("obj"), "name", "string").alias("name"),
         kind.alias("flag_kind"),
-        as_text(flag).alias("flag_text"),
+        flag_as_text(F.col("json"), flag).alias("flag_text"),
         flag_passes(flag, kind).alias("opted_in"),
         typed_flag(flag, kind).alias(FLAG),
         F.try_variant_get(F.col("obj"), "$.knows.friends", "array<string>").alias("friends"),
@@ -166,3 +175,30 @@ def optin_values(lines: DataFrame) -> DataFrame:
     opted = filter_opted_in(profile_records(lines))
     distinct = distinct_records(opted, count_col=None)
     return records_to_json(distinct, flag=F.lit(True))
+
+
+#: :func:`optin_values` over a Parquet table of lines, as the text of a view.
+OPTIN_VIEW_TEXT = """
+SELECT to_json(named_struct('name', name, 'receiveTweets', true), map('ignoreNullFields', 'false')) AS value
+FROM (
+  SELECT any_value(try_variant_get(obj, '$.name', 'string')) AS name
+  FROM (
+    SELECT try_variant_get(one, '$[0]', 'variant') AS obj
+    FROM (SELECT json, inline(array(struct(
+            try_parse_json(concat('[', json, ']')) AS one, try_parse_json(concat('[', json, ',0]')) AS two)))
+          FROM parquet.`{path}`)
+    WHERE json RLIKE '^[ \\t\\n\\r]*[{{]' AND one IS NOT NULL
+      AND try_variant_get(one, '$[1]', 'variant') IS NULL
+      AND try_variant_get(two, '$[1]', 'variant') IS NOT NULL
+      AND try_variant_get(two, '$[2]', 'variant') IS NULL)
+  WHERE schema_of_variant(try_variant_get(obj, '$.receiveTweets', 'variant')) IN ('BOOLEAN', 'STRING')
+    AND try_variant_get(obj, '$.receiveTweets', 'string') = 'true'
+  GROUP BY transform(
+    map_entries(map_filter(try_variant_get(obj, '$', 'map<string,variant>'),
+                           (k, x) -> k <> 'receiveTweets' AND NOT is_variant_null(x))),
+    e -> struct(e.key, CASE
+      WHEN schema_of_variant(e.value) = 'DOUBLE' AND
+           CAST(try_variant_get(e.value, '$', 'decimal(38,18)') AS DOUBLE) = try_variant_get(e.value, '$', 'double')
+      THEN regexp_replace(CAST(try_variant_get(e.value, '$', 'decimal(38,18)') AS STRING), '[.]?0+$', '')
+      ELSE to_json(e.value) END)))
+"""

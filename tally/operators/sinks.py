@@ -2,7 +2,7 @@
 
 Appends are not idempotent: running the same append twice stores every row
 twice, which is the documented behaviour of the export jobs. Jobs that must be
-replay-safe (the counter store) use partition overwrites instead.
+replay-safe go through the counter store or a per-batch log instead.
 """
 
 from __future__ import annotations

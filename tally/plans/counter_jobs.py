@@ -9,16 +9,19 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tally.operators.aggregates import wide_sum
+from tally.operators.aggregates import checked_sum, wide_sum
 from tally.operators.catalog import ensure_namespace
 from tally.operators.counters import (
     CELL,
+    WORD_FAMILY,
+    WORD_QUALIFIER,
     CounterStore,
     apply_deltas,
     delta_rejects,
     unique_deltas,
     word_cells,
 )
+from tally.operators.events import token_counts
 from tally.operators.sinks import write_side_table
 from tally.operators.text import top_k
 from tally.plans.text_jobs import word_counts
@@ -71,6 +74,47 @@ def counter_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.snapshot()
 
 
+def counter_snapshot_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``version, folded_before, writer_id, last_batch_id, batches, cells``: fold
+    the increments at the end of every day on which some were written, and
+    report for each snapshot version its cells and how far each writer was in it."""
+    store = store_from_cells(spark, data_dir, "counter_snapshot_history")
+    day_of = F.floor(F.unix_micros("written_ts") / 86_400_000_000)
+    deltas = _deltas(spark, data_dir).withColumn("day", day_of)
+    days = [r.day for r in deltas.select("day").distinct().orderBy("day").collect()]
+    versions = []
+    for k, day in enumerate(days, 1):
+        store.write_batches(deltas.where(F.col("day") == day))
+        cells = spark.read.parquet(f"{store.compact()}/cells").count()
+        versions.append((k, day, cells))
+    versions = spark.createDataFrame(versions, "version bigint, day bigint, cells bigint")
+    # A batch counts from the day of its first row in every version that follows.
+    batches = deltas.groupBy("writer_id", "batch_id").agg(F.min("day").alias("day"))
+    since = batches.groupBy("writer_id", "day").agg(F.count(F.lit(1)).alias("n"), F.max("batch_id").alias("last"))
+    since = since.join(versions.select("version", "day"), "day")
+    held = since.select("writer_id", "n", "last", F.explode(F.sequence("version", F.lit(len(days)).cast("bigint"))).alias("version"))
+    progress = held.groupBy("version", "writer_id").agg(F.max("last").alias("last_batch_id"), F.sum("n").alias("batches"))
+    return progress.join(versions, "version").select(
+        "version", F.timestamp_micros((F.col("day") + 1) * 86_400_000_000).alias("folded_before"),
+        "writer_id", "last_batch_id", "batches", "cells",
+    )
+
+
+def counter_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``word, counted, recorded, difference``: words whose recorded increments
+    differ from their occurrences in the delivered events."""
+    zero = F.lit(0).cast("bigint")
+    counted = token_counts(read_table(spark, data_dir, "event_bodies", ["body"], cpu_heavy=True)).where("word <> ''")
+    deltas = unique_deltas(_deltas(spark, data_dir)).where(
+        (F.col("family") == WORD_FAMILY) & (F.col("qualifier") == WORD_QUALIFIER)
+    )
+    both = counted.select("word", F.col("n").alias("counted"), zero.alias("recorded")).unionByName(
+        deltas.select(F.col("row_key").alias("word"), zero.alias("counted"), F.col("delta").alias("recorded"))
+    )
+    sums = both.groupBy("word").agg(*(checked_sum(F.col(c)).alias(c) for c in ("counted", "recorded")))
+    return sums.where("counted <> recorded").withColumn("difference", F.col("recorded") - F.col("counted"))
+
+
 def counter_delta_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deltas that cannot be applied, with the reason, as a side table."""
     rejects = delta_rejects(
@@ -297,3 +341,20 @@ GROUP BY c.writer_id
 """
 
 COUNTER_TABLE_ENSURE_SQL = "SELECT row_key, family, qualifier, total FROM counter_cells"
+
+COUNTER_SNAPSHOT_HISTORY_SQL = """
+WITH folds AS (
+  SELECT row_number() OVER (ORDER BY day) AS version, day + INTERVAL 1 DAY AS folded_before
+  FROM (SELECT DISTINCT date_trunc('day', written_ts) AS day FROM counter_deltas)),
+stored AS (
+  SELECT row_key, family, qualifier, NULL::TIMESTAMP AS since FROM counter_cells
+  UNION ALL SELECT row_key, family, qualifier, written_ts::TIMESTAMP FROM counter_deltas
+  WHERE row_key IS NOT NULL AND row_key <> '' AND delta IS NOT NULL),
+cells AS (
+  SELECT version, count(DISTINCT (row_key, family, qualifier)) AS cells
+  FROM folds JOIN stored ON since IS NULL OR since < folded_before GROUP BY version)
+SELECT version, folded_before, writer_id, max(batch_id) AS last_batch_id,
+       count(DISTINCT batch_id) AS batches, any_value(cells) AS cells
+FROM folds JOIN counter_deltas ON written_ts < folded_before JOIN cells USING (version)
+GROUP BY version, folded_before, writer_id
+"""

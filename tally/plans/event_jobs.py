@@ -8,7 +8,7 @@ spaces. Redeliveries share event_id, host, event_ts and body.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tally.functions.text import body_tokens, decode_body
@@ -26,6 +26,7 @@ LAG_LEVELS = [0.5, 0.9, 0.99]
 # percentile_approx rank error is 1 / accuracy; 1e-3 is well inside 1e-2.
 LAG_ACCURACY = 1000
 LATE_AFTER_SECONDS = 60
+TRENDING_WORDS = 20  # words listed for each day
 
 
 def _events(spark: SparkSession, data_dir: str, columns: list[str]) -> DataFrame:
@@ -51,6 +52,32 @@ def event_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return token_counts(_events(spark, data_dir, ["body"]))
 
 
+def daily_trending_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``day, rank, word, n, previous_n, rise``: the 20 words of each UTC day of
+    arrival that rose most over the day before. The first day has none before
+    it and is left out."""
+    day = F.date_from_unix_date(F.floor(F.unix_micros("arrival_ts") / 86_400_000_000).cast("int"))
+    events = _events(spark, data_dir, ["arrival_ts", "body"])
+    first = read_table(spark, data_dir, "event_bodies", ["arrival_ts"]).agg(F.min(day)).first()[0]
+    words = events.select(day.alias("day"), F.explode(body_tokens("body")).alias("word")).where("word <> ''")
+    counts = words.groupBy("day", "word").agg(F.count(F.lit(1)).alias("n"))
+    # Each count is its own day's and the next day's previous one.
+    both = F.explode(F.array(
+        F.struct(F.col("day"), F.col("n"), F.lit(0).cast("bigint").alias("previous_n")),
+        F.struct(F.date_add("day", 1).alias("day"), F.lit(0).cast("bigint").alias("n"), F.col("n").alias("previous_n")),
+    ))
+    days = counts.select("word", both.alias("c")).groupBy("c.day", "word").agg(
+        F.sum("c.n").alias("n"), F.sum("c.previous_n").alias("previous_n")
+    )
+    risen = days.where((F.col("n") > F.col("previous_n")) & (F.col("day") > F.lit(first)))
+    risen = risen.withColumn("rise", F.col("n") - F.col("previous_n"))
+    # Each task keeps its own first words of a day before they meet.
+    rank = F.row_number().over(Window.partitionBy("day").orderBy(F.desc("rise"), "word"))
+    return risen.withColumn("rank", rank).where(F.col("rank") <= TRENDING_WORDS).select(
+        "day", "rank", "word", "n", "previous_n", "rise"
+    )
+
+
 def event_delivery_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events whose deliveries disagree in host, sender time or body.
 

@@ -21,10 +21,12 @@ from tally.functions.json import (
     report_type,
     variant_kind,
 )
-from tally.operators.catalog import ensure_namespace, list_tables, preview, publish_view, sql_query
-from tally.operators.graph import connected_components, degrees
+from tally.operators.catalog import ensure_namespace, list_tables, preview, publish_live_view, sql_query
+from tally.operators.graph import connected_components, degrees, influence
+from tally.operators.history import periods
 from tally.operators.records import (
     FLAG,
+    OPTIN_VIEW_TEXT,
     distinct_records,
     flag_census,
     filter_opted_in,
@@ -35,7 +37,8 @@ from tally.operators.records import (
 )
 from tally.operators.sinks import append_table, read_json_lines, write_json_lines, write_side_table
 from tally.operators.tables import commit_version, table_exists
-from tally.sources.tables import read_table
+from tally.sources.files import scan_text
+from tally.sources.tables import read_table, table_path
 from tally.workspace import materialize, new_name, new_run_dir
 
 # HLL sketch size 2^14: relative standard error about 0.8 %, so 95 % of
@@ -109,6 +112,13 @@ def optin_json_export(spark: SparkSession, data_dir: str, folder: str | None = N
     return read_json_lines(spark, folder, "value STRING")
 
 
+def export_optin_files(spark: SparkSession, source: str, folder: str) -> DataFrame:
+    """Export the JSON Lines files at ``source`` (a file, a folder or a pattern)
+    to ``folder`` and return all that the folder holds then."""
+    export_optin_json(scan_text(spark, source).select(F.col("value").alias("json")), folder)
+    return read_json_lines(spark, folder, "value STRING")
+
+
 @dataclass
 class TableRun:
     """What the table export shows: the table read back, the namespace listing
@@ -129,13 +139,16 @@ def append_optin_table(spark: SparkSession, lines: DataFrame, table: str) -> Tab
 
 
 def optin_table_append(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
-    """Append to ``table`` (default: a new namespace and table) and return the
-    whole table read back."""
+    """Append to ``table`` (default: a new namespace and table), show the tables
+    of its namespace and a preview, and return the whole table read back."""
     if table is None:
         namespace = new_name("optin")
         ensure_namespace(spark, namespace, new_run_dir(spark, "optin_table_append"))
         table = f"{namespace}.{OPTIN_TABLE}"
-    return append_optin_table(spark, _lines(spark, data_dir), table).table
+    run = append_optin_table(spark, _lines(spark, data_dir), table)
+    run.listing.show(truncate=False)
+    run.preview.show(truncate=False)
+    return run.table
 
 
 def optin_table_listing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,8 +166,10 @@ OPTIN_VIEW_SQL = "SELECT * FROM IDENTIFIER(:view)"
 
 def optin_sql_view(spark: SparkSession, data_dir: str, view: str = OPTIN_VIEW) -> DataFrame:
     """Publish the opted-in values as temporary view ``view`` (replacing any of
-    that name) and answer ``SELECT *`` over it with the name bound."""
-    publish_view(optin_values(_lines(spark, data_dir)), view)
+    that name) and answer ``SELECT *`` over it with the name bound. The view
+    follows its input: lines that land later are in later answers."""
+    path = table_path(data_dir, "profile_lines").replace("`", "``")
+    publish_live_view(spark, OPTIN_VIEW_TEXT.format(path=path), view)
     return sql_query(spark, OPTIN_VIEW_SQL, view=view)
 
 
@@ -202,7 +217,7 @@ def optin_table_upsert(spark: SparkSession, data_dir: str, table: str | None = N
 def profile_flag_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """``kind, value, n``: how the opt-in flag is written across all lines."""
     parsed = with_parsed(_lines(spark, data_dir).select("json"))
-    kind, value = flag_census(F.col("obj"))
+    kind, value = flag_census(F.col("obj"), F.col("json"))
     return parsed.select(kind.alias("kind"), value.alias("value")).groupBy("kind", "value").agg(
         F.count(F.lit(1)).alias("n")
     )
@@ -232,6 +247,33 @@ def friend_components(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def friend_influence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``name, score``: how likely a reader is at a name who follows friend
+    lists at random and starts anew 15 % of the time; scores add up to 1."""
+    return influence(_links(spark, data_dir), "name", "friend").withColumnRenamed("node", "name")
+
+
+def optin_invite_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``name, listed_by, has_record``: people whom opted-in people list as
+    friends but who have not opted in, with how many opted-in names list them."""
+    records = _records(spark, data_dir).where(F.col("name").isNotNull())
+    people = materialize(records.groupBy("name").agg(F.max("opted_in").alias("opted")), "optin_invite_list")
+    friends = records.select("name", F.explode("friends").alias("friend")).where(F.col("friend").isNotNull())
+    listed = friends.distinct().join(people.where("opted"), "name", "left_semi")
+    listed = listed.groupBy(F.col("friend").alias("name")).agg(F.count(F.lit(1)).alias("listed_by"))
+    return listed.join(people, "name", "left").where("opted is null or not opted").select(
+        "name", "listed_by", F.col("opted").isNotNull().alias("has_record")
+    )
+
+
+def optin_consent_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``name, period, opted_in, valid_from, valid_to, lines``: the successive
+    periods in which each name's lines, in order of ``loaded_ts`` and ``rec_id``,
+    say the same about its opt-in."""
+    records = _records(spark, data_dir, ["rec_id", "loaded_ts"]).where(F.col("name").isNotNull())
+    return periods(records, "name", "opted_in", "loaded_ts", "rec_id")
+
+
 def approx_distinct_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row: HyperLogLog estimates of distinct names, and of distinct names
     and friends together, in one pass. Each task folds values into fixed-size

@@ -15,7 +15,7 @@ from tally.streaming import counters as stream_counters
 from tally.streaming import events as stream_events
 from tally.streaming import readings as stream_readings
 from tally.streaming import records as stream_records
-from tally.streaming.runner import drain, latest_per_key, read_epochs, stop_after_batches, trigger_options
+from tally.streaming.runner import drain, read_epochs, stop_after_batches, trigger_options
 from tally.workspace import new_run_dir
 
 TOP_PHI = 0.001
@@ -42,17 +42,22 @@ def stream_word_counter(
 
 
 def stream_word_counter_restart(
-    spark: SparkSession, data_dir: str, max_files_per_trigger: int = 1, restarts: int = 2
+    spark: SparkSession,
+    data_dir: str,
+    max_files_per_trigger: int = 1,
+    restarts: int = 2,
+    compact_every: int | None = None,
 ) -> DataFrame:
     """The streaming word counter stopped after its first committed batch and
     restarted from the same checkpoint ``restarts`` times; the final table
-    equals an uninterrupted run's."""
+    equals an uninterrupted run's. ``compact_every`` folds the counter log into
+    a new snapshot every that many micro-batches."""
     store = store_from_cells(spark, data_dir, "stream_word_counter_restart")
     checkpoint = new_run_dir(spark, "stream_word_counter_restart_checkpoint")
 
     def run():
         events = stream_table(spark, data_dir, "event_bodies", max_files_per_trigger)
-        return stream_events.start_word_counter(events, store, checkpoint, trigger_options())
+        return stream_events.start_word_counter(events, store, checkpoint, trigger_options(), compact_every)
 
     for _ in range(restarts):
         stop_after_batches(run(), 1)
@@ -73,8 +78,7 @@ def stream_host_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_run_dir(spark, "stream_host_word_counts")
     events = stream_table(spark, data_dir, "event_bodies", FILES_PER_TRIGGER)
     drain(stream_events.start_host_word_counts(events, out, out + "_checkpoint", trigger_options()))
-    log = read_epochs(spark, out, stream_events.HOST_WORDS_DDL)
-    return latest_per_key(log, ["source_host", "word"], ["n"])
+    return stream_events.host_word_counts(spark, out)
 
 
 def stream_event_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,10 +7,10 @@ at every single space with the JVM ``split`` rules (see
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tally.functions.text import split_lines
+from tally.functions.text import split_lines, split_tokens
 from tally.operators.text import (
     content_tokens,
     count_by_value,
@@ -20,9 +20,12 @@ from tally.operators.text import (
     top_k,
     word_report,
 )
+from tally.sources.files import scan_text
 from tally.sources.tables import read_table
+from tally.workspace import materialize
 
 TOP_TOKENS_K = 100
+KEYWORDS = 10  # words listed for each file
 HEAVY_PHI = 0.001
 HEAVY_EPS = 0.0001
 HLL_LG_K = 14  # sketch of 2^14 registers: relative standard error about 0.8 %
@@ -43,6 +46,30 @@ def word_count_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return word_report(word_counts(spark, data_dir))
 
 
+def text_path_word_count(spark: SparkSession, path: str) -> DataFrame:
+    """The word-count job over plain text files at ``path`` (a file, a folder or
+    a pattern); fails if no file is there."""
+    lines = scan_text(spark, path)
+    if not lines.inputFiles():
+        raise FileNotFoundError(f"no text file at {path}")
+    tokens = lines.select(F.explode(split_tokens("value")).alias("word"))
+    return word_report(count_by_value(tokens, "word"))
+
+
+def file_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``file_id, rank, word, tf, df, score``: the ten words of each file with
+    the highest tf-idf score, ties in byte order."""
+    per_file = materialize(file_term_counts(spark, data_dir).where("token <> ''"), "file_keywords")
+    files = per_file.agg(F.count_distinct("file_id")).first()[0]
+    # Stored, so that both sides of the join lie on a shuffle and a word that
+    # most files hold is split over tasks.
+    spread_of = materialize(per_file.groupBy("token").agg(F.count(F.lit(1)).alias("df")), "file_keywords")
+    score = F.round(F.col("n") * F.ln(F.lit(float(files)) / F.col("df")), 6)
+    scored = per_file.join(spread_of, "token").select("file_id", F.col("token").alias("word"), F.col("n").alias("tf"), "df", score.alias("score"))
+    rank = F.row_number().over(Window.partitionBy("file_id").orderBy(F.desc("score"), "word"))
+    return scored.withColumn("rank", rank).where(F.col("rank") <= KEYWORDS).select("file_id", "rank", "word", "tf", "df", "score")
+
+
 def text_line_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per line: ``file_id, line_no, line`` (line text byte-exact)."""
     return explode_lines(_text_files(spark, data_dir), "file_id", "content")
@@ -178,3 +205,14 @@ SELECT (SELECT count(*) FROM text_files) AS files,
        (SELECT count(DISTINCT token) FROM tokens) AS distinct_tokens,
        (SELECT count(*) FROM tokens WHERE token = '') AS empty_tokens
 """
+
+FILE_KEYWORDS_SQL = "WITH " + _DUCK_LINES + """,
+tf AS (SELECT file_id, token AS word, count(*) AS tf FROM tokens WHERE token <> '' GROUP BY ALL),
+df AS (SELECT word, count(*) AS df FROM tf GROUP BY word),
+scored AS (
+  SELECT file_id, word, tf, df, round(tf * ln((SELECT count(DISTINCT file_id) FROM tf)::DOUBLE / df), 6) AS score
+  FROM tf JOIN df USING (word))
+SELECT file_id, CAST(row_number() OVER (PARTITION BY file_id ORDER BY score DESC, word) AS INTEGER) AS rank,
+       word, tf, df, score
+FROM scored QUALIFY rank <= 10
+"""

@@ -15,8 +15,10 @@ from tally.sources.tables import spread
 from tally.streaming.runner import (
     ensure_epoch_log,
     read_epochs,
+    running_values,
     start,
     write_epoch,
+    write_running,
     writer_identity,
 )
 
@@ -40,18 +42,22 @@ def start_word_counter(
     """Count words per micro-batch and add them to the counter store.
 
     Each batch's counts go to the store's delta log as (writer, batch id),
-    the writer tied to the checkpoint; the log counts each (writer, batch,
-    cell) once, so a replayed batch never counts twice. Only deltas are
+    the writer tied to the checkpoint; a batch that is written again replaces
+    its earlier write, so a replayed batch never counts twice. Only deltas are
     stored; running totals exist only in the store. With ``compact_every``,
     every that many batches the log is folded into a new snapshot, so reads
-    stay bounded on a long-running stream (a replay of a folded batch is
-    ignored by readers).
+    stay bounded on a long-running stream.
     """
     store.ensure()
     writer_id = writer_identity(checkpoint, "words")
 
+    started = False
+
     def each_batch(batch: DataFrame, epoch: int) -> None:
-        store.put_batch(writer_id, epoch, word_cells(token_counts(spread(batch))))
+        nonlocal started
+        # Only the first batch after a start can be one that was written before.
+        store.put_batch(writer_id, epoch, word_cells(token_counts(spread(batch))), first_write=started)
+        started = True
         if compact_every and (epoch + 1) % compact_every == 0:
             store.compact()
 
@@ -130,12 +136,17 @@ def start_host_word_counts(events: DataFrame, out: str, checkpoint: str, trigger
     )
 
     def each_batch(batch: DataFrame, epoch: int) -> None:
-        write_epoch(batch, out, epoch)
+        write_running(batch, out, epoch, ["source_host", "word"], ["n"], HOST_WORDS_DDL)
 
     writer = counts.writeStream.outputMode("update").foreachBatch(each_batch)
     return start(writer, checkpoint, trigger)
 
 
+def host_word_counts(spark, out: str) -> DataFrame:
+    """``source_host, word, n`` as of the last batch."""
+    return running_values(spark, out, ["source_host", "word"], ["n"], HOST_WORDS_DDL)
+
+
 def start_event_dedup(events: DataFrame, out: str, checkpoint: str, trigger: dict) -> StreamingQuery:
     """Pass each event once: per batch, the earliest delivery of each new
     event_id is appended; ids already written by earlier batches are skipped.
@@ -211,9 +222,9 @@ def start_approx_top_words(
             F.count(F.lit(1)).alias("tokens"),
             F.expr(f"approx_top_k_accumulate(w, {tracked})").alias("sketch"),
         )
-        history = read_epochs(spark, out, SUMMARY_DDL).where(F.col("epoch") < epoch)
-        previous = history.orderBy(F.col("epoch").desc()).limit(1).select("tokens", "sketch")
-        merged = current.unionByName(previous).agg(
+        if epoch > 0:  # every batch leaves a summary, so only the one before is read
+            current = current.unionByName(spark.read.schema(SUMMARY_DDL).parquet(f"{out}/epoch={epoch - 1}"))
+        merged = current.agg(
             F.sum("tokens").cast("bigint").alias("tokens"),
             F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
         )
@@ -225,7 +236,8 @@ def start_approx_top_words(
 def summary_heavy_hitters(spark, out: str, phi: float, eps: float) -> DataFrame:
     """``word, est_n`` from the latest summary: tokens with estimate >= phi N."""
     _, k = sketch_sizes(phi, eps)
-    latest = read_epochs(spark, out, SUMMARY_DDL).orderBy(F.col("epoch").desc()).limit(1)
+    log = read_epochs(spark, out, SUMMARY_DDL)
+    latest = log.where(F.col("epoch") == log.agg(F.max("epoch")).first()[0])
     items = latest.select("tokens", F.explode(F.expr(f"approx_top_k_estimate(sketch, {k})")).alias("i"))
     return items.where(F.col("i.count") >= F.lit(phi) * F.col("tokens")).select(
         F.col("i.item").alias("word"), F.col("i.count").alias("est_n")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tally.operators.aggregates import checked_sum, int_mean
-from tally.streaming.runner import ensure_epoch_log, latest_per_key, read_epochs, start, write_epoch
+from tally.streaming.runner import ensure_epoch_log, running_values, start, write_running
 
 KEY_SUMS_DDL = "key STRING, n BIGINT, total BIGINT"
 
@@ -21,13 +21,13 @@ def start_key_means(readings: DataFrame, out: str, checkpoint: str, trigger: dic
     )
 
     def each_batch(batch: DataFrame, epoch: int) -> None:
-        write_epoch(batch.select("key", "n", "total"), out, epoch)
+        write_running(batch.select("key", "n", "total"), out, epoch, ["key"], ["n", "total"], KEY_SUMS_DDL)
 
     return start(sums.writeStream.outputMode("update").foreachBatch(each_batch), checkpoint, trigger)
 
 
 def key_means(spark, out: str) -> DataFrame:
     """``key, n, total, mean`` as of the last batch that updated each key."""
-    latest = latest_per_key(read_epochs(spark, out, KEY_SUMS_DDL), ["key"], ["n", "total"])
+    latest = running_values(spark, out, ["key"], ["n", "total"], KEY_SUMS_DDL)
     total = F.coalesce(F.col("total"), F.lit(0).cast("bigint"))
     return latest.select("key", "n", total.alias("total"), int_mean(total, F.col("n")).alias("mean"))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+FOLD_EVERY = 50  # micro-batches after which running values are folded
 BATCH_INTERVAL = "2 seconds"  # micro-batch trigger of the streaming jobs
 
 
@@ -67,6 +68,35 @@ def write_epoch(df: DataFrame, path: str, epoch: int) -> None:
     )
 
 
+def write_running(df: DataFrame, path: str, epoch: int, keys: list[str], values: list[str], ddl: str) -> None:
+    """:func:`write_epoch` for running values (update output mode). Every
+    ``FOLD_EVERY`` batches the latest values of all keys are folded into one
+    version, from the version before and the batches since, so that neither a
+    fold nor a read goes through the whole history."""
+    write_epoch(df, path, epoch)
+    if (epoch + 1) % FOLD_EVERY == 0:
+        rows = _since_fold(df.sparkSession, path, epoch - FOLD_EVERY, epoch, ddl)
+        latest_per_key(rows, keys, values).write.mode("overwrite").parquet(f"{path}_folds/upto={epoch}")
+
+
+def _since_fold(spark: SparkSession, path: str, fold: int, last: int, ddl: str) -> DataFrame:
+    """The values of the version ``fold`` (none below 0) and of later batches up to ``last``."""
+    rows = read_epochs(spark, path, ddl).where(F.col("epoch").between(fold + 1, last))
+    if fold < 0:
+        return rows
+    folded = spark.read.schema(ddl).parquet(f"{path}_folds/upto={fold}")
+    return rows.unionByName(folded.withColumn("epoch", F.lit(fold).cast("bigint")))
+
+
+def running_values(spark: SparkSession, path: str, keys: list[str], values: list[str], ddl: str) -> DataFrame:
+    """Each key's latest values as :func:`write_running` left them."""
+    last = read_epochs(spark, path, ddl).agg(F.max("epoch")).first()[0]
+    last = -1 if last is None else last
+    # A fold is written with the batch that completes it; that batch may still be under way.
+    fold = (last // FOLD_EVERY) * FOLD_EVERY - 1
+    return latest_per_key(_since_fold(spark, path, fold, last, ddl), keys, values)
+
+
 def read_epochs(spark: SparkSession, path: str, schema_ddl: str) -> DataFrame:
     """All micro-batch rows written by :func:`write_epoch`, with ``epoch``."""
     return spark.read.schema(f"{schema_ddl}, epoch BIGINT").parquet(path)

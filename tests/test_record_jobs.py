@@ -327,3 +327,114 @@ def test_schema_has_every_level_and_sketches_count_empty_names(spark, scratch):
     lines.selectExpr("*", "timestamp'2026-03-01' AS loaded_ts").write.parquet(f"{scratch}/profile_lines.parquet")
     assert rj.approx_distinct_names(spark, scratch).collect()[0].names_est == pytest.approx(1, abs=0.01)
     assert rj.profile_schema_infer(spark, scratch).where("path LIKE 'a%'").count() == 70
+
+
+def _json_table(spark, folder, lines):
+    rows = [(k, "made-up.json", k, line, None) for k, line in enumerate(lines)]
+    df = spark.createDataFrame(rows, "rec_id long, src_file string, line_no int, json string, loaded_ts timestamp")
+    df.write.mode("append").parquet(f"{folder}/profile_lines.parquet")
+
+
+def test_repeated_fields_and_numbers_as_written(spark, scratch):
+    # Lines made up for the test.
+    lines = [
+        '{"name":"a","name":"b","receiveTweets":true}',
+        '{"name":"c","receiveTweets": 1.50}',
+        '{"receiveTweets":1e3,"knows":{"receiveTweets":7}}',
+    ]
+    _json_table(spark, scratch, lines)
+    assert {(r.name, r.flag) for r in rj.profile_parse(spark, scratch).collect()} == {("b", "true"), ("c", "1.50"), (None, "1e3")}
+    assert rj.profile_quarantine(spark, scratch).count() == 0
+    assert {(r.kind, r.value) for r in rj.profile_flag_census(spark, scratch).collect()} == {
+        ("bool_true", None), ("number", "1.50"), ("number", "1e3")}
+
+
+def test_distinct_compares_numbers_by_value(spark, scratch):
+    # Lines made up for the test: the first three say the same.
+    lines = [
+        '{"name":"a","receiveTweets":true,"followers":100,"knows":{"friends":["x"]},"lang":"de"}',
+        '{"lang":"de","followers":1e2,"name":"a","knows":{"friends":["x"]},"receiveTweets":"true"}',
+        '{"lang":"de","followers":100.0,"name":"a","knows":{"friends":["x"]},"receiveTweets":true}',
+        '{"name":"a","receiveTweets":true,"followers":101,"knows":{}}',
+    ]
+    _json_table(spark, scratch, lines)
+    got = {tuple(tuple(v) if isinstance(v, list) else v for v in r) for r in rj.optin_distinct(spark, scratch).collect()}
+    assert got == {("a", "list", ("x",), "de", 100, 3), ("a", "empty", None, None, 101, 1)}
+
+
+def test_published_view_follows_new_files(spark, scratch, sf_dir):
+    line = '{"name":"%s","receiveTweets":true}'
+    _json_table(spark, scratch, [line % "a"])
+    assert rj.optin_sql_view(spark, scratch, "live_optin").count() == 1
+    _json_table(spark, scratch, [line % "b", line % "a"])
+    assert sorted(r.value for r in spark.sql("SELECT value FROM live_optin").collect()) == [line % "a", line % "b"]
+    same = Counter(r.value for r in rj.optin_sql_view(spark, sf_dir).collect())
+    assert same == Counter(r.value for r in rj.optin_values(rj._lines(spark, sf_dir)).collect())
+
+
+def test_table_export_shows_tables_and_preview(spark, tiny_dir, capsys):
+    rj.optin_table_append(spark, tiny_dir)
+    shown = capsys.readouterr().out
+    assert "optin_records" in shown and '"receiveTweets":true' in shown
+
+
+def test_export_of_plain_files(spark, scratch):
+    # Files made up for the test.
+    os.makedirs(f"{scratch}/in")
+    for name, text in [("1.json", '{"name":"a","receiveTweets":true}\nnot json\n'), ("2.json", '{"receiveTweets":"true","name":"a"}\n{"name":"b"}')]:
+        with open(f"{scratch}/in/{name}", "w") as file:
+            file.write(text)
+    for run in (1, 2):
+        values = [r.value for r in rj.export_optin_files(spark, f"{scratch}/in/*.json", f"{scratch}/out").collect()]
+        assert values == ['{"name":"a","receiveTweets":true}'] * run
+
+
+def _model_records(data_dir):
+    table = pd.read_parquet(f"{data_dir}/profile_lines.parquet").sort_values(["loaded_ts", "rec_id"])
+    found = [(parse(j), ts) for j, ts in zip(table["json"], table["loaded_ts"])]
+    return [(o, ts) for o, ts in found if o is not None and o.get("name") is not None]
+
+
+def test_consent_history(spark, sf_dir):
+    want, last = [], {}
+    for obj, ts in _model_records(sf_dir):
+        name, state = obj["name"], passes(obj)
+        if name in last and last[name][2] == state:
+            last[name][5] += 1
+            continue
+        if name in last:
+            last[name][4] = ts
+        last[name] = [name, last[name][1] + 1 if name in last else 1, state, ts, None, 1]
+        want.append(last[name])
+    got = rj.optin_consent_history(spark, sf_dir).collect()
+    key = lambda r: (r[0], r[1], r[2], pd.Timestamp(r[3]).tz_localize(None), r[4] and pd.Timestamp(r[4]).tz_localize(None), r[5])
+    assert sorted(map(key, got), key=lambda r: r[:2]) == sorted(map(key, want), key=lambda r: r[:2])
+
+
+def test_invite_list(spark, sf_dir):
+    records = [o for o, _ in _model_records(sf_dir)]
+    opted, names = {o["name"] for o in records if passes(o)}, {o["name"] for o in records}
+    listed = defaultdict(set)
+    for o in records:
+        for friend in friends_of(o) or []:
+            if o["name"] in opted and friend is not None and friend not in opted:
+                listed[friend].add(o["name"])
+    got = {tuple(r) for r in rj.optin_invite_list(spark, sf_dir).collect()}
+    assert got == {(n, len(by), n in names) for n, by in listed.items()}
+
+
+def test_influence_is_near_the_exact_solution(spark, sf_dir):
+    import numpy as np
+
+    links = {(r.name, r.friend) for r in rj.friend_links(spark, sf_dir).collect() if r.name != r.friend}
+    names = sorted({n for link in links for n in link})
+    at, n = {name: k for k, name in enumerate(names)}, len(names)
+    step = np.zeros((n, n))
+    for a, b in links:
+        step[at[b], at[a]] = 1
+    out = step.sum(axis=0)
+    step = np.where(out > 0, step / np.maximum(out, 1), 1 / n)
+    exact = np.linalg.solve(np.eye(n) - 0.85 * step, np.full(n, 0.15 / n))
+    got = {r.name: r.score for r in rj.friend_influence(spark, sf_dir).collect()}
+    assert got.keys() == at.keys()
+    assert max(abs(got[name] / exact[k] - 1) for name, k in at.items()) < 0.001

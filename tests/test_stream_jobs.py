@@ -258,3 +258,27 @@ def test_word_counter_with_compaction(spark, staged):
     assert as_bag(store.totals().collect()) == expected_word_counter(spark, staged)
     folded = {r.writer_id: r.last_batch_id for r in store.progress().collect()}
     assert list(folded.values()) == [1]  # batches 0 and 1 folded, batch 2 still in the log
+
+
+def test_word_counter_with_folds_and_restart(spark, staged):
+    got = sj.stream_word_counter_restart(spark, staged, restarts=1, compact_every=1)
+    assert as_bag(got.collect()) == expected_word_counter(spark, staged)
+
+
+def test_running_values_are_read_from_the_last_fold_on(spark, scratch, monkeypatch):
+    from tally.streaming import runner
+
+    monkeypatch.setattr(runner, "FOLD_EVERY", 3)
+    path, ddl, want = f"{scratch}/running", "key STRING, n BIGINT", {}
+    runner.ensure_epoch_log(spark, path, ddl)
+    assert runner.running_values(spark, path, ["key"], ["n"], ddl).count() == 0
+    for epoch in range(8):
+        own = {"all": epoch, f"k{epoch % 4}": 10 * epoch}
+        want |= own
+        for _ in range(2 if epoch == 5 else 1):  # one batch is replayed
+            runner.write_running(spark.createDataFrame(list(own.items()), ddl), path, epoch, ["key"], ["n"], ddl)
+        latest = runner.running_values(spark, path, ["key"], ["n"], ddl)
+        assert dict(latest.collect()) == want
+    # What lies before the last fold is not read again.
+    runner.write_epoch(spark.createDataFrame([("stray", 1)], ddl), path, 4)
+    assert dict(runner.running_values(spark, path, ["key"], ["n"], ddl).collect()) == want

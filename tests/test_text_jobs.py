@@ -132,3 +132,21 @@ def test_word_count_skew_and_odd_rows(spark, scratch):
             for line in c.replace("\r\n", "\n").replace("\r", "\n").removesuffix("\n").split("\n"):
                 want.update(java_split(line))
     assert got == dict(want)
+
+
+def test_file_keywords(spark, sf_dir):
+    assert_same_bag(tj.file_keywords(spark, sf_dir).collect(), duck_rows(sf_dir, tj.FILE_KEYWORDS_SQL))
+
+
+def test_word_count_of_plain_files(spark, scratch):
+    # A byte-order mark counts as text except at the start of a file.
+    for name, text in [("a.txt", "\ufeffx y\rx  \r\n"), ("b.txt", "\n\ufeffx"), ("c.txt", "")]:
+        with open(f"{scratch}/{name}", "wb") as file:
+            file.write(text.encode())
+    got = {r.word: (r.n, r.report) for r in tj.text_path_word_count(spark, f"{scratch}/*.txt").collect()}
+    assert got == {"x": (2, "x:2"), "y": (1, "y:1"), "": (1, ":1"), "\ufeffx": (1, "\ufeffx:1")}
+    empty = f"{scratch}/empty"
+    os.makedirs(empty)
+    for path in (empty, f"{scratch}/absent", f"{scratch}/*.csv"):
+        with pytest.raises(Exception):
+            tj.text_path_word_count(spark, path)
