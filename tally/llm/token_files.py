@@ -16,6 +16,7 @@ comes first. An empty table gives an empty data set.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from array import array
 from collections.abc import Iterator
@@ -43,6 +44,11 @@ KNOWN = 1_000_000
 AT_ONCE = 1 << 21
 #: Marks that, after a letter or digit, start a token of their own.
 MARKS = ".,!?;:#$%&*|"
+#: Marks a word that no space precedes.
+BARE = "\0"
+LINE_START = re.compile(r"\n(?=\S)")
+#: A space that the tokenizer joins to white space before it.
+INNER_SPACE = re.compile(r" (?<=\s )(?!\S)")
 
 SCHEMA = """part int, segment int, first long, n_tokens long, keys array<long>, lengths array<long>,
     scale int, ids array<int>, freqs array<int>,
@@ -50,34 +56,57 @@ SCHEMA = """part int, segment int, first long, n_tokens long, keys array<long>,
 
 
 class WordEncoder:
-    """Encodes with a byte-level tokenizer that cuts texts at spaces, and
-    remembers the ids of words."""
+    """Encodes with a byte-level tokenizer that takes one space with the word
+    behind it and gives all other white space tokens of its own. The ids of
+    words are remembered; a word that no space precedes is marked with
+    :data:`BARE`."""
 
     def __init__(self, tokenizer: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a worker per core
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.known: dict[str, bytes] = {}
+        #: Texts that hold one of these stay whole.
+        self.uncut = [BARE, *(t.content for t in self.tokenizer.get_added_tokens_decoder().values())]
+        self.line_end = self.tokenizer.encode("\n", add_special_tokens=False).ids[0]
 
     def _look_up(self, texts: list[str]) -> dict[str, bytes]:
-        found = self.tokenizer.encode_batch(texts, add_special_tokens=False)
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return {t: array("I", e.ids).tobytes() for t, e in zip(texts, found)}
 
+    def _look_up_words(self, words: list[str]) -> dict[str, bytes]:
+        """Words without white space behind the first character are encoded as
+        lines of longer texts, which saves most of the cost of a text."""
+        lines = [w for w in words if w.split() == [w.removeprefix(" ")]]
+        found = self._look_up(list(set(words).difference(lines)))
+        texts = ["\n".join(lines[k : k + 256]) + "\n" for k in range(0, len(lines), 256)]
+        for k, coded in enumerate(self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
+            ids = np.array(coded.ids, "<u4")
+            raw, ends = ids.tobytes(), (4 * np.flatnonzero(ids == self.line_end)).tolist()
+            starts = [0, *(e + 4 for e in ends[:-1])]
+            found.update(zip(lines[256 * k : 256 * (k + 1)], [raw[a:b] for a, b in zip(starts, ends)], strict=True))
+        return found
+
     def _learn(self, words: set[str]) -> None:
-        """Ids of words that follow a space; closing marks are encoded apart."""
+        """Closing marks are encoded apart from the words before them."""
         cores = {w: c for w in words if (c := w.rstrip(MARKS)) != w and c and c[-1].isalnum()}
-        new = [w for w in {cores.get(w, w) for w in words} if w not in self.known]
-        self.known.update(zip(new, self._look_up([" " + w for w in new]).values()))
-        ends = self._look_up(list({w[len(c) :] for w, c in cores.items()}))
-        self.known.update({w: self.known[c] + ends[w[len(c) :]] for w, c in cores.items()})
+        new = {w: w[1:] if w.startswith(BARE) else " " + w for w in {cores.get(w, w) for w in words} if w not in self.known}
+        found = self._look_up_words([*new.values(), *{w[len(c) :] for w, c in cores.items()}])
+        self.known.update({w: found[text] for w, text in new.items()})
+        self.known.update({w: self.known[c] + found[w[len(c) :]] for w, c in cores.items()})
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """The ids of each text as little-endian 32-bit integers."""
         for some in portions(texts, AT_ONCE):
             yield from self._encode(some)
 
+    def _cut(self, text: str) -> list[str]:
+        """The text's words; the line break before a line's first word is one, too."""
+        if any(s in text for s in self.uncut) or INNER_SPACE.search(text):
+            return [text]
+        return LINE_START.sub(f" {BARE}\n {BARE}", text).split(" ")
+
     def _encode(self, texts: list[str]) -> list[bytes]:
-        # What a run of spaces gives depends on its surroundings: such texts stay whole.
-        cut = [[t] if "  " in t else t.split(" ") for t in texts]
+        cut = [self._cut(t) for t in texts]
         heads = self._look_up(list({words[0] for words in cut}))
         kept = len(self.known)
         rest = translate_words([words[1:] for words in cut], self.known, self._learn)
