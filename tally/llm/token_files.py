@@ -24,12 +24,14 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tally.llm.text import portions, translate_words
+from tally.llm.text import portions
 
 #: Tokens after which a segment or a block is closed.
 SEGMENT, BLOCK = 1 << 21, 1 << 20
@@ -41,11 +43,12 @@ LOW = np.uint64(1 << 31)
 #: Words whose ids a Python worker remembers.
 KNOWN = 1_000_000
 #: Characters that are cut into words at once.
-AT_ONCE = 1 << 21
+AT_ONCE = 1 << 22
 #: Marks that, after a letter or digit, start a token of their own.
 MARKS = ".,!?;:#$%&*|"
 #: Marks a word that no space precedes.
 BARE = "\0"
+ENDS = frozenset(MARKS)
 LINE_START = re.compile(r"\n(?=\S)")
 #: A space that the tokenizer joins to white space before it.
 INNER_SPACE = re.compile(r" (?<=\s )(?!\S)")
@@ -88,33 +91,49 @@ class WordEncoder:
 
     def _learn(self, words: set[str]) -> None:
         """Closing marks are encoded apart from the words before them."""
-        cores = {w: c for w in words if (c := w.rstrip(MARKS)) != w and c and c[-1].isalnum()}
-        new = {w: w[1:] if w.startswith(BARE) else " " + w for w in {cores.get(w, w) for w in words} if w not in self.known}
-        found = self._look_up_words([*new.values(), *{w[len(c) :] for w, c in cores.items()}])
-        self.known.update({w: found[text] for w, text in new.items()})
-        self.known.update({w: self.known[c] + found[w[len(c) :]] for w, c in cores.items()})
+        closed = [(w, c, w[len(c) :]) for w in words if w[-1:] in ENDS and (c := w.rstrip(MARKS)) and c[-1].isalnum()]
+        new = words.difference([w for w, _, _ in closed]).union([c for _, c, _ in closed]).difference(self.known)
+        ends = {end for _, _, end in closed}
+        texts = [w[1:] if w[:1] == BARE else " " + w for w in new]
+        found = self._look_up_words([*texts, *ends])
+        self.known.update(zip(new, map(found.__getitem__, texts)))
+        for word, core, end in closed:
+            self.known[word] = self.known[core] + found[end]
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """The ids of each text as little-endian 32-bit integers."""
         for some in portions(texts, AT_ONCE):
             yield from self._encode(some)
 
-    def _cut(self, text: str) -> list[str]:
-        """The text's words; the line break before a line's first word is one, too."""
+    def _marked(self, text: str) -> str | None:
+        """The text with a space between all of its words, where the line break
+        before a line's first word is one, too; None if it cannot be cut."""
         if any(s in text for s in self.uncut) or INNER_SPACE.search(text):
-            return [text]
-        return LINE_START.sub(f" {BARE}\n {BARE}", text).split(" ")
+            return None
+        return BARE + LINE_START.sub(f" {BARE}\n {BARE}", text)
 
     def _encode(self, texts: list[str]) -> list[bytes]:
-        cut = [self._cut(t) for t in texts]
-        heads = self._look_up(list({words[0] for words in cut}))
+        cut = pc.split_pattern(pa.array(map(self._marked, texts), pa.string()), " ")
+        every = cut.flatten().dictionary_encode()
+        words, place = every.dictionary.to_numpy(zero_copy_only=False).tolist(), every.indices.to_numpy()
         kept = len(self.known)
-        rest = translate_words([words[1:] for words in cut], self.known, self._learn)
-        coded = [heads[words[0]] + ids for words, ids in zip(cut, rest)]
+        ids = list(map(self.known.get, words))
+        holes = [i for i, x in enumerate(ids) if x is None]
+        self._learn({words[i] for i in holes})
+        for i in holes:
+            ids[i] = self.known[words[i]]
         # Frequent words come early, so a full memory keeps what it has.
         for _ in range(len(self.known) - max(kept, KNOWN)):
             self.known.popitem()
-        return coded
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        own = sizes[place]
+        ends = np.cumsum(own)
+        shift = (np.cumsum(sizes) - sizes)[place] - ends + own
+        tokens = np.frombuffer(b"".join(ids), "<u4")[np.arange(own.sum()) + np.repeat(shift, own)].tobytes()
+        bounds = np.cumsum(cut.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
+        bounds = [0, *(4 * np.concatenate(([0], ends))[bounds]).tolist()]
+        whole = self._look_up([t for t, some in zip(texts, cut.is_valid().to_pylist()) if not some])
+        return [whole[t] if t in whole else tokens[a:b] for t, a, b in zip(texts, bounds, bounds[1:])]
 
 
 @lru_cache(maxsize=1)

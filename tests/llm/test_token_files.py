@@ -37,7 +37,7 @@ def test_words_encode_like_whole_texts():
         encoder = tf.WordEncoder(file.read())
     plain = Tokenizer.from_file(PATH)
     draw = random.Random(11)
-    texts = TEXTS + ["".join(draw.choices("ab1é \n\t.,'s!$|<>", k=40)) for _ in range(3000)]
+    texts = TEXTS + ["".join(draw.choices("ab1é \n\t.,'s!$|<>\0", k=draw.randrange(40))) for _ in range(3000)]
     for text, ids in zip(texts, encoder.encode(texts)):
         assert np.frombuffer(ids, "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids, repr(text)
 
