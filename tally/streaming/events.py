@@ -147,6 +147,17 @@ def host_word_counts(spark, out: str) -> DataFrame:
     return running_values(spark, out, ["source_host", "word"], ["n"], HOST_WORDS_DDL)
 
 
+def id_ranges(ids: DataFrame, name: str, most: int = 64) -> list[tuple[int, int]]:
+    """At most ``most`` ranges that together hold all values of the integer
+    column ``name``, without the wide gaps between them."""
+    low, high = ids.agg(F.min(name), F.max(name)).first()
+    if low is None:
+        return []
+    width = (high - low) // most + 1
+    cells = ids.where(F.col(name).isNotNull()).groupBy(F.expr(f"({name} - {low}) div {width}").alias("cell"))
+    return sorted((r.low, r.high) for r in cells.agg(F.min(name).alias("low"), F.max(name).alias("high")).collect())
+
+
 def start_event_dedup(events: DataFrame, out: str, checkpoint: str, trigger: dict) -> StreamingQuery:
     """Pass each event once: per batch, the earliest delivery of each new
     event_id is appended; ids already written by earlier batches are skipped.
@@ -154,26 +165,26 @@ def start_event_dedup(events: DataFrame, out: str, checkpoint: str, trigger: dic
     The output doubles as the set of seen ids, so it survives restarts; a
     replayed batch rewrites only its own partition and skips ids of earlier
     batches, so it emits the same rows again, never new duplicates. Each
-    batch reads only the part of history inside its own id range.
+    batch reads only the parts of history near its own ids, so a late
+    redelivery adds a small part and not all that lies between.
     """
     spark = events.sparkSession
     ensure_epoch_log(spark, out, DEDUP_DDL)
 
     def each_batch(batch: DataFrame, epoch: int) -> None:
-        firsts = first_deliveries(batch)
-        low, high = batch.agg(F.min("event_id"), F.max("event_id")).first()
-        if low is None:
-            return
-        # Only ids inside this batch's range can match; the range filter is
-        # pushed into the Parquet scan, whose row-group statistics (tight,
-        # since each batch is written sorted by id) skip the rest of history.
-        seen = (
-            read_epochs(spark, out, DEDUP_DDL)
-            .where((F.col("epoch") < epoch) & F.col("event_id").between(low, high))
-            .select("event_id")
-        )
-        fresh = firsts.join(seen, "event_id", "left_anti")
-        write_epoch(fresh.sortWithinPartitions("event_id"), out, epoch)
+        batch = batch.persist()
+        try:
+            # The ranges are pushed into the Parquet scan, whose row-group
+            # statistics (tight, since each batch is written sorted by id)
+            # skip the rest of history.
+            near = F.lit(False)
+            for low, high in id_ranges(batch, "event_id"):
+                near = near | F.col("event_id").between(low, high)
+            seen = read_epochs(spark, out, DEDUP_DDL).where((F.col("epoch") < epoch) & near).select("event_id")
+            fresh = first_deliveries(batch).join(seen, "event_id", "left_anti")
+            write_epoch(fresh.sortWithinPartitions("event_id"), out, epoch)
+        finally:
+            batch.unpersist()
 
     return start(events.writeStream.foreachBatch(each_batch), checkpoint, trigger)
 

@@ -14,7 +14,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from tally.operators.counters import apply_deltas, word_cells
-from tally.operators.events import first_deliveries
 from tally.plans import counter_jobs as cj
 from tally.plans import event_jobs as ej
 from tally.plans import reading_jobs as rj
@@ -92,9 +91,10 @@ def test_word_counter_restart_and_replay(spark, staged):
 def test_interval_and_host_counts(spark, staged):
     events = spark.read.parquet(f"{staged}/event_bodies.parquet")
     from tally.functions.text import body_tokens
-    from tally.streaming.events import interval_start
 
-    tokens = events.select("source_host", interval_start(F.col("arrival_ts")).alias("interval_start"),
+    # Two seconds from each even second on.
+    interval = F.timestamp_seconds(F.unix_seconds("arrival_ts") - F.unix_seconds("arrival_ts") % 2)
+    tokens = events.select("source_host", interval.alias("interval_start"),
                            F.explode(body_tokens("body")).alias("word"))
     want_i = tokens.groupBy("interval_start", "word").count().collect()
     want_h = tokens.groupBy("source_host", "word").count().collect()
@@ -116,8 +116,13 @@ def test_interval_and_host_counts(spark, staged):
 
 
 def test_event_dedup(spark, staged):
-    events = spark.read.parquet(f"{staged}/event_bodies.parquet")
-    want = as_bag(first_deliveries(events).collect())
+    first = {}
+    for r in spark.read.parquet(f"{staged}/event_bodies.parquet").collect():
+        parts = (r.arrival_ts, r.source_host, r.event_ts, r.body)
+        order = tuple((v is not None, v) for v in parts)
+        if r.event_id not in first or order < first[r.event_id][0]:
+            first[r.event_id] = order, (r.event_id, r.source_host, r.event_ts, r.arrival_ts, r.body)
+    want = as_bag(row for _, row in first.values())
     from tally.sources.tables import stream_table
     from tally.streaming import events as se
     from tally.streaming.runner import drain, read_epochs, trigger_options
@@ -131,6 +136,15 @@ def test_event_dedup(spark, staged):
     assert as_bag(got) == want
 
 
+def test_late_ids_do_not_widen_the_range_of_history(spark):
+    from tally.streaming.events import id_ranges
+
+    ids = spark.createDataFrame([(i,) for i in [3, 3, None, *range(900_000, 901_000)]], "event_id long")
+    ranges = id_ranges(ids, "event_id")
+    assert ranges[0] == (3, 3) and ranges[1][0] == 900_000 and ranges[-1][1] == 900_999
+    assert id_ranges(ids.limit(0), "event_id") == []
+
+
 def test_optin_export_stream(spark, staged):
     want = as_bag(optin_values(_lines(spark, staged)).collect())
     from tally.sources.tables import stream_table
