@@ -47,6 +47,18 @@ class SecretRule:
         return f"{self.kind}@{self.version}"
 
 
+#: A PEM private key up to its END line. If another block or the end of the text
+#: comes first, the key lines that follow: encryption headers, long runs of
+#: Base64 and lines of nothing else. Line breaks may be written as \n, lines may
+#: be quoted or indented. Possessive loops keep long keys off the stack.
+PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:"
+    r"[^-]*+(?:-(?!----(?:BEGIN|END) )[^-]*+)*+-----END [A-Z ]*PRIVATE KEY-----"
+    r"""|(?:(?:\\[nrt]|[\s"'>\\])*+(?:Proc-Type|DEK-Info):\x20*+[^\s"'\\]++)*+"""
+    r"""(?:(?:\\[nrt]|[\s"'>\\])*+[A-Za-z0-9+/=]{24,}+"""
+    r"""|["',;\x20\t]*+(?:\\r|\r)?+(?:\\n|\n)["'>\x20\t]*+[A-Za-z0-9+/=]++(?=["',;\x20\t]*+(?:[\r\n\\]|$)))*+)"""
+)
+
 #: In the order in which findings at one place are listed.
 RULES = (
     SecretRule(
@@ -56,7 +68,7 @@ RULES = (
     ),
     SecretRule("access", r"AKIA[A-Z0-9]{12,}", needs=("AKIA",)),
     SecretRule("hex", r"[0-9a-f]{32,}"),
-    SecretRule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----", needs=("-----BEGIN ",)),
+    SecretRule("private_key", PRIVATE_KEY, version=2, needs=("-----BEGIN ",)),
 )
 
 
