@@ -24,14 +24,15 @@ def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near-duplicates the document with the smallest id. A
-    row without an id stays; of rows with one id, one stays."""
-    found = simhash.near_duplicates(docs)
-    extra = found.where("doc_id <> component_id").select("doc_id").distinct()
-    copy = F.row_number().over(Window.partitionBy("doc_id").orderBy("doc_id"))
-    rows = docs.select("doc_id", F.struct(*(docs[c] for c in docs.columns)).alias("doc"))
-    rows = rows.join(extra, "doc_id", "left_anti").select("doc", copy.alias("copy"))
-    return rows.where("copy = 1 or doc.doc_id is null").select("doc.*")
+    """One row of each group of near-duplicates, that with the smallest id; rows
+    without an id come last. Rows are told apart by id and text, so different
+    texts that share an id, or have none, are judged each on its own."""
+    digest = F.sha2(F.coalesce(docs["text"], F.lit("")), 256)
+    row = F.struct(docs["doc_id"].isNull().alias("no_id"), docs["doc_id"], digest.alias("digest")).alias("row")
+    first = simhash.near_duplicates(docs.select(row, "text"), "row").select(F.col("component_id").alias("row")).distinct()
+    copy = F.row_number().over(Window.partitionBy("row").orderBy("row"))
+    rows = docs.select(row, F.struct(*(docs[c] for c in docs.columns)).alias("doc"))
+    return rows.join(first, "row", "left_semi").select("doc", copy.alias("copy")).where("copy = 1").select("doc.*")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -33,6 +33,21 @@ def test_stages_on_odd_rows(spark, tiny_dir):
         assert stage(spark, docs.limit(0), tiny_dir).count() == 0
 
 
+def test_near_duplicates_are_dropped_by_row(spark, tiny_dir):
+    draw = random.Random(5)
+    a, b, c, d, e = (" ".join("".join(draw.choices("abcdefghij", k=5)) for _ in range(120)) for _ in range(5))
+    rows = [
+        (1, a), (2, a), (2, b),  # id 2 has a copy and a text of its own
+        (3, c), (3, d), (3, d),  # two texts under one id, one of them twice
+        (None, e), (None, e), (None, e.upper()), (None, a), (None, None), (None, ""),
+    ]
+    docs = spark.createDataFrame([(i, t, "en", "a", 1, "d") for i, t in rows], SCHEMA)
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, tiny_dir)
+    assert kept.columns == docs.columns
+    got = sorted((r.doc_id or 0, (r.text or "").lower()) for r in kept.collect())
+    assert got == sorted([(1, a), (2, b), (3, c), (3, d), (0, e), (0, "")])
+
+
 def test_run(spark, tiny_dir):
     out = corpus_pipeline.run(spark, tiny_dir)
     assert out.count() > 0 and out.where("not exact or n_pieces = 0").count() == 0
