@@ -14,13 +14,15 @@ def periods(rows: DataFrame, key: str, state: str, at: str, order: str) -> DataF
 
     Changes are first counted within each hour of a key, then the hours are
     put in line by one row each, so a key that holds a large part of all rows is
-    worked on by as many tasks as it has hours.
+    worked on by as many tasks as it has hours. Rows without a time come first
+    and share an hour of their own.
     """
     rows = rows.select(F.col(key).alias("key"), F.col(state).alias("state"), F.col(at).alias("at"), F.col(order).alias("order"))
     within = Window.partitionBy("key", "hour").orderBy("at", "order")
     before = F.lag("state").over(within)
     changed = F.when(before != F.col("state"), 1).otherwise(0)
-    rows = rows.withColumn("hour", F.floor(F.unix_micros("at") / 3_600_000_000)).withColumn("changed", changed)
+    hour = F.coalesce(F.floor(F.unix_micros("at") / 3_600_000_000), F.lit(-(2**63)))
+    rows = rows.withColumn("hour", hour).withColumn("changed", changed)
     rows = materialize(rows.withColumn("run", F.sum("changed").over(within)).drop("changed"), "periods")
 
     place = F.struct("at", "order")
@@ -34,8 +36,10 @@ def periods(rows: DataFrame, key: str, state: str, at: str, order: str) -> DataF
     hours = hours.select("key", "hour", (F.sum(F.col("opens") + F.col("runs")).over(line) - F.col("runs")).alias("start"))
     hours = materialize(hours, "periods")
 
+    # A period with a row without a time begins with it.
+    begun = F.when(F.count("at") == F.count(F.lit(1)), F.min("at"))
     found = rows.join(hours, ["key", "hour"]).groupBy("key", (F.col("start") + F.col("run")).alias("period")).agg(
-        F.any_value("state").alias("state"), F.min("at").alias("valid_from"), F.count(F.lit(1)).alias("lines")
+        F.any_value("state").alias("state"), begun.alias("valid_from"), F.count(F.lit(1)).alias("lines")
     )
     # A period ends where the next one begins: each hands its start to the one before.
     begin = F.struct(F.lit(0).alias("back"), F.lit(None).cast("timestamp").alias("valid_to"))

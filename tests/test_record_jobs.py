@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 import pandas as pd
 import pytest
 
+from tally.operators.history import periods
 from tally.plans import record_jobs as rj
 
 
@@ -411,6 +412,20 @@ def test_consent_history(spark, sf_dir):
     assert sorted(map(key, got), key=lambda r: r[:2]) == sorted(map(key, want), key=lambda r: r[:2])
 
 
+def test_periods_keep_rows_without_a_time(spark):
+    day = pd.Timestamp("2024-05-01 10:00").to_pydatetime()
+    rows = [
+        ("a", True, None, 2), ("a", False, None, 1), ("a", True, day, 3), ("a", False, day, 4),
+        ("b", True, None, 1), ("b", False, None, 2), ("c", True, day, 1),
+    ]
+    table = spark.createDataFrame(rows, "name string, state boolean, at timestamp, id long")
+    got = sorted((tuple(r) for r in periods(table, "name", "state", "at", "id").collect()), key=lambda r: r[:2])
+    assert got == [
+        ("a", 1, False, None, None, 1), ("a", 2, True, None, day, 2), ("a", 3, False, day, None, 1),
+        ("b", 1, True, None, None, 1), ("b", 2, False, None, None, 1), ("c", 1, True, day, None, 1),
+    ]
+
+
 def test_invite_list(spark, sf_dir):
     records = [o for o, _ in _model_records(sf_dir)]
     opted, names = {o["name"] for o in records if passes(o)}, {o["name"] for o in records}
