@@ -9,7 +9,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tally.llm import mixing, pieces, quality, resharding, secret_scan, simhash, token_files, toxicity, vector_search
+from tally.llm import manifest, mixing, pieces, quality, resharding, secret_scan, simhash, token_files, toxicity, vector_search
 from tally.llm.text import count_words
 from tally.sources.tables import read_table
 from tally.workspace import materialize, new_run_dir
@@ -116,3 +116,16 @@ def piece_report(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents", ["doc_id", "text"])
     coded = pieces.encode_pieces(docs, tokenizer_file(PIECE_BPE))
     return coded.select("doc_id", F.size("ids").cast("bigint").alias("n_pieces"), "exact", "ids")
+
+
+def manifest_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prove every document against the manifest of all, with the text of every
+    third in lower case by then, and report which still fit the root."""
+    docs = read_table(spark, data_dir, "documents", ["doc_id", "source", "lang", "n_chars", "text"])
+    upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    changed = F.crc32(F.col("doc_id").cast("string")) % 3 == 0
+    fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    leaf = manifest.row_digest(*fields, F.col("text"))
+    low = manifest.row_digest(*fields, F.translate("text", upper, upper.lower()))
+    leaves = docs.select(F.col("lang").alias("tree"), F.col("doc_id").alias("key"), leaf.alias("leaf"), F.when(changed, low).otherwise(leaf).alias("seen"))
+    return manifest.prove(leaves).withColumnRenamed("key", "doc_id").withColumn("verified", F.col("folded_root") == F.col("root"))
