@@ -9,7 +9,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tally.llm import manifest, mixing, pieces, quality, resharding, secret_scan, simhash, token_files, toxicity, vector_search
+from tally.llm import hard_negatives, manifest, mixing, pieces, quality, resharding, secret_scan, simhash, token_files, toxicity, vector_search
 from tally.llm.text import count_words
 from tally.sources.tables import read_table
 from tally.workspace import materialize, new_run_dir
@@ -76,6 +76,18 @@ def vector_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return vector_search.top_products(vectors, vectors.where(F.col("vec_id") % 50 == 0))
 
 
+def hard_negative_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives for every hundredth embedding, by the product of
+    components in units of 1/256. Every seventh row gets the next label."""
+    rows = read_table(spark, data_dir, "embeddings", ["vec_id", "embedding", "label"])
+    wide, label = F.col("embedding").cast("array<double>"), F.col("label")
+    rows = rows.where(vector_search.whole(wide)).select(
+        "vec_id", F.when(F.col("vec_id") % 7 == 0, (label + 1) % 10).otherwise(label).alias("label"),
+        F.transform(wide, lambda x: F.floor(x * 256)).alias("vector"),
+    )
+    return hard_negatives.mine(rows, F.col("vec_id") % 100 == 0)
+
+
 def shard_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reshard the documents from their present files to 40 shards of near-equal
     bytes and report each row's place, size and checksum from the new shards."""
