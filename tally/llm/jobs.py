@@ -9,7 +9,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tally.llm import hard_negatives, manifest, mixing, pieces, quality, resharding, secret_scan, simhash, token_files, toxicity, vector_search
+from tally.llm import hard_negatives, manifest, mixing, packing, pieces, quality, resharding, secret_scan, simhash, token_files, toxicity, vector_search
 from tally.llm.text import count_words
 from tally.sources.tables import read_table
 from tally.workspace import materialize, new_run_dir
@@ -123,6 +123,20 @@ def token_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def packing_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pack the documents into sequences of 2048 ids, read these back, and report
+    where each piece of a document lies and the checksum of its ids."""
+    docs = read_table(spark, data_dir, "documents", ["doc_id", "text"])
+    path = new_run_dir(spark, "packed")
+    packing.pack(docs, path, tokenizer_file(BYTE_BPE).decode(), end=0)
+    place = F.transform("pieces", lambda p: F.struct(
+        p["key"].alias("doc_id"), p["piece"].alias("piece"), p["start"].alias("start"), p["length"].cast("bigint").alias("length"),
+        F.crc32(F.substring("tokens", p["offset"] * 4 + 1, p["length"] * 4)).alias("ids_crc32"),
+        F.col("sequence_id"), p["offset"].cast("bigint").alias("offset"),
+    ))
+    return packing.read_packed(spark, path).select(F.inline(place))
+
+
 def piece_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SentencePiece ids, and whether they decode to its text."""
     docs = read_table(spark, data_dir, "documents", ["doc_id", "text"])
