@@ -27,6 +27,7 @@ from bisect import bisect_left, insort
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -143,14 +144,14 @@ def complete(counts: np.ndarray, tries: int = TRIES) -> Plan:
     best, least = best_fit(counts), fewest(counts)
     most = sum(times for times, _ in best)
     plan: Plan = []
-    used, stack = 0, []
+    used = 0
 
     def ways() -> Iterator[tuple[int, tuple[int, ...]]]:
+        """How to go on, from here: how often to use which filling. Always in the same order."""
         top = int(np.flatnonzero(counts)[-1])
-        counts[top] -= 1
-        spare = (most - 1 - used) * room - int(counts @ np.arange(room + 1)) - top
         rest = counts.copy()
-        counts[top] += 1
+        rest[top] -= 1
+        spare = (most - 1 - used) * room - int(counts @ np.arange(room + 1))
         for held in fillings(rest, room - top, spare):
             if held is None:
                 yield 0, ()
@@ -159,18 +160,20 @@ def complete(counts: np.ndarray, tries: int = TRIES) -> Plan:
             often = min(int(counts[n]) // c for n, c in Counter(held).items())
             yield from ((times, held) for times in sorted({often, 1}, reverse=True))
 
-    if most > least:
-        stack.append(ways())
-    while stack and most > least and tries:
-        step = next(stack[-1], None)
+    # Of the levels above only the number of ways tried is kept, as a level's
+    # enumeration takes much more memory than it takes time to make again.
+    above, tried, way = [], 0, ways()
+    while most > least and tries:
+        step = next(way, None)
         if step is None:
-            stack.pop()
-            if plan:
-                times, held = plan.pop()
-                np.add.at(counts, list(held), times)
-                used -= times
+            if not above:
+                break
+            times, held = plan.pop()
+            np.add.at(counts, list(held), times)
+            used, tried = used - times, above.pop()
+            way = islice(ways(), tried, None)
             continue
-        tries -= 1
+        tries, tried = tries - 1, tried + 1
         times, held = step
         if not times:
             continue
@@ -181,7 +184,8 @@ def complete(counts: np.ndarray, tries: int = TRIES) -> Plan:
             if used < most:
                 best, most = list(plan), used
         elif used + fewest(counts) < most:
-            stack.append(ways())
+            above.append(tried)
+            tried, way = 0, ways()
             continue
         plan.pop()
         np.add.at(counts, list(held), times)
