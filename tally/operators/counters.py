@@ -7,18 +7,24 @@ qualifier) in two parts:
   whose data folder is one immutable version; a new version is committed by
   pointing the table at a new folder (one metadata change). Next to the cells
   each version records, per writer, the last batch folded into it;
-* an append-only **delta log**: Parquet partitioned by ``writer_id``; each
-  row is one increment with its identity ``(writer_id, batch_id, unit)``,
-  where ``unit`` is the delta id of a delivered delta, or the write and the
-  cell of a per-batch count.
-
-Totals are the snapshot plus the logged increments of batches not yet folded
-into it, each identity counted once (merge on read: should copies disagree,
-the earliest written counts). Redelivered deltas are copies of identities
-already logged, and a per-batch count that is written again is logged as its
-difference to the earlier write, so replays never change totals. Nothing in the log is ever overwritten or deleted, so a
-reader never sees a half-replaced batch. Compaction folds the log into a new
-snapshot version; later copies of folded increments are ignored.
+* an append-only **delta log** in numbered generations, of which the last one is
+  open for writing; each row is one increment with its identity ``(writer_id,
+  batch_id, unit)``, where ``unit`` is the delta id of a delivered delta, the write
+  and the cell of a per-batch count, or the mark that the batch was delivered.
+
+Totals are the snapshot plus the increments of the generations that it does not
+hold yet, each identity counted once (merge on read: should copies disagree,
+the earliest written counts). Compaction opens a new generation, folds the closed
+ones into a new snapshot version and files their increments away in sorted runs
+(:mod:`tally.operators.runs`). A reader opens the generations after the snapshot
+and nothing older, however long the store has been running; only if a writer
+delivers a batch again that was folded before are its increments looked up in the
+runs. So redelivered deltas never change totals, whether they come before or after
+a fold, and a per-batch count that is written again is logged as its difference
+to the earlier write. Nothing is ever overwritten or deleted, so a reader never
+sees a half-replaced batch. A writer that meets a fold writes once more into the
+new generation, where its identities keep it from counting twice. One fold runs
+at a time.
 
 Deltas with a NULL or empty row key or a NULL delta cannot be applied and are
 left out (see :func:`delta_rejects`). Sums are 64-bit and overflow raises
@@ -29,12 +35,14 @@ from __future__ import annotations
 
 import uuid
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tally.operators.aggregates import checked_sum, to_long, wide_sum
 from tally.operators.catalog import ensure_namespace, quote_identifier
+from tally.operators.runs import Run, merge_runs, read_list, read_runs, write_list, write_run
 from tally.operators.tables import point_table_at, table_exists
 
 CELL = ["row_key", "family", "qualifier"]
@@ -43,9 +51,12 @@ LOG_DDL = (
     "batch_id BIGINT, unit STRING, row_key STRING, family STRING, qualifier STRING, "
     "delta BIGINT, written_ts TIMESTAMP, writer_id STRING"
 )
-LOG_COLUMNS = ["batch_id", "unit", "row_key", "family", "qualifier", "delta", "written_ts", "writer_id"]
-PROGRESS_DDL = "writer_id STRING, last_batch_id BIGINT"
-FILES_DDL = "file STRING"
+IDENTITY = ["writer_id", "batch_id", "unit"]
+PROGRESS_DDL = "writer_id STRING, last_batch_id BIGINT, batches BIGINT"
+#: The unit of a row that says that a batch was delivered, whatever it holds.
+DELIVERED = "b"
+#: Table property that names the generation open for writing.
+GENERATION = "tally.generation"
 WORD_FAMILY = "data"
 WORD_QUALIFIER = "Counter"
 
@@ -162,19 +173,16 @@ class CounterStore:
         """
         if self.namespace:
             ensure_namespace(self.spark, self.namespace)
-        # Appending no rows creates the log folder when missing and changes
-        # nothing when it exists.
-        empty = self.spark.createDataFrame([], LOG_DDL)
-        empty.write.mode("append").partitionBy("writer_id").parquet(self.log_path)
         if table_exists(self.spark, self.table):
             return False
+        self._create_generation(0)
         cells = initial if initial is not None else self.spark.createDataFrame([], CELLS_DDL)
-        self._commit(cells, self.spark.createDataFrame([], PROGRESS_DDL), self.spark.createDataFrame([], FILES_DDL))
+        self._commit(cells, self.spark.createDataFrame([], PROGRESS_DDL), [], 0)
         return True
 
-    def _commit(self, cells: DataFrame, progress: DataFrame, files: DataFrame) -> str:
-        """Write a snapshot version (cells, fold progress and the log files it
-        holds) and commit it.
+    def _commit(self, cells: DataFrame, progress: DataFrame, runs: list[Run], generation: int) -> str:
+        """Write a snapshot version (cells, fold progress and the runs of folded
+        increments) that holds all generations before ``generation``, and commit it.
 
         Cells are written bucketed by cell, so reads that combine them with
         deltas shuffle only the deltas. Bucketed files can only be written
@@ -184,9 +192,9 @@ class CounterStore:
         at the folder.
         """
         uid = uuid.uuid4().hex
-        version = f"{self.root.rstrip('/')}/snapshots/v-{uid}"
+        version = f"{self.root.rstrip('/')}/snapshots/v-{generation}-{uid}"
         progress.write.mode("errorifexists").parquet(f"{version}/folded")
-        files.write.mode("errorifexists").parquet(f"{version}/log_files")
+        write_list(self.spark, runs, f"{version}/runs")
         buckets = self.bucket_count()
         staging = f"{self.table}_v{uid[:12]}"
         # Partitioned by the bucketing hash first, so each task writes exactly
@@ -208,7 +216,7 @@ class CounterStore:
             self.spark.sql(
                 f"CREATE TABLE {quote_identifier(self.table)} ({CELLS_DDL}) USING parquet "
                 f"CLUSTERED BY ({', '.join(CELL)}) SORTED BY ({', '.join(CELL)}) INTO {buckets} BUCKETS "
-                f"LOCATION :location",
+                f"LOCATION :location TBLPROPERTIES ('{GENERATION}' = '{generation}')",
                 args={"location": location},
             )
         return version
@@ -230,55 +238,62 @@ class CounterStore:
         """Cells of the current snapshot version."""
         return self.spark.table(self.table).select(*CELL, "total")
 
-    def progress(self) -> DataFrame:
-        """``writer_id, last_batch_id`` folded into the current snapshot."""
-        return self.spark.read.schema(PROGRESS_DDL).parquet(f"{self._version()}/folded")
+    def progress(self, version: str | None = None) -> DataFrame:
+        """``writer_id, last_batch_id, batches``: how far each writer is folded into
+        the current snapshot, or into the ``version`` that :meth:`compact` returned."""
+        return self.spark.read.schema(PROGRESS_DDL).parquet(f"{version or self._version()}/folded")
 
     def _version(self) -> str:
         """Folder of the current snapshot version."""
         return _location(self.spark, self.table).rstrip("/").rsplit("/", 1)[0]
 
-    def log(self) -> DataFrame:
-        """Every logged increment copy, with its ``writer_id``, ``batch_id`` and
-        the log ``file`` that holds it."""
-        return self.spark.read.schema(LOG_DDL).parquet(self.log_path).select("*", F.col("_metadata.file_name").alias("file"))
-
-    def folded_files(self) -> list[str]:
-        """The log files that the current snapshot holds: one name for each file
-        that Spark lists when it reads the log."""
-        return [r.file for r in self.spark.read.schema(FILES_DDL).parquet(f"{self._version()}/log_files").collect()]
-
-    def pending(self, log: DataFrame | None = None) -> DataFrame:
-        """Increments that are not folded into the snapshot yet, one per
-        identity (the earliest written copy).
+    def _generation(self) -> int:
+        """The generation that is open for writing."""
+        properties = self.spark.sql(f"SHOW TBLPROPERTIES {quote_identifier(self.table)}")
+        return int(properties.where(F.col("key") == GENERATION).first()["value"])
 
-        Only log files written since the last fold are read. A batch above the
-        writer's last folded one is new as a whole; parts of earlier batches
-        that came late are compared with the folded increments.
-        """
-        log = self.log() if log is None else log
-        identity = ["writer_id", "batch_id", "unit"]
-        folded = self.folded_files()
-        if not folded:
-            return earliest_copies(log.drop("file"), identity)
-        fresh = earliest_copies(log.where(~F.col("file").isin(folded)).drop("file"), identity)
-        fresh = fresh.join(self.progress(), "writer_id", "left")
-        newer = F.col("last_batch_id").isNull() | (F.col("batch_id") > F.col("last_batch_id"))
-        late = fresh.where(~newer).drop("last_batch_id")
-        fresh = fresh.where(newer).drop("last_batch_id")
-        if late.isEmpty():
+    def _create_generation(self, number: int) -> None:
+        empty = self.spark.createDataFrame([], LOG_DDL)
+        empty.write.mode("append").partitionBy("writer_id").parquet(f"{self.log_path}/{number}")
+
+    def _log(self, version: str, last: int) -> DataFrame:
+        """Every increment copy of the generations that ``version`` does not hold, up to ``last``."""
+        first = int(version.rsplit("/", 1)[1].split("-")[1])
+        read = self.spark.read.schema(LOG_DDL)
+        return reduce(DataFrame.unionByName, (read.parquet(f"{self.log_path}/{n}") for n in range(first, last + 1)))
+
+    def _folded(self, version: str) -> DataFrame:
+        return read_runs(self.spark, read_list(self.spark, f"{version}/runs"), LOG_DDL)
+
+    def pending(self, last: int | None = None) -> DataFrame:
+        """Increments that are not folded into the snapshot yet, one per identity
+        (the earliest written copy), up to the generation ``last``.
+
+        A batch above the writer's last folded one is new as a whole; parts of
+        earlier batches that came late are compared with the folded increments
+        of such batches."""
+        # The version first: a fold in between then leaves its generations to be read.
+        version = self._version()
+        log = self._log(version, self._generation() if last is None else last)
+        late = F.col("batch_id") <= F.col("last_batch_id")
+        log = log.join(self.progress(version).drop("batches"), "writer_id", "left").withColumn("late", F.coalesce(late, F.lit(False)))
+        span = log.where("late").agg(*(f(c).alias(f"{f.__name__}_{c}") for c in ("writer_id", "batch_id") for f in (F.min, F.max))).first()
+        fresh = earliest_copies(log.where("not late"), IDENTITY)
+        if span.min_batch_id is None:
             return fresh
-        counted = log.where(F.col("file").isin(folded)).select(*identity)
-        return fresh.unionByName(late.join(counted, identity, "left_anti"))
+        near = F.col("writer_id").between(span.min_writer_id, span.max_writer_id) & F.col("batch_id").between(span.min_batch_id, span.max_batch_id)
+        counted = self._folded(version).where(near).select(*IDENTITY)
+        return fresh.unionByName(earliest_copies(log.where("late"), IDENTITY).join(counted, IDENTITY, "left_anti"))
 
-    def totals(self, log: DataFrame | None = None) -> DataFrame:
-        """Current totals: snapshot plus pending increments, one row per cell.
+    def totals(self) -> DataFrame:
+        """Current totals: snapshot plus pending increments, one row per cell."""
+        return self._totals(self.pending())
 
-        Pending increments are summed per cell and joined to the snapshot on
+    def _totals(self, pending: DataFrame) -> DataFrame:
+        """Pending increments are summed per cell and joined to the snapshot on
         the cell, which is the snapshot's bucketing: only the pending side is
-        shuffled, however large the snapshot grows.
-        """
-        pending = self.pending(log).groupBy(*CELL).agg(wide_sum(F.col("delta")).alias("delta"))
+        shuffled, however large the snapshot grows."""
+        pending = pending.where(F.col("unit") != DELIVERED).groupBy(*CELL).agg(wide_sum(F.col("delta")).alias("delta"))
         joined = self.snapshot().join(pending, CELL, "full_outer")
         total = F.coalesce(F.col("total"), F.lit(0)).cast("decimal(38,0)") + F.coalesce(F.col("delta"), F.lit(0))
         return joined.select(*CELL, to_long(total).alias("total"))
@@ -287,7 +302,9 @@ class CounterStore:
 
     def replace_snapshot(self, cells: DataFrame) -> None:
         """Make ``cells`` the stored totals, keeping the fold progress."""
-        self._commit(cells, self.progress(), self.spark.read.schema(FILES_DDL).parquet(f"{self._version()}/log_files"))
+        version = self._version()
+        first = int(version.rsplit("/", 1)[1].split("-")[1])
+        self._commit(cells, self.progress(version), read_list(self.spark, f"{version}/runs"), first)
 
     def write_batches(self, deltas: DataFrame) -> None:
         """Log delivered deltas (``writer_id, batch_id, delta_id, row_key,
@@ -297,11 +314,17 @@ class CounterStore:
         written: in this call, in earlier calls, or in a replay of this call,
         before or after a fold.
         """
-        rows = unique_deltas(deltas).select(
-            "batch_id", F.concat(F.lit("d:"), F.col("delta_id").cast("string")).alias("unit"),
-            *CELL, "delta", "written_ts", "writer_id",
-        )
-        self._append(rows)
+        if "written_ts" not in deltas.columns:
+            deltas = deltas.withColumn("written_ts", F.lit(None).cast("timestamp"))
+        values = [*CELL, "delta"]
+        mark = F.struct(F.lit(DELIVERED).alias("unit"), *(F.lit(None).cast(deltas.schema[c].dataType).alias(c) for c in values))
+        unit = F.concat(F.lit("d:"), F.col("delta_id").cast("string")).alias("unit")
+        applies = reject_reason(F.col("row_key"), F.col("delta")).isNull()
+        # One look at the deltas gives the increments and the marks of their batches.
+        rows = deltas.select("writer_id", "batch_id", "written_ts", F.inline(
+            F.array_compact(F.array(mark, F.when(applies, F.struct(unit, *values))))
+        ))
+        self._append(earliest_copies(rows, IDENTITY))
 
     def append_new_deltas(self, deltas: DataFrame) -> None:
         """Log a micro-batch of delivered deltas; same guarantees as
@@ -320,12 +343,17 @@ class CounterStore:
         """
         deltas = applicable(cells).select(*CELL, "delta")
         if not first_write:
-            logged = self.log().where((F.col("writer_id") == writer_id) & (F.col("batch_id") == batch_id))
+            version = self._version()
+            logged = self._log(version, self._generation()).unionByName(self._folded(version))
+            logged = logged.where((F.col("writer_id") == writer_id) & (F.col("batch_id") == batch_id) & (F.col("unit") != DELIVERED))
+            logged = earliest_copies(logged, IDENTITY)
             deltas = deltas.unionByName(logged.select(*CELL, (-F.col("delta")).alias("delta")))
         deltas = deltas.groupBy(*CELL).agg(to_long(wide_sum(F.col("delta"))).alias("delta")).where("delta <> 0")
         unit = F.concat(F.lit(f"c:{uuid.uuid4().hex}:"), F.to_json(F.array(*[F.col(c) for c in CELL])))
-        rows = deltas.select(
-            F.lit(batch_id).cast("bigint").alias("batch_id"), unit.alias("unit"), *CELL, "delta",
+        rows = deltas.select(unit.alias("unit"), *CELL, "delta").unionByName(
+            self.spark.range(1).select(F.lit(DELIVERED).alias("unit")), allowMissingColumns=True
+        ).select(
+            F.lit(batch_id).cast("bigint").alias("batch_id"), "unit", *CELL, "delta",
             F.lit(None).cast("timestamp").alias("written_ts"), F.lit(writer_id).alias("writer_id"),
         )
         self._append(rows)
@@ -347,21 +375,32 @@ class CounterStore:
         )
         # A few files per writer and call; adaptive execution still splits a
         # writer that holds many rows.
-        out.hint("rebalance", "writer_id").write.mode("append").partitionBy("writer_id").parquet(self.log_path)
+        out = out.hint("rebalance", "writer_id")
+        while True:
+            generation = self._generation()
+            out.write.mode("append").partitionBy("writer_id").parquet(f"{self.log_path}/{generation}")
+            # A fold that closed the generation meanwhile may have missed the rows.
+            if self._generation() == generation:
+                return
 
     # -- compaction -------------------------------------------------------
 
     def compact(self) -> str:
-        """Fold every logged increment into a new snapshot version and record the
-        log files it holds and, per writer, the last batch folded. The old version stays readable until
-        the commit. Returns the new version folder."""
-        # One listing of the log feeds both the new totals and the recorded
-        # progress, so a batch landing meanwhile is neither folded nor skipped.
-        log = self.log()
-        new_cells = self.totals(log)
-        logged = log.groupBy("writer_id").agg(F.max("batch_id").alias("last_batch_id"))
-        progress = (
-            self.progress().unionByName(logged)
-            .groupBy("writer_id").agg(F.max("last_batch_id").alias("last_batch_id"))
+        """Fold every logged increment into a new snapshot version, which records
+        how far each writer is folded. The old version stays readable. Returns
+        the new version folder."""
+        closed = self._generation()
+        self._create_generation(closed + 1)
+        self.spark.sql(f"ALTER TABLE {quote_identifier(self.table)} SET TBLPROPERTIES ('{GENERATION}' = '{closed + 1}')")
+        version, root = self._version(), f"{self.root.rstrip('/')}/folded"
+        order = ["writer_id", "batch_id"]
+        run = write_run(self.pending(closed), root, order)
+        folded = read_runs(self.spark, [run], LOG_DDL)
+        logged = folded.groupBy("writer_id").agg(
+            F.max("batch_id").alias("last_batch_id"), F.count_if(F.col("unit") == DELIVERED).alias("batches")
+        )
+        progress = self.progress(version).unionByName(logged).groupBy("writer_id").agg(
+            F.max("last_batch_id").alias("last_batch_id"), F.sum("batches").alias("batches")
         )
-        return self._commit(new_cells, progress, log.select("file").distinct())
+        runs = merge_runs(self.spark, [*read_list(self.spark, f"{version}/runs"), run], root, order, LOG_DDL)
+        return self._commit(self._totals(folded), progress, runs, closed + 1)

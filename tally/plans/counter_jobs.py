@@ -5,6 +5,7 @@ increments from streaming writers (``counter_deltas``), requested cells
 from __future__ import annotations
 
 import hashlib
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -79,25 +80,29 @@ def counter_snapshot_history(spark: SparkSession, data_dir: str) -> DataFrame:
     the increments at the end of every day on which some were written, and
     report for each snapshot version its cells and how far each writer was in it."""
     store = store_from_cells(spark, data_dir, "counter_snapshot_history")
-    day_of = F.floor(F.unix_micros("written_ts") / 86_400_000_000)
-    deltas = _deltas(spark, data_dir).withColumn("day", day_of)
-    days = [r.day for r in deltas.select("day").distinct().orderBy("day").collect()]
+    deltas = _deltas(spark, data_dir)
+    day_micros = 86_400_000_000
+    days = deltas.select(F.floor(F.unix_micros("written_ts") / day_micros).alias("day")).distinct().orderBy("day").collect()
     versions = []
-    for k, day in enumerate(days, 1):
-        store.write_batches(deltas.where(F.col("day") == day))
-        cells = spark.read.parquet(f"{store.compact()}/cells").count()
-        versions.append((k, day, cells))
-    versions = spark.createDataFrame(versions, "version bigint, day bigint, cells bigint")
-    # A batch counts from the day of its first row in every version that follows.
-    batches = deltas.groupBy("writer_id", "batch_id").agg(F.min("day").alias("day"))
-    since = batches.groupBy("writer_id", "day").agg(F.count(F.lit(1)).alias("n"), F.max("batch_id").alias("last"))
-    since = since.join(versions.select("version", "day"), "day")
-    held = since.select("writer_id", "n", "last", F.explode(F.sequence("version", F.lit(len(days)).cast("bigint"))).alias("version"))
-    progress = held.groupBy("version", "writer_id").agg(F.max("last").alias("last_batch_id"), F.sum("n").alias("batches"))
-    return progress.join(versions, "version").select(
-        "version", F.timestamp_micros((F.col("day") + 1) * 86_400_000_000).alias("folded_before"),
-        "writer_id", "last_batch_id", "batches", "cells",
-    )
+    for (day,) in days:
+        start, end = (F.timestamp_micros(F.lit((day + k) * day_micros)) for k in (0, 1))
+        store.write_batches(deltas.where((F.col("written_ts") >= start) & (F.col("written_ts") < end)))
+        versions.append((store.compact(), (day + 1) * day_micros))
+    return recorded_progress(store, versions)
+
+
+def recorded_progress(store: CounterStore, versions: list[tuple[str, int]]) -> DataFrame:
+    """What each snapshot version (its folder, and the microsecond of its fold) has
+    on record: its number of cells, and how far it says each writer was folded."""
+    none = "version BIGINT, folded_before TIMESTAMP, writer_id STRING, last_batch_id BIGINT, batches BIGINT, cells BIGINT"
+    history = [store.spark.createDataFrame([], none)]
+    for k, (version, instant) in enumerate(versions, 1):
+        cells = store.spark.read.parquet(f"{version}/cells").count()
+        history.append(store.progress(version).select(
+            F.lit(k).cast("bigint").alias("version"), F.timestamp_micros(F.lit(instant)).alias("folded_before"),
+            "writer_id", "last_batch_id", "batches", F.lit(cells).cast("bigint").alias("cells"),
+        ))
+    return reduce(DataFrame.unionByName, history)
 
 
 def counter_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,8 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tally.functions.text import body_tokens
 from tally.operators.counters import CounterStore, word_cells
-from tally.operators.text import sketch_sizes
 from tally.operators.events import first_deliveries, token_counts
+from tally.operators.runs import merge_runs, read_list, read_runs, write_list, write_run
+from tally.operators.text import sketch_sizes
 from tally.sources.tables import spread
 from tally.streaming.runner import (
     ensure_epoch_log,
@@ -26,6 +27,7 @@ INTERVAL_MICROS = 2_000_000
 INTERVAL_DDL = "interval_start TIMESTAMP, word STRING, n BIGINT"
 HOST_WORDS_DDL = "source_host STRING, word STRING, n BIGINT"
 DEDUP_DDL = "event_id BIGINT, source_host STRING, event_ts TIMESTAMP, first_arrival_ts TIMESTAMP, body BINARY"
+SEEN_DDL = "event_id BIGINT"
 SUMMARY_DDL = (
     "tokens BIGINT, sketch STRUCT<sketch: BINARY, maxItemsTracked: INT, itemDataType: STRING, "
     "itemDataTypeDDL: STRING>"
@@ -162,28 +164,31 @@ def start_event_dedup(events: DataFrame, out: str, checkpoint: str, trigger: dic
     """Pass each event once: per batch, the earliest delivery of each new
     event_id is appended; ids already written by earlier batches are skipped.
 
-    The output doubles as the set of seen ids, so it survives restarts; a
-    replayed batch rewrites only its own partition and skips ids of earlier
-    batches, so it emits the same rows again, never new duplicates. Each
-    batch reads only the parts of history near its own ids, so a late
-    redelivery adds a small part and not all that lies between.
+    The ids already written are kept in sorted runs that are merged as they
+    grow (:mod:`tally.operators.runs`), so a batch opens a few files however many
+    batches came before it, and of these only the parts near its own ids. Each
+    batch leaves its own list of runs; a replayed batch starts from the list of
+    the one before it and emits the same rows again, never new duplicates.
     """
-    spark = events.sparkSession
+    spark, seen_ids = events.sparkSession, f"{out}_seen"
     ensure_epoch_log(spark, out, DEDUP_DDL)
 
     def each_batch(batch: DataFrame, epoch: int) -> None:
-        batch = batch.persist()
+        batch, runs = batch.persist(), read_list(spark, f"{seen_ids}/lists/{epoch - 1}") if epoch else []
+        # The ranges are pushed into the Parquet scan, whose row-group
+        # statistics skip the rest of history.
+        near = F.lit(False)
+        for low, high in id_ranges(batch, "event_id"):
+            near = near | F.col("event_id").between(low, high)
+        seen = read_runs(spark, runs, SEEN_DDL).where(near)
+        fresh = first_deliveries(batch).join(seen, "event_id", "left_anti").persist()
         try:
-            # The ranges are pushed into the Parquet scan, whose row-group
-            # statistics (tight, since each batch is written sorted by id)
-            # skip the rest of history.
-            near = F.lit(False)
-            for low, high in id_ranges(batch, "event_id"):
-                near = near | F.col("event_id").between(low, high)
-            seen = read_epochs(spark, out, DEDUP_DDL).where((F.col("epoch") < epoch) & near).select("event_id")
-            fresh = first_deliveries(batch).join(seen, "event_id", "left_anti")
-            write_epoch(fresh.sortWithinPartitions("event_id"), out, epoch)
+            write_epoch(fresh, out, epoch)
+            runs.append(write_run(fresh.select("event_id"), seen_ids, ["event_id"]))
+            runs = merge_runs(spark, runs, seen_ids, ["event_id"], SEEN_DDL)
+            write_list(spark, runs, f"{seen_ids}/lists/{epoch}", mode="overwrite")
         finally:
+            fresh.unpersist()
             batch.unpersist()
 
     return start(events.writeStream.foreachBatch(each_batch), checkpoint, trigger)
