@@ -95,21 +95,38 @@ def as_text(v: Column) -> Column:
     return F.try_variant_get(v, "$", "string")
 
 
-def number_as_written(text: Column, name: str, number: Column) -> Column:
-    """The digits that ``text`` writes for its numeric field ``name``, such as
-    ``1.50`` or ``1e3``; parsing alone gives ``1.5`` and ``1000.0``."""
-    written = F.regexp_extract_all(text, F.lit(rf'"{name}"[ \t\n\r]*:[ \t\n\r]*(-?[0-9][0-9.eE+-]*)'), F.lit(1))
-    # An inner object may have a field of the same name.
-    same = F.filter(written, lambda t: t.try_cast("double") == F.try_variant_get(number, "$", "double"))
-    return F.coalesce(F.try_element_at(same, F.lit(-1)), as_text(number))
+#: The next number outside of strings (group 2), with all that precedes it (group 1).
+NEXT_NUMBER = r'''\G((?:[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?[0-9][0-9.eE+-]*+)'''
 
 
-def canonical_json(v: Column) -> Column:
-    """A variant as JSON text, equal for numbers of equal value: 1e2 and 100."""
-    exact = F.try_variant_get(v, "$", "decimal(38,18)")
-    plain = F.regexp_replace(exact.cast("string"), r"\.?0+$", "")
-    whole = (F.schema_of_variant(v) == "DOUBLE") & (exact.cast("double") == F.try_variant_get(v, "$", "double"))
-    return F.when(whole, plain).otherwise(F.to_json(v))
+def number_as_written(text: Column, name: str) -> Column:
+    """The digits that the JSON object ``text`` writes for its own numeric field
+    ``name``, such as ``1.50`` or ``1e3``; parsing alone gives ``1.5`` and ``1000.0``."""
+    quoted = F.regexp_replace(text, F.lit(NEXT_NUMBER), F.lit('$1"$2"'))
+    return F.try_variant_get(F.try_parse_json(quoted), f"$.{name}", "string")
+
+
+#: The normal form of the JSON object ``obj`` (a variant), as SQL text that views can
+#: hold as well: an array of ``key`` and ``json``, sorted by key, without nulls and
+#: the field ``{ignore}``. Values are serialized anew, so order, spacing and escaping
+#: do not matter at any depth. Numbers of up to 15 digits are written as doubles, so
+#: 100, 100.0 and 1e2 are the same; longer ones stay as exact as they were parsed.
+NORMAL_FIELDS_SQL = """
+transform(
+  transform(
+    map_entries(map_filter(try_variant_get(obj, '$', 'map<string,variant>'), (k, x) -> k <> '{ignore}' AND NOT is_variant_null(x))),
+    e -> struct(e.key, to_json(e.value) AS json)),
+  e -> struct(e.key, CASE WHEN e.json RLIKE '[0-9]' THEN
+    array_join(zip_with(regexp_extract_all(e.json, r'{number}', 1), regexp_extract_all(e.json, r'{number}', 2),
+      (before, n) -> before || CASE WHEN length(regexp_replace(n, '^-?[0.]*|[.]|0*(E.*)?$', '')) <= 15
+        THEN string(try_cast(n AS DOUBLE) + 0) ELSE n END), '') || regexp_replace(e.json, r'{number}', '')
+    ELSE e.json END AS json))
+""".replace("{number}", NEXT_NUMBER)
+
+
+def normal_fields_sql(ignore: str) -> str:
+    """:data:`NORMAL_FIELDS_SQL` without the field ``ignore``."""
+    return NORMAL_FIELDS_SQL.replace("{ignore}", ignore)
 
 
 def object_entries(obj: Column) -> Column:
@@ -122,24 +139,6 @@ def array_elements(arr: Column) -> Column:
     return F.try_variant_get(arr, "$", "array<variant>")
 
 
-def canonical_fields(obj: Column, ignore: list[str]) -> Column:
-    """Order-, spacing- and escaping-free form of an object's top-level fields.
-
-    An ``ARRAY<STRUCT<key, json>>`` sorted by key, leaving out JSON nulls
-    (absent equals null) and the ``ignore`` fields. Values are re-serialized
-    from the variant, so ``"\\u00e9"`` and ``"é"`` compare equal, numbers
-    compare by value and nested object keys are sorted. Arrays of structs can be grouped and compared.
-    """
-    ignored = F.array(*[F.lit(k) for k in ignore]) if ignore else F.array().cast("array<string>")
-    kept = F.map_filter(
-        object_entries(obj),
-        lambda k, x: ~F.array_contains(ignored, k) & ~F.is_variant_null(x),
-    )
-    return F.transform(
-        F.map_entries(kept), lambda e: F.struct(e["key"].alias("key"), canonical_json(e["value"]).alias("json"))
-    )
-
-
 def compact_record_json(name: Column, flag: Column) -> Column:
     """``{"name":N,"receiveTweets":F}`` with nulls written, no spaces; non-ASCII
     characters written as themselves, quotes, backslashes and control

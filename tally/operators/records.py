@@ -18,9 +18,9 @@ from tally.functions.json import (
     INTEGER_TYPES,
     allow_repeated_fields,
     as_text,
-    canonical_fields,
     compact_record_json,
     field,
+    normal_fields_sql,
     number_as_written,
     object_from_parses,
     variant_kind,
@@ -28,6 +28,8 @@ from tally.functions.json import (
 )
 
 FLAG = "receiveTweets"
+#: What tells records apart: every field but the flag, which is true wherever it passes.
+RECORD_KEY_SQL = normal_fields_sql(FLAG)
 
 
 def with_parsed(lines: DataFrame, json_col: str = "json") -> DataFrame:
@@ -79,7 +81,7 @@ def knows_state(obj: Column) -> Column:
 def flag_as_text(text: Column, flag: Column) -> Column:
     """The flag's content as text, a number as the line writes it."""
     number = variant_kind(flag).isin(*INTEGER_TYPES, *FRACTION_TYPES)
-    return F.when(number, number_as_written(text, FLAG, flag)).otherwise(as_text(flag))
+    return F.when(number, number_as_written(text, FLAG)).otherwise(as_text(flag))
 
 
 def flag_census(obj: Column, text: Column) -> tuple[Column, Column]:
@@ -145,11 +147,11 @@ def filter_opted_in(records: DataFrame) -> DataFrame:
 def distinct_records(records: DataFrame, count_col: str | None = "copies") -> DataFrame:
     """One row per distinct record, comparing every top-level field.
 
-    Absent equals null; field order, spacing and escaping do not matter;
-    the opt-in flag is left out (every passing flag means true). One group
+    Absent equals null; field order, spacing, escaping and the way a number is
+    written do not matter, in nested fields either; the opt-in flag is left out (every passing flag means true). One group
     per distinct record; partial aggregation keeps a very common record cheap.
     """
-    keyed = records.withColumn("record_key", canonical_fields(F.col("obj"), [FLAG]))
+    keyed = records.withColumn("record_key", F.expr(RECORD_KEY_SQL))
     aggs = [
         F.any_value(c).alias(c)
         for c in ["name", "knows_state", "friends", "lang", "followers"]
@@ -177,8 +179,10 @@ def optin_values(lines: DataFrame) -> DataFrame:
     return records_to_json(distinct, flag=F.lit(True))
 
 
-#: :func:`optin_values` over a Parquet table of lines, as the text of a view.
-OPTIN_VIEW_TEXT = """
+def optin_view_text(path: str) -> str:
+    """:func:`optin_values` over the Parquet table of lines at ``path``, as the text of a view."""
+    path = path.replace("`", "``")
+    return f"""
 SELECT to_json(named_struct('name', name, 'receiveTweets', true), map('ignoreNullFields', 'false')) AS value
 FROM (
   SELECT any_value(try_variant_get(obj, '$.name', 'string')) AS name
@@ -193,12 +197,5 @@ FROM (
       AND try_variant_get(two, '$[2]', 'variant') IS NULL)
   WHERE schema_of_variant(try_variant_get(obj, '$.receiveTweets', 'variant')) IN ('BOOLEAN', 'STRING')
     AND try_variant_get(obj, '$.receiveTweets', 'string') = 'true'
-  GROUP BY transform(
-    map_entries(map_filter(try_variant_get(obj, '$', 'map<string,variant>'),
-                           (k, x) -> k <> 'receiveTweets' AND NOT is_variant_null(x))),
-    e -> struct(e.key, CASE
-      WHEN schema_of_variant(e.value) = 'DOUBLE' AND
-           CAST(try_variant_get(e.value, '$', 'decimal(38,18)') AS DOUBLE) = try_variant_get(e.value, '$', 'double')
-      THEN regexp_replace(CAST(try_variant_get(e.value, '$', 'decimal(38,18)') AS STRING), '[.]?0+$', '')
-      ELSE to_json(e.value) END)))
+  GROUP BY {RECORD_KEY_SQL})
 """

@@ -26,12 +26,12 @@ from tally.operators.graph import connected_components, degrees, influence
 from tally.operators.history import periods
 from tally.operators.records import (
     FLAG,
-    OPTIN_VIEW_TEXT,
     distinct_records,
     flag_census,
     filter_opted_in,
     non_object_lines,
     optin_values,
+    optin_view_text,
     profile_records,
     with_parsed,
 )
@@ -168,8 +168,7 @@ def optin_sql_view(spark: SparkSession, data_dir: str, view: str = OPTIN_VIEW) -
     """Publish the opted-in values as temporary view ``view`` (replacing any of
     that name) and answer ``SELECT *`` over it with the name bound. The view
     follows its input: lines that land later are in later answers."""
-    path = table_path(data_dir, "profile_lines").replace("`", "``")
-    publish_live_view(spark, OPTIN_VIEW_TEXT.format(path=path), view)
+    publish_live_view(spark, optin_view_text(table_path(data_dir, "profile_lines")), view)
     return sql_query(spark, OPTIN_VIEW_SQL, view=view)
 
 

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tally.functions.json import canonical_fields, compact_record_json
-from tally.operators.records import FLAG, filter_opted_in, profile_records
+from tally.functions.json import compact_record_json
+from tally.operators.records import RECORD_KEY_SQL, filter_opted_in, profile_records
 from tally.streaming.runner import start
 
 
@@ -24,7 +24,7 @@ def start_optin_export(lines: DataFrame, out: str, checkpoint: str, trigger: dic
     so a replayed batch writes no duplicates.
     """
     opted = filter_opted_in(profile_records(lines))
-    keyed = opted.select(canonical_fields(F.col("obj"), [FLAG]).alias("record_key"), "name")
+    keyed = opted.select(F.expr(RECORD_KEY_SQL).alias("record_key"), "name")
     fresh = keyed.dropDuplicates(["record_key"])
     values = fresh.select(compact_record_json(F.col("name"), F.lit(True)).alias("value"))
     writer = values.writeStream.outputMode("append").format("json").option("path", out)

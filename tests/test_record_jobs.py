@@ -11,6 +11,7 @@ import pytest
 
 from tally.operators.history import periods
 from tally.plans import record_jobs as rj
+from tests.conftest import as_bag
 
 
 def _reject(token):
@@ -453,3 +454,39 @@ def test_influence_is_near_the_exact_solution(spark, sf_dir):
     got = {r.name: r.score for r in rj.friend_influence(spark, sf_dir).collect()}
     assert got.keys() == at.keys()
     assert max(abs(got[name] / exact[k] - 1) for name, k in at.items()) < 0.001
+
+
+def test_only_the_own_field_gives_the_number_as_written(spark, scratch):
+    lines = [
+        '{"name":"a","receiveTweets":1.50,"knows":{"receiveTweets":1.5}}',
+        r'{"name":"b \" 7, \"receiveTweets\":9","receiveTweets": -0.10 , "x":[5, {"receiveTweets":-0.1}]}',
+        '{"name":"c","receiveTweets":12345678901234567890123456789012345678901.0,"followers":3}',
+    ]
+    rows = [(i, x) for i, x in enumerate(lines)]
+    spark.createDataFrame(rows, "rec_id long, json string").write.parquet(scratch + "/profile_lines.parquet")
+    flags = {r.rec_id: r.flag for r in rj.profile_parse(spark, scratch).collect()}
+    assert flags == {0: "1.50", 1: "-0.10", 2: "12345678901234567890123456789012345678901.0"}
+    assert {r.value for r in rj.profile_flag_census(spark, scratch).collect()} == set(flags.values())
+
+
+def test_equal_numbers_make_equal_records_at_any_depth(spark, scratch):
+    """Each list holds spellings of one record; no two lists are equal."""
+    same = [
+        ['{"n":100}', '{"n":1e2}', '{ "n" : 100.0 }', '{"n":0.1E3}'],
+        ['{"n":"100"}'], ['{"n":"1e2"}'], ['{"n":100.5}', '{"n":1.005e2}'],
+        ['{"a":[1e25,{"b":0,"c":"x 1.0"}]}', '{"a":[10000000000000000000000000,{"c":"x 1.0","b":-0.0}]}'],
+        ['{"a":[1e25,{"b":0,"c":"x 1"}]}'], ['[1e-7]', '[0.0000001]'], ['[1e-30]', '[0.1e-29]'], ['[0]', '[0e5]'],
+        ["12345678901234567890123"], ["12345678901234567890124"], [r'"\\"', r'"\u005c"'], ['"1.0"'], ["1.0", "1"],
+    ]
+    lines = ['{"receiveTweets":%s,"x":%s,"name":"n%d"}' % (flag, x, k) for k, own in enumerate(same) for x in own for flag in ("true", '"true"')]
+    lines += [f'{{"name":"n0", "x":{x}, "receiveTweets":true}}' for own in same[1:] for x in own]
+    spark.createDataFrame(list(enumerate(lines)), "rec_id long, json string").write.parquet(scratch + "/profile_lines.parquet")
+    got = sorted((r.name, r.copies) for r in rj.optin_distinct(spark, scratch).collect())
+    want = [(f"n{k}", 2 * len(own)) for k, own in enumerate(same)] + [("n0", len(own)) for own in same[1:]]
+    assert got == sorted(want)
+    assert as_bag(rj.optin_sql_view(spark, scratch).collect()) == as_bag(rj.optin_json_export(spark, scratch).collect())
+
+
+def test_view_and_export_agree_on_odd_lines(spark):
+    odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    assert as_bag(rj.optin_sql_view(spark, odd).collect()) == as_bag(rj.optin_json_export(spark, odd).collect())
