@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -81,3 +81,30 @@ def int_mean(total: Column, n: Column) -> Column:
     """``total div n``, the integer quotient truncated toward zero
     (``-7 div 2 = -3``); NULL when ``n`` is 0."""
     return F.when(n != 0, F.call_function("div", total.cast("bigint"), n.cast("bigint")))
+
+
+def middle_sums(rows: DataFrame, key: str, value: str, bits: int = 17) -> DataFrame:
+    """``key, middle``: the sum of the two middle values of each key in ascending
+    order, which is twice the exact median (an odd number's middle value counts twice).
+
+    The median is found by radix selection: values are counted by all but their
+    last ``bits`` bits, and then, for the one or two cells that hold the middle,
+    value by value. Counting shrinks a hot key to its cells before the shuffle, so no
+    task sorts a key's rows. ``key`` has no nulls; values up to twice ``bits`` long
+    have at most ``2 ** bits`` cells."""
+    cell = F.shiftright(value, bits).alias("cell")
+
+    def holding(counts: DataFrame, group: list[str], order: str) -> tuple[DataFrame, Column, Column]:
+        window = Window.partitionBy(*group)
+        upto = F.sum("n").over(window.orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        return counts.withColumn("upto", upto), F.col("upto") - F.col("n"), F.sum("n").over(window)
+
+    cells, before, total = holding(rows.groupBy(key, cell).agg(F.count(F.lit(1)).alias("n")), [key], "cell")
+    ranks = F.array(F.expr("(total + 1) div 2"), F.expr("total div 2 + 1"))
+    wanted = cells.withColumn("total", total).select(key, "cell", "upto", "n", F.explode(ranks).alias("rank")).where(
+        (F.col("rank") > before) & (F.col("rank") <= F.col("upto"))
+    ).select(key, "cell", (F.col("rank") - before).alias("rank"))
+    near = rows.select(key, cell, value).join(wanted.select(key, "cell").distinct(), [key, "cell"], "left_semi")
+    values, before, _ = holding(near.groupBy(key, "cell", value).agg(F.count(F.lit(1)).alias("n")), [key, "cell"], value)
+    found = values.join(wanted, [key, "cell"]).where((F.col("rank") > before) & (F.col("rank") <= F.col("upto")))
+    return found.groupBy(key).agg(F.sum(value).alias("middle"))

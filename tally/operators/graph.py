@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from tally.workspace import materialize
@@ -97,3 +97,37 @@ def influence(links: DataFrame, src: str = "src", dst: str = "dst", follow: floa
         idle = watch.get["idle"]
         if watch.get["moved"] <= error * free:
             return scores.select("node", "score")
+
+
+def suggestions(links: DataFrame, k: int, src: str = "src", dst: str = "dst") -> DataFrame:
+    """``node, rank, suggested, common``: for each node the ``k`` others that most of
+    its targets link to but it does not itself; ties go to the smaller node.
+
+    The distinct links are stored, so that both sides of the join lie on a shuffle
+    and a node that very many link to is split over tasks; paths of two links are
+    counted per task before they are shuffled."""
+    edges = materialize(links.select(F.col(src).alias("a"), F.col(dst).alias("b")).where("a <> b").distinct(), "suggestions")
+    second = edges.select(F.col("a").alias("b"), F.col("b").alias("c"))
+    paths = edges.join(second, "b").where("a <> c").groupBy("a", "c").agg(F.count(F.lit(1)).alias("common"))
+    fresh = paths.join(edges.withColumnRenamed("b", "c"), ["a", "c"], "left_anti")
+    rank = F.row_number().over(Window.partitionBy("a").orderBy(F.desc("common"), "c"))
+    return fresh.withColumn("rank", rank).where(F.col("rank") <= k).select(
+        F.col("a").alias("node"), "rank", F.col("c").alias("suggested"), "common"
+    )
+
+
+def widest_reach(reach: DataFrame, k: int) -> list[tuple[str, int]]:
+    """Up to ``k`` nodes that together reach the most others, each picked for what no
+    earlier one reaches, with how many that are; ties go to the smaller node.
+
+    ``reach`` has one row per ``node`` and ``target``. After each pick, what is
+    left to reach is stored anew, so rounds get cheaper."""
+    left, picks = materialize(reach.select("node", "target").distinct(), "reach"), []
+    while len(picks) < k:
+        best = left.groupBy("node").agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), "node").first()
+        if best is None:
+            break
+        picks.append((best.node, best.n))
+        reached = left.where(F.col("node") == best.node).select("target")
+        left = materialize(left.join(reached, "target", "left_anti"), "reach")
+    return picks

@@ -14,6 +14,7 @@ has replaced stays readable for whoever holds the older list.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,11 +42,14 @@ def read_runs(spark: SparkSession, runs: list[Run], ddl: str) -> DataFrame:
     return spark.read.schema(ddl).parquet(*(r.path for r in runs))
 
 
-def merge_runs(spark: SparkSession, runs: list[Run], root: str, keys: list[str], ddl: str) -> list[Run]:
-    """Merge the newest runs as long as :data:`FAN` of them share a level."""
+def merge_runs(
+    spark: SparkSession, runs: list[Run], root: str, keys: list[str], ddl: str, condense: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> list[Run]:
+    """Merge the newest runs as long as :data:`FAN` of them share a level.
+    ``condense`` may put rows together that belong to one thing."""
     runs = list(runs)
     while len(runs) >= FAN and len({r.level for r in runs[-FAN:]}) == 1:
-        merged = write_run(read_runs(spark, runs[-FAN:], ddl), root, keys, runs[-1].level + 1)
+        merged = write_run(condense(read_runs(spark, runs[-FAN:], ddl)), root, keys, runs[-1].level + 1)
         runs[-FAN:] = [merged]
     return runs
 

@@ -8,11 +8,14 @@ costs one partial row per task, not one shuffled row per occurrence.
 from __future__ import annotations
 
 import math
+from unicodedata import normalize
 
-from pyspark.sql import DataFrame, Window
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tally.functions.text import file_tokens, split_lines, split_tokens
+from tally.workspace import materialize
 
 
 def explode_lines(df: DataFrame, id_col: str, content_col: str) -> DataFrame:
@@ -95,3 +98,55 @@ def sketch_sizes(phi: float, eps: float) -> tuple[int, int]:
     tracked = 1 << math.ceil(math.log2(3.5 / eps))
     k = math.ceil(1.0 / (phi - eps)) + 1
     return tracked, min(k, tracked)
+
+
+def caseless(text: Column) -> Column:
+    """A form that is equal for texts that match under Unicode's canonical caseless
+    matching: full case folding, composed and decomposed characters alike. Spark's
+    collations would also ignore zero-width characters."""
+
+    @F.pandas_udf("string")
+    def fold(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda t: normalize("NFD", normalize("NFD", t).casefold()), na_action="ignore")
+
+    return fold(text)
+
+
+def group_spellings(counts: DataFrame) -> DataFrame:
+    """``word, n, spellings`` from counts (``word, n``) of distinct spellings: the
+    most frequent one, the occurrences of all, and all of them, most frequent
+    first, ties in byte order. Only distinct spellings are folded and shuffled."""
+    own = F.array_sort(F.collect_list(F.struct((-F.col("n")).alias("rare"), "word")))
+    groups = counts.groupBy(caseless(F.col("word")).alias("form")).agg(F.sum("n").alias("n"), own.alias("own"))
+    return groups.select(F.col("own")[0]["word"].alias("word"), "n", F.transform("own", lambda s: s["word"]).alias("spellings"))
+
+
+def line_pairs(df: DataFrame, content_col: str) -> DataFrame:
+    """``first_word, second_word``: each non-empty token and the next one of its line."""
+    lines = df.select(F.explode(split_lines(content_col)).alias("line"))
+    words = lines.select(F.filter(split_tokens("line"), lambda t: t != "").alias("w")).where(F.size("w") > 1)
+    rest = F.size("w") - 1
+    return words.select(F.inline(F.arrays_zip(
+        F.slice("w", F.lit(1), rest).alias("first_word"), F.slice("w", F.lit(2), rest).alias("second_word")
+    )))
+
+
+def standout_pairs(pairs: DataFrame, k: int) -> DataFrame:
+    """The ``k`` distinct pairs that occur most above chance: ``rank, first_word,
+    second_word, n, first_n, second_n, score`` with ``score = n ln(n N / (first_n
+    second_n))``, the log-likelihood gained by taking the pair as one phrase.
+
+    Every pair is counted before any join. The counts are stored, so that both
+    sides of the joins lie on a shuffle, where a word with very many partners is
+    split over tasks."""
+    counts = materialize(pairs.groupBy("first_word", "second_word").agg(F.count(F.lit(1)).alias("n")), "phrases")
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    firsts, seconds = (
+        materialize(counts.groupBy(f"{side}_word").agg(F.sum("n").alias(f"{side}_n")), "phrases") for side in ("first", "second")
+    )
+    ratio = F.col("n") * F.lit(float(total)) / (F.col("first_n").cast("double") * F.col("second_n"))
+    scored = counts.join(firsts, "first_word").join(seconds, "second_word").withColumn("score", F.round(F.col("n") * F.ln(ratio), 6))
+    order = [F.desc("score"), F.asc("first_word"), F.asc("second_word")]
+    best = scored.orderBy(*order).limit(k)
+    rank = F.row_number().over(Window.orderBy(*order))
+    return best.select(rank.alias("rank"), "first_word", "second_word", "n", "first_n", "second_n", "score")

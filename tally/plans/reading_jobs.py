@@ -8,11 +8,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tally.operators.aggregates import count_rows, mean_by_key, mean_global
+from tally.operators.aggregates import count_rows, mean_by_key, mean_global, middle_sums
 from tally.operators.catalog import preview, publish_view, sql_query
 from tally.operators.sinks import read_json_lines, write_json_lines
 from tally.sources.tables import read_table, table_schema
-from tally.workspace import new_run_dir
+from tally.workspace import materialize, new_run_dir
 
 INPUT_TABLES = [
     "profile_lines", "text_files", "event_bodies", "counter_deltas",
@@ -22,6 +22,7 @@ QUANTILE_LEVELS = [0.01, 0.25, 0.5, 0.75, 0.99]
 # Rank error of percentile_approx is 1 / accuracy of N; 1e-4 is inside 1e-3.
 QUANTILE_ACCURACY = 10000
 READINGS_VIEW = "readings"
+OUTLIER_SPREADS = 5  # distance from the median beyond which a reading is an outlier
 MIN_VALUE_DEFAULT = -2147483648
 
 READINGS_BY_KEY_SQL = """
@@ -50,6 +51,22 @@ def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, counts)
 
 
+def key_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``pair_id, key, value, median, spread``: readings further from their key's
+    median than five times the median distance (``spread``) of its readings.
+
+    Medians are kept doubled and distances fourfold, as whole numbers."""
+    rows = _readings(spark, data_dir).where("value is not null").select(
+        "pair_id", "key", F.coalesce(F.concat(F.lit("="), "key"), F.lit("-")).alias("name"), F.col("value").cast("bigint").alias("value")
+    )
+    medians = materialize(middle_sums(rows, "name", "value"), "key_outliers")
+    rows = rows.join(medians, "name").withColumn("distance", F.abs(2 * F.col("value") - F.col("middle")))
+    spreads = materialize(middle_sums(rows, "name", "distance").withColumnRenamed("middle", "spread"), "key_outliers")
+    return rows.join(spreads, "name").where(2 * F.col("distance") > OUTLIER_SPREADS * F.col("spread")).select(
+        "pair_id", "key", F.col("value").cast("int").alias("value"), (F.col("middle") / 2).alias("median"), (F.col("spread") / 4).alias("spread")
+    )
+
+
 def key_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """``key, rows, with_value`` per key as stored (NULL keys form one group)."""
     return (
@@ -145,3 +162,11 @@ SELECT key, n, total,
        coalesce(CAST(CASE WHEN n <> 0 THEN (CASE WHEN total >= 0 THEN total // n ELSE -((-total) // n) END) END AS VARCHAR), 'null') AS report
 FROM s
 """
+
+KEY_OUTLIERS_SQL = """
+WITH m AS (SELECT key, median(value::DOUBLE) AS median FROM key_values WHERE value IS NOT NULL GROUP BY key),
+d AS (SELECT pair_id, k.key, value, median, abs(value - median) AS distance
+      FROM key_values k JOIN m ON k.key IS NOT DISTINCT FROM m.key WHERE value IS NOT NULL),
+s AS (SELECT key, median(distance) AS spread FROM d GROUP BY key)
+SELECT pair_id, d.key, value, median, spread FROM d JOIN s ON d.key IS NOT DISTINCT FROM s.key WHERE distance > 5 * spread
+"""

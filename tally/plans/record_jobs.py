@@ -22,8 +22,9 @@ from tally.functions.json import (
     variant_kind,
 )
 from tally.operators.catalog import ensure_namespace, list_tables, preview, publish_live_view, sql_query
-from tally.operators.graph import connected_components, degrees, influence
+from tally.operators.graph import connected_components, degrees, influence, suggestions, widest_reach
 from tally.operators.history import periods
+from tally.operators.loads import load_new_files
 from tally.operators.records import (
     FLAG,
     distinct_records,
@@ -46,6 +47,8 @@ from tally.workspace import materialize, new_name, new_run_dir
 HLL_LG_K = 14
 OPTIN_VIEW = "optin_records"
 OPTIN_TABLE = "optin_records"
+SUGGESTIONS = 10  # names suggested to each person
+SEEDS = 20  # people a campaign writes to
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -273,6 +276,72 @@ def optin_consent_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return periods(records, "name", "opted_in", "loaded_ts", "rec_id")
 
 
+def optin_load_ledger(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """``load_no, src_file, lines, corrupt, passing, exported``: take in the landing
+    files that ``store`` (a new one by default) has not seen, export their new
+    records, and return what each file has brought."""
+    lines = read_table(spark, data_dir, "profile_lines", ["src_file", "loaded_ts", "json"], cpu_heavy=True)
+    return load_new_files(lines, store or new_run_dir(spark, "optin_load"))
+
+
+def friend_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``name, rank, suggested, common``: the ten names that most of a person's
+    friends list but the person does not."""
+    return suggestions(_links(spark, data_dir), SUGGESTIONS, "name", "friend").withColumnRenamed("node", "name")
+
+
+def campaign_seeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``rank, name, new_names, total_names``: the 20 opted-in people to write to so
+    that the news reaches as many names as possible, each chosen for whom they and
+    their friends add to those reached before."""
+    records = _records(spark, data_dir).where(F.col("name").isNotNull())
+    people = records.groupBy("name").agg(F.max("opted_in").alias("opted")).where("opted")
+    reached = F.explode(F.concat(F.array("name"), F.coalesce("friends", F.array().cast("array<string>"))))
+    reach = records.select("name", reached.alias("target")).where("target is not null").join(people, "name", "left_semi")
+    picks, total = [], 0
+    for rank, (name, n) in enumerate(widest_reach(reach.withColumnRenamed("name", "node"), SEEDS), 1):
+        total += n
+        picks.append((rank, name, n, total))
+    return spark.createDataFrame(picks, "rank INT, name STRING, new_names BIGINT, total_names BIGINT")
+
+
+def without_withdrawn(records: DataFrame) -> DataFrame:
+    """``rec_id, name, friends, removed``: records (with ``loaded_ts`` and
+    ``opted_in``) without those of people who have withdrawn their consent, nor
+    their names in friend lists; ``removed`` counts the latter.
+
+    A name has withdrawn if some line of it opts in but its latest does not."""
+    latest = F.max_by("opted_in", F.struct("loaded_ts", "rec_id"))
+    people = records.where("name is not null").groupBy("name").agg(F.max("opted_in").alias("ever"), latest.alias("now"))
+    gone = materialize(people.where("ever and not now").select("name"), "withdrawn")
+    kept = records.join(gone, "name", "left_anti")
+    # Only lines that list a withdrawn friend are looked at again.
+    listed = kept.select("rec_id", F.explode(F.array_distinct("friends")).alias("name")).join(gone, "name", "left_semi")
+    listed = listed.groupBy("rec_id").agg(F.collect_list("name").alias("gone"))
+    left = F.filter("friends", lambda f: f.isNull() | ~F.array_contains("gone", f))
+    return kept.join(listed, "rec_id", "left").select(
+        "rec_id", "name", F.when(F.col("gone").isNull(), F.col("friends")).otherwise(left).alias("friends"),
+        F.when(F.col("gone").isNull(), 0).otherwise(F.size("friends") - F.size(left)).cast("bigint").alias("removed"),
+    )
+
+
+def consent_withdrawal_purge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the profile records and then purge the store of people who withdrew.
+
+    Readers use a view. It changes from the stored records to the purged ones in
+    one step, after which the table with the former is dropped, files and all."""
+    namespace = new_name("consent")
+    ensure_namespace(spark, namespace, new_run_dir(spark, "consent_withdrawal_purge"))
+    stored, purged, view = (f"{namespace}.{name}" for name in ("as_landed", "purged", "records"))
+    columns = ["rec_id", "loaded_ts", "name", "friends", "opted_in"]
+    _records(spark, data_dir, ["rec_id", "loaded_ts"]).select(*columns).write.saveAsTable(stored)
+    spark.sql(f"CREATE VIEW {view} AS SELECT * FROM {stored}")
+    without_withdrawn(spark.table(view)).write.saveAsTable(purged)
+    spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM {purged}")
+    spark.sql(f"DROP TABLE {stored}")
+    return spark.table(view)
+
+
 def approx_distinct_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row: HyperLogLog estimates of distinct names, and of distinct names
     and friends together, in one pass. Each task folds values into fixed-size

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tally.plans.counter_jobs import store_from_cells
 from tally.sources.tables import stream_table
+from tally.streaming import bursts as stream_bursts
 from tally.streaming import counters as stream_counters
 from tally.streaming import events as stream_events
 from tally.streaming import readings as stream_readings
@@ -20,6 +21,7 @@ from tally.workspace import new_run_dir
 
 TOP_PHI = 0.001
 TOP_EPS = 0.0001
+BURST_GAP_S = 600  # a silence of ten minutes ends a burst
 # Files admitted per micro-batch: a backlog of many files is worked off in
 # bounded batches instead of one batch holding everything.
 FILES_PER_TRIGGER = 64
@@ -156,3 +158,12 @@ def stream_event_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     drain(stream_events.start_arrivals(events, out, out + "_checkpoint", trigger_options()))
     log = read_epochs(spark, out, stream_events.ARRIVALS_DDL)
     return log.select(log.epoch.alias("batch_id"), "event_id", "arrival_ts", "body")
+
+
+def stream_host_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``source_host, burst_start, burst_end, deliveries, bytes``: when each host
+    sent without a silence of ten minutes, to spot outages of its agent."""
+    out = new_run_dir(spark, "stream_host_bursts")
+    events = stream_table(spark, data_dir, "event_bodies", FILES_PER_TRIGGER)
+    drain(stream_bursts.start_host_bursts(events, out, out + "_checkpoint", trigger_options(), BURST_GAP_S))
+    return stream_bursts.host_bursts(spark, out, BURST_GAP_S)

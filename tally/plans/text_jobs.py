@@ -16,7 +16,10 @@ from tally.operators.text import (
     count_by_value,
     explode_lines,
     explode_tokens,
+    group_spellings,
     heavy_hitters,
+    line_pairs,
+    standout_pairs,
     top_k,
     word_report,
 )
@@ -26,6 +29,7 @@ from tally.workspace import materialize
 
 TOP_TOKENS_K = 100
 KEYWORDS = 10  # words listed for each file
+PHRASES = 100
 HEAVY_PHI = 0.001
 HEAVY_EPS = 0.0001
 HLL_LG_K = 14  # sketch of 2^14 registers: relative standard error about 0.8 %
@@ -70,6 +74,18 @@ def file_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.withColumn("rank", rank).where(F.col("rank") <= KEYWORDS).select("file_id", "rank", "word", "tf", "df", "score")
 
 
+def word_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``word, n, spellings``: word counts in which forms that differ only in case
+    or Unicode composition are one word, under its most frequent spelling."""
+    return group_spellings(word_counts(spark, data_dir).where("word <> ''"))
+
+
+def text_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 100 two-word phrases whose words are next to each other far more often
+    than chance would have it."""
+    return standout_pairs(line_pairs(_text_files(spark, data_dir), "content"), PHRASES)
+
+
 def text_line_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per line: ``file_id, line_no, line`` (line text byte-exact)."""
     return explode_lines(_text_files(spark, data_dir), "file_id", "content")
@@ -216,3 +232,16 @@ SELECT file_id, CAST(row_number() OVER (PARTITION BY file_id ORDER BY score DESC
        word, tf, df, score
 FROM scored QUALIFY rank <= 10
 """
+
+TEXT_PHRASES_SQL = """
+WITH l AS (SELECT unnest(string_split(regexp_replace(content, '\\r\\n|\\r', chr(10), 'g'), chr(10))) AS line FROM text_files),
+w AS (SELECT list_filter(string_split(line, ' '), lambda t: t <> '') AS w FROM l),
+p AS (SELECT unnest(list_zip(w[:-2], w[2:])) AS p FROM w WHERE len(w) > 1),
+c AS (SELECT p[1] AS first_word, p[2] AS second_word, count(*) AS n FROM p GROUP BY ALL),
+t AS (SELECT *, sum(n) OVER (PARTITION BY first_word)::BIGINT AS first_n, sum(n) OVER (PARTITION BY second_word)::BIGINT AS second_n,
+             sum(n) OVER ()::DOUBLE AS total FROM c),
+s AS (SELECT *, round(n * ln(n * total / (first_n::DOUBLE * second_n)), 6) AS score FROM t)
+SELECT CAST(row_number() OVER (ORDER BY score DESC, first_word, second_word) AS INTEGER) AS rank,
+       first_word, second_word, n, first_n, second_n, score
+FROM s ORDER BY score DESC, first_word, second_word LIMIT 100
+"""
