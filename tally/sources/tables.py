@@ -6,8 +6,8 @@ columns, and filters written after the read are pushed into the scan.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.errors import PySparkAttributeError, PySparkNotImplementedError
 from pyspark.sql import DataFrame, SparkSession
@@ -73,12 +73,12 @@ def stream_table(
     must not infer it per batch.
     """
     path = table_path(data_dir, name)
-    schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema)
+    table = spark.read.parquet(path)
+    reader = spark.readStream.schema(table.schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if "://" not in path and os.path.isfile(path):
+    folder, file_name = path.rsplit("/", 1)
+    if [unquote(f).rsplit("/", 1)[1] for f in table.inputFiles()] == [file_name]:
         # A table stored as a single file: watch its folder, admitting only it.
-        folder, file_name = os.path.split(path)
         return reader.option("pathGlobFilter", file_name).parquet(folder)
     return reader.parquet(path)

@@ -92,3 +92,15 @@ def test_work_root_makes_a_local_folder_when_unset(scratch):
 
     root = work_root(Session())
     assert made and root.startswith(made[-1])
+
+
+def test_single_file_table_streams_from_any_store(spark, tiny_dir, scratch):
+    """A table named by a URI is told apart from a folder by Spark, not by the local file system."""
+    from tally.sources.tables import stream_table
+    from tally.streaming.runner import drain, trigger_options
+
+    n = spark.read.parquet(f"{tiny_dir}/key_values.parquet").count()
+    rows = stream_table(spark, f"file://{tiny_dir}", "key_values")
+    writer = rows.writeStream.format("parquet").option("path", scratch + "/out").option("checkpointLocation", scratch + "/ck")
+    drain(writer.trigger(**trigger_options(available_now=True)).start())
+    assert spark.read.parquet(scratch + "/out").count() == n
