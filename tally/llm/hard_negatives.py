@@ -30,6 +30,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tally.llm.blocks import arrays, search_blocks
 from tally.workspace import materialize
 
 #: Vectors of a leaf, and nodes under one node.
@@ -132,44 +133,17 @@ def _best(rows: DataFrame, asks: DataFrame, k: int, least: int, tree: int) -> Da
     """The best ``k`` rows of each ask and window, over all trees. An ask without
     ``scores`` wants rows of its own label, whatever they score; else rows of
     other labels, for each score from ``least`` percent of it to itself."""
-    length = F.size("vector").alias("length")
-    trees = rows.groupBy(length).agg(F.ceil(F.count(F.lit(1)) / tree).alias("trees"))
-    none = F.lit(None).cast("array<long>").alias("scores")
-    held = rows.select(length, "vec_id", "label", "vector", none, F.lit(False).alias("asks")).join(trees, "length")
-    held = held.withColumn("tree", F.pmod(F.xxhash64("vec_id"), "trees")).drop("trees")
-    sent = asks.select(length, "vec_id", "label", "vector", "scores", F.lit(True).alias("asks")).join(trees, "length")
-    sent = sent.withColumn("tree", F.explode(F.sequence(F.lit(0).cast("long"), F.col("trees") - 1))).drop("trees")
-    both = held.unionByName(sent).repartition("length", "tree").sortWithinPartitions("length", "tree", "asks")
-
-    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        current, parts, index = None, [], None
-        for batch in batches:
-            for name, own in batch.groupby(["length", "tree"], sort=False):
-                if name != current:
-                    current, parts, index = name, [], None
-                asking = own["asks"].to_numpy()
-                if not asking.all():
-                    parts.append(own[~asking])
-                if not asking.any():
-                    continue
-                if index is None:
-                    index = Tree(*_arrays(pd.concat(parts))) if parts else None
-                    parts = []
-                found = []
-                for anchor, label, vector, scores in zip(*_arrays(own[asking]), own["scores"][asking]):
-                    same = scores is None
-                    windows = [(-np.inf, np.inf)] if same else [(-(-least * int(s) // 100), int(s)) for s in scores]
-                    if index is not None:
-                        found += [(anchor, *x) for x in index.search(anchor, label, vector, same, windows, k)]
-                yield pd.DataFrame(found, columns=["anchor_id", "place", "vec_id", "score"])
+    def search(index: Tree, own: pd.DataFrame) -> pd.DataFrame:
+        found = []
+        for anchor, label, vector, scores in zip(*arrays(own, "vec_id", "label"), own["scores"]):
+            same = scores is None
+            windows = [(-np.inf, np.inf)] if same else [(-(-least * int(s) // 100), int(s)) for s in scores]
+            found += [(anchor, *x) for x in index.search(anchor, label, vector, same, windows, k)]
+        return pd.DataFrame(found, columns=["anchor_id", "place", "vec_id", "score"])
 
     order = Window.partitionBy("anchor_id", "place").orderBy(F.desc("score"), "vec_id")
-    found = both.mapInPandas(search, FOUND).withColumn("rank", F.row_number().over(order))
-    return found.where(F.col("rank") <= k)
-
-
-def _arrays(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    return rows["vec_id"].to_numpy(), rows["label"].to_numpy(), np.stack(rows["vector"].to_numpy()).astype(np.int64)
+    found = search_blocks(rows, asks, tree, lambda own: Tree(*arrays(own, "vec_id", "label")), search, FOUND)
+    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
 
 
 def mine(

@@ -4,11 +4,13 @@ are scanned for the highest product that a vector inside could reach, and the
 exact vectors are read in the order of that bound until no unread one can enter
 the best k.
 
-Queries meet every block in groups, so a task holds one block and one group of
-queries, and each block returns k rows per query. A vector that is null, or
-that has a null or non-finite component, takes no part. Vectors are compared
-with those of their own length only. Equal scores go to the smaller id; with
-fewer than k candidates all are returned. An empty table gives an empty result.
+Each vector is sent to one block, queries to every block, where they are streamed
+past it; a block returns k rows per query. A vector that is null, or that has a null
+or non-finite component, takes no part. Vectors are compared with those of their own
+length only. Equal scores go to the smaller id; with fewer than k candidates all are
+returned. Rows that share an id are candidates of their own, but a query id asks
+once, with the smallest of its vectors, and never finds itself. An empty table
+gives an empty result.
 """
 
 from __future__ import annotations
@@ -18,6 +20,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tally.llm.blocks import arrays, search_blocks
+
 #: Cells per dimension.
 CELLS = 16
 #: Exact vectors read before the bound is checked again.
@@ -46,9 +50,9 @@ class Approximation:
         return (queries @ centre.T + reach[:, None]) * (1 + 1e-12) + 1e-3
 
 
-def search_block(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, k: int) -> pd.DataFrame:
+def search_block(ids: np.ndarray, file: Approximation, query_ids: np.ndarray, queries: np.ndarray, k: int) -> pd.DataFrame:
     """Each query's best ``k`` rows of one block."""
-    file, found = Approximation(vectors), []
+    found = []
     for at in range(0, len(queries), 256):
         for query_id, query, bound in zip(query_ids[at:], queries[at : at + 256], file.bounds(queries[at : at + 256].astype(float))):
             bound[ids == query_id] = -np.inf
@@ -56,7 +60,7 @@ def search_block(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, qu
             order = order[: np.isfinite(bound).sum()]
             scores, kth, read = np.empty(0, np.int64), -np.inf, 0
             while read < len(order) and bound[order[read]] >= kth:
-                scores = np.concatenate((scores, vectors[order[read : read + STEP]] @ query))
+                scores = np.concatenate((scores, file.vectors[order[read : read + STEP]] @ query))
                 read = len(scores)
                 if read >= k:
                     kth = np.partition(scores, -k)[-k]
@@ -66,35 +70,21 @@ def search_block(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, qu
     return pd.concat(found)
 
 
-def top_products(
-    vectors: DataFrame, queries: DataFrame, k: int = 5, block: int = 4096, group: int = 1024
-) -> DataFrame:
+def top_products(vectors: DataFrame, queries: DataFrame, k: int = 5, block: int = 8192) -> DataFrame:
     """``query_id, rank, vec_id, score``: for each query its ``k`` highest inner
     products with the rows of other ids.
 
     Both tables have ``vec_id`` (long) and ``vector`` (array of longs). A block
-    has about ``block`` vectors, a group about ``group`` queries."""
-    blocks = max(1, -(-vectors.count() // block))
-    groups = max(1, -(-queries.count() // group))
-
-    def dealt(rows: DataFrame, own: str, count: int, other: str, others: int, asks: bool) -> DataFrame:
-        return rows.where(F.size("vector") > 0).select(
-            "vec_id", "vector", F.lit(asks).alias("asks"), F.size("vector").alias("length"),
-            F.pmod(F.xxhash64("vec_id"), F.lit(count)).alias(own),
-            F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(others - 1).cast("bigint"))).alias(other),
-        )
-
-    both = dealt(vectors, "block", blocks, "group", groups, False).unionByName(
-        dealt(queries, "group", groups, "block", blocks, True)
-    )
+    has about ``block`` vectors."""
 
-    def search(rows: pd.DataFrame) -> pd.DataFrame:
-        asks = rows["asks"].to_numpy()
-        if asks.all() or not asks.any():
-            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype=np.int64)
-        ids, all_vectors = rows["vec_id"].to_numpy(), np.stack(rows["vector"].to_numpy()).astype(np.int64)
-        return search_block(ids[~asks], all_vectors[~asks], ids[asks], all_vectors[asks], k)
+    def build(rows: pd.DataFrame) -> tuple[np.ndarray, Approximation]:
+        ids, held = arrays(rows, "vec_id")
+        return ids, Approximation(held)
 
-    found = both.groupBy("length", "block", "group").applyInPandas(search, "query_id long, vec_id long, score long")
+    queries = queries.groupBy("vec_id").agg(F.min("vector").alias("vector"))
+    found = search_blocks(
+        vectors.select("vec_id", "vector"), queries, block, build,
+        lambda own, asks: search_block(*own, *arrays(asks, "vec_id"), k), "query_id long, vec_id long, score long",
+    )
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -18,7 +18,7 @@ def test_equals_brute_force(spark):
     for q in range(0, 700, 50):
         order = sorted((i for i in range(700) if i != q), key=lambda i: (-scores[q, i], i))[:5]
         expected |= {(q, r + 1, i, int(scores[q, i])) for r, i in enumerate(order)}
-    for size in ({}, {"block": 90, "group": 4}):
+    for size in ({}, {"block": 90}):
         assert {tuple(r) for r in search.top_products(df, asked, **size).collect()} == expected
 
 
@@ -31,6 +31,13 @@ def test_odd_rows(spark):
     assert search.top_products(df, df.limit(0)).count() == 0
 
 
+def test_repeated_ids(spark):
+    rows = [(0, [1, 2]), (0, [1, 2]), (0, [9, 9]), (1, [3, 4]), (1, [3, 4]), (2, [1, 1])]
+    df = spark.createDataFrame(rows, "vec_id long, vector array<long>")
+    got = [tuple(r) for r in search.top_products(df, df.where("vec_id = 0")).orderBy("rank").collect()]
+    assert got == [(0, 1, 1, 11), (0, 2, 1, 11), (0, 3, 2, 3)]
+
+
 def test_whole(spark):
     rows = [([1.0, 2.0],), ([1.0, None],), ([float("nan")],), ([float("-inf")],), (None,), ([],)]
     df = spark.createDataFrame(rows, "v array<double>").select(search.whole(F.col("v")).alias("w"))
