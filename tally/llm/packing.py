@@ -35,10 +35,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tally.llm.text import portions
 from tally.llm.token_files import WordEncoder
 
 #: Tokens of a section.
 SECTION = 1 << 23
+#: Characters that are encoded at once, which bounds a worker's memory.
+AT_ONCE = 1 << 20
 #: Fillings that bin completion tries for a section.
 TRIES = 4000
 #: One in so many sequences of a section is packed again.
@@ -200,10 +203,11 @@ def _encoder(tokenizer: str) -> WordEncoder:
 
 
 def _sequences(pieces: list[tuple[int | None, int, int, bytes]], room: int, first: int) -> pd.DataFrame:
-    """Pack ``key, piece, start, ids`` and number the sequences from ``first``."""
+    """Pack ``key, piece, start, ids`` and number the sequences from ``first``.
+    Empties ``pieces``, so no piece is kept beside the sequence that holds it."""
     by_length = defaultdict(list)
-    for piece in pieces:
-        by_length[len(piece[3]) // 4].append(piece)
+    while pieces:
+        by_length[len(pieces[-1][3]) // 4].append(pieces.pop())
     counts = np.zeros(room + 1, np.int64)
     for n, some in by_length.items():
         counts[n] = len(some)
@@ -232,8 +236,9 @@ def _packed(pieces: Iterator[tuple[int | None, int, int, bytes]], room: int, run
         own.append(piece)
         size += len(piece[3]) // 4
         if size >= SECTION:
-            yield _sequences(own, room, first)
-            first, own, size = first + len(own), [], 0
+            packed = _sequences(own, room, first)
+            yield packed
+            first, size = first + len(packed), 0
     if own:
         yield _sequences(own, room, first)
 
@@ -249,7 +254,8 @@ def pack(docs: DataFrame, path: str, tokenizer: str, end: int, room: int = 2048,
     def encoded(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[int | None, int, int, bytes]]:
         encoder = _encoder(tokenizer)
         for batch in batches:
-            for k, ids in zip(batch["key"].astype(object), encoder.encode(batch["text"].tolist())):
+            coded = (ids for some in portions(batch["text"].tolist(), AT_ONCE) for ids in encoder.encode(some))
+            for k, ids in zip(batch["key"].astype(object), coded):
                 ids += close
                 cuts = [0, *range((len(ids) // 4 - 1) % room + 1, len(ids) // 4 + 1, room)]
                 for piece, (a, b) in enumerate(zip(cuts, cuts[1:])):
