@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tally.llm.text import once
+from tally.llm.text import once, running
+from tally.workspace import materialize
 
 SPANS = T.ArrayType(T.StructType([T.StructField("start", T.LongType()), T.StructField("end", T.LongType())]))
 LEDGER = T.StructType([
@@ -83,16 +84,17 @@ def find_spans(text: Column, rule: SecretRule) -> Column:
         F.transform(F.regexp_extract_all(text, pattern, F.lit(0)), lambda m: F.length(m)).alias("hit"),
         F.transform(F.regexp_extract_all(text, pattern, F.lit(rule.group)), lambda m: F.length(m)).alias("size"),
     )
-    begin = F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast(SPANS).alias("spans"))
 
-    def step(seen: Column, part: Column) -> Column:
-        start = seen["at"] + part["gap"]
-        end = start + F.coalesce(part["hit"], F.lit(0))
-        span = F.array(F.struct(start.alias("start"), end.alias("end")))
-        found = F.when(part["size"] >= rule.least, F.concat(seen["spans"], span)).otherwise(seen["spans"])
-        return F.struct(end.alias("at"), found.alias("spans"))
+    def place(before: Column, part: Column) -> Column:
+        start = before + part["gap"]
+        return F.when(part["size"] >= rule.least, F.struct(start.alias("start"), (start + part["hit"]).alias("end")))
 
-    spans = F.aggregate(parts, begin, step, lambda seen: seen["spans"])
+    def placed(parts: Column) -> Column:
+        lengths = F.transform(parts, lambda part: (part["gap"] + F.coalesce(part["hit"], F.lit(0))).cast("bigint"))
+        return F.filter(F.zip_with(running(lengths, lambda a, b: a + b), parts, place), lambda span: span.isNotNull())
+
+    # The one-element array binds the parts to a variable.
+    spans = F.flatten(F.transform(F.array(parts), placed))
     likely = F.lit(not rule.needs)
     for word in rule.needs:
         likely = likely | F.contains(text, F.lit(word))
@@ -140,16 +142,35 @@ def scan_versions(
     hits = hits.groupBy("blob").agg(F.sort_array(F.collect_list(F.struct(
         F.col("s.start").alias("start"), F.col("p.col1").alias("place"), F.col("p.col2").alias("kind"), F.col("s.end").alias("end"),
     ))).alias("findings"))
+    # Stored first, so that Spark knows their size: few findings go to the texts, not all texts to them.
+    hits = materialize(hits, "findings")
     held = docs.select(row, F.sha2(body, 256).alias("blob"))
     none = F.array().cast(hits.schema["findings"].dataType)
     return held.join(hits, "blob", "left").select("doc", F.coalesce("findings", none).alias("findings"))
 
 
-def masked(text: Column, findings: Column) -> Column:
-    """``text`` with an asterisk for every character of a finding."""
-    return F.aggregate(findings, text, lambda t, f: F.overlay(
-        t, F.repeat(F.lit("*"), (f["end"] - f["start"]).cast("int")), (f["start"] + 1).cast("int"), (f["end"] - f["start"]).cast("int")
-    ))
+def masked(text: Column, findings: Column, piece: int = 512) -> Column:
+    """``text`` with an asterisk for every character of a finding; ``findings``
+    are sorted and may overlap.
+
+    The text is cut into pieces once, so that what lies between two findings is
+    taken from the pieces around it and not looked for from the text's start."""
+    pieces = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{piece}}}"), F.lit(0))
+
+    def between(pieces: Column, start: Column, end: Column) -> Column:
+        first = F.floor(start / piece).cast("int")
+        around = F.array_join(F.slice(pieces, first + 1, F.floor(end / piece).cast("int") - first + 1), "")
+        return F.when(start < end, F.substring(around, (start - first * piece + 1).cast("int"), (end - start).cast("int"))).otherwise("")
+
+    def hidden(pieces: Column) -> Column:
+        ends = F.transform(findings, lambda f: f["end"])
+        parts = F.zip_with(running(ends, lambda a, b: F.greatest(a, b)), findings, lambda reached, f: F.concat(
+            between(pieces, reached, f["start"]), F.repeat(F.lit("*"), F.greatest(f["end"] - F.greatest(f["start"], reached), F.lit(0)).cast("int"))
+        ))
+        rest = between(pieces, F.coalesce(F.array_max(ends), F.lit(0)), F.length(text).cast("bigint"))
+        return F.concat(F.array_join(parts, ""), rest)
+
+    return F.get(F.transform(F.array(pieces), hidden), F.lit(0))
 
 
 def spans_text(findings: Column) -> Column:

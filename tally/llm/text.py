@@ -32,6 +32,30 @@ def once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def _running(values: Column, start: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    begin = F.struct(start.alias("at"), F.array().cast("array<bigint>").alias("all"))
+    return F.aggregate(
+        values, begin,
+        lambda seen, value: F.struct(combine(seen["at"], value).alias("at"), F.array_append(seen["all"], seen["at"]).alias("all")),
+        lambda seen: seen["all"],
+    )
+
+
+def running(values: Column, combine: Callable[[Column, Column], Column], run: int = 64) -> Column:
+    """For each element of an array of longs, what ``combine`` makes of 0 and all
+    elements before it, such as their sum.
+
+    Appending copies an array, so elements are combined in runs: their number,
+    and not its square, decides the cost of arrays up to some millions."""
+    zero = F.lit(0).cast("bigint")
+    runs = F.transform(F.array(values), lambda v: F.transform(
+        F.sequence(F.lit(0), F.greatest(F.lit(0), F.floor((F.size(v) - 1) / run).cast("int"))), lambda k: F.slice(v, k * run + 1, run)
+    ))
+    return F.flatten(F.flatten(F.transform(runs, lambda r: F.zip_with(
+        r, _running(F.transform(r, lambda own: F.aggregate(own, zero, combine)), zero, combine), lambda own, at: _running(own, at, combine)
+    ))))
+
+
 def portions(texts: list[str], chars: int) -> Iterator[list[str]]:
     """Consecutive texts of about ``chars`` characters together, or one longer text."""
     own, size = [], 0
