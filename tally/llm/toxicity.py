@@ -5,7 +5,8 @@ inside an exception phrase are dropped, and the weights are added up and divided
 by the length of the text.
 
 The lexicon holds beginnings of words and is learned from labelled texts, so it
-covers inflected forms and any language that the labels cover. A null or empty
+covers inflected forms and any language that the labels cover. The exceptions are
+learned as well: pairs of words that hold an entry but mark clean texts. A null or empty
 text scores 0, as does every text if no label marks a toxic one.
 """
 
@@ -14,7 +15,7 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import ahocorasick
 import numpy as np
@@ -31,9 +32,6 @@ FOLD = str.maketrans(
     {a: b for signs, b in LOOKALIKES for a in signs} | {c: " " for c in "\t\n\x0b\x0c\r\"#%&'()*+,-./:;<=>?[\\]^_`{}~«»“”‘’„…–—"}
 )
 
-#: Harmless phrases that hold an entry of the lexicon.
-EXCEPTIONS = ("clown fish", "trash can", "trash bin", "trash bag", "pond scum")
-
 
 def fold(text: str) -> str:
     """The folded text, words parted by spaces, with a space before the first.
@@ -44,11 +42,12 @@ def fold(text: str) -> str:
 @dataclass(frozen=True)
 class Lexicon:
     """Beginnings of folded words with their weights. A text whose weights make
-    up ``half`` of its length scores one half."""
+    up ``half`` of its length scores one half. Entries inside one of the
+    ``exceptions`` do not count."""
 
     weights: dict[str, float]
     half: float = 1.0
-    exceptions: Sequence[str] = field(default=EXCEPTIONS)
+    exceptions: Sequence[str] = ()
 
     def automaton(self) -> ahocorasick.Automaton:
         found = ahocorasick.Automaton()
@@ -69,11 +68,54 @@ def density(text: str | None, automaton: ahocorasick.Automaton) -> float:
     hits = [(end - size + 1, end, weight) for end, (size, weight) in automaton.iter(folded)]
     if not hits:
         return 0.0
-    spared = [(a, b) for a, b, weight in hits if weight is None]
-    total = sum(w for a, b, w in hits if w is not None and not any(x <= a and b <= y for x, y in spared))
+    # From the last end to the first; of equal ends, exceptions first. What matters
+    # is how far back the exceptions reach that end here or later.
+    total, spared = 0.0, len(folded)
+    for start, _, weight in sorted(hits, key=lambda h: (-h[1], h[2] is not None)):
+        if weight is None:
+            spared = min(spared, start)
+        elif start < spared:
+            total += weight
     return total / len(folded.split())
 
 
+def phrases(text: str, automaton: ahocorasick.Automaton) -> set[tuple[str, str | None]]:
+    """The entries found in ``text``, each alone and with the word before or after."""
+    folded = fold(text) + " "
+    found = set()
+    for last, (size, _) in automaton.iter(folded):
+        start, end = last - size + 1, folded.index(" ", last)
+        entry, before, after = folded[start + 1 : last + 1], folded.rfind(" ", 0, start), folded.find(" ", end + 1)
+        found.add((entry, None))
+        if 0 <= before < start - 1:
+            found.add((entry, folded[before + 1 : end]))
+        if after > end + 1:
+            found.add((entry, folded[start + 1 : after]))
+    return found
+
+
+def _exceptions(texts: DataFrame, weights: dict[str, float], n_clean: int, n_toxic: int, tried: int) -> list[str]:
+    """Phrases that are seen in clean texts far more often than their entry is."""
+    automaton = Lexicon(weights).automaton()
+    if not weights or not n_clean or not n_toxic:
+        return []
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            seen = Counter((*found, toxic) for text, toxic in zip(batch["text"], batch["toxic"]) for found in phrases(text, automaton))
+            yield pd.DataFrame([(e, p, n * (1 - toxic), n * toxic) for (e, p, toxic), n in seen.items()], columns=["entry", "phrase", "clean", "toxic"])
+
+    counts = texts.select("text", "toxic").mapInPandas(count, "entry string, phrase string, clean long, toxic long")
+    counts = counts.groupBy("entry", "phrase").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+    alone = counts.where("phrase is null").select("entry", (F.col("clean") / (F.col("clean") + F.col("toxic"))).alias("usual"))
+    clean, toxic, usual = F.col("clean"), F.col("toxic"), F.col("usual")
+    share = clean / (clean + toxic)
+    surprise = clean * F.log(share / usual) + F.when(toxic > 0, toxic * F.log((1 - share) / (1 - usual))).otherwise(0.0)
+    speaks_clean = (clean > 0) & (share > usual) & (clean / n_clean > toxic / n_toxic)
+    found = counts.where("phrase is not null").join(alone, "entry").where(speaks_clean & (surprise > math.log(tried)))
+    return sorted(r.phrase for r in found.select("phrase").distinct().collect())
+
+
 def _sample(labelled: DataFrame, most: int) -> DataFrame:
     """About ``most`` rows of each label, by a hash of the key."""
     counts = {r.toxic: r["count"] for r in labelled.groupBy("toxic").count().collect()}
@@ -85,13 +127,13 @@ def _sample(labelled: DataFrame, most: int) -> DataFrame:
 
 
 def learn(
-    docs: DataFrame, labels: DataFrame, key: str = "doc_id", most: int = 20_000, size: int = 20_000, tried: int = 100_000
+    docs: DataFrame, labels: DataFrame, key: str = "doc_id", most: int = 20_000, tried: int = 100_000
 ) -> Lexicon:
     """Learn a lexicon from ``labels`` (``key`` and ``toxic``, 0 or 1) of ``docs``.
 
-    At most about ``most`` labelled texts of each kind are read. The lexicon has
-    at most ``size`` entries, each of which would be a surprise by chance even
-    among ``tried`` candidates."""
+    At most about ``most`` labelled texts of each kind are read, which bounds the
+    lexicon too. Each entry or exception would be a surprise by chance even among
+    ``tried`` candidates."""
     known = labels.where(F.col("toxic").isin(0, 1) & F.col(key).isNotNull())
     chosen = _sample(known.select(F.col(key).alias("key"), F.col("toxic").cast("int").alias("toxic")), most)
     texts = docs.select(F.col(key).alias("key"), F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(chosen), "key")
@@ -117,10 +159,11 @@ def learn(
     best = (
         counts.groupBy("entry").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
         .withColumn("weight", odds).where((F.col("toxic") > 0) & (F.col("weight") > math.log(20)) & (surprise > math.log(tried)))
-        .orderBy(F.desc("toxic"), "entry").limit(size).collect()
+        .collect()
     )
     weights = _closed({r.entry: (r.toxic, r.weight) for r in best})
-    automaton = Lexicon(weights).automaton()
+    exceptions = _exceptions(texts, weights, n_clean, n_toxic, tried)
+    automaton = Lexicon(weights, exceptions=exceptions).automaton()
 
     @F.pandas_udf("double")
     def densities(batch: pd.Series) -> pd.Series:
@@ -128,7 +171,7 @@ def learn(
 
     # Two numbers for each text of the sample.
     pairs = texts.select("toxic", densities("text").alias("d")).collect()
-    return Lexicon(weights, _half([r.d for r in pairs], [r.toxic for r in pairs]))
+    return Lexicon(weights, _half([r.d for r in pairs], [r.toxic for r in pairs]), exceptions)
 
 
 def _closed(found: dict[str, tuple[int, float]]) -> dict[str, float]:

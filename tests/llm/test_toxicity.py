@@ -2,6 +2,7 @@
 All texts are made up for the tests."""
 
 import random
+import time
 
 from tally.llm import toxicity as tox
 
@@ -26,8 +27,18 @@ def test_learned_lexicon_on_held_out_texts(spark):
     assert all(r.score == 0 for r in scored if not r.text)
 
 
+def test_learned_exceptions(spark):
+    rows = [(i, f"you blorg nr{i}", 1) for i in range(100)] + [(i, f"good b1org soup nr{i}", 0) for i in range(100, 107)]
+    rows += [(i, f"good bread nr{i}", 0) for i in range(107, 500)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    lexicon = tox.learn(docs.drop("toxic"), docs.drop("text"))
+    assert {"biorg soup", "good biorg"} == set(lexicon.exceptions)
+    automaton = lexicon.automaton()
+    assert tox.density("a blorg soup", automaton) == 0 < tox.density("soup, you blorg", automaton)
+
+
 def test_folding_exceptions_and_length():
-    lexicon = tox.Lexicon({"ciown": 2.0, "idiot": 2.0})
+    lexicon = tox.Lexicon({"ciown": 2.0, "idiot": 2.0}, exceptions=["clown fish"])
     automaton = lexicon.automaton()
     of = lambda text: tox.density(text, automaton)
     assert of("you CLOWN") == of("you c1own") == of("you сl0wn") == of("you (clown") > 0
@@ -42,3 +53,28 @@ def test_no_labels(spark):
     labels = spark.createDataFrame([], "doc_id long, toxic int")
     lexicon = tox.learn(docs, labels)
     assert docs.select(tox.toxicity(docs.text, lexicon)).collect()[0][0] == 0
+
+
+def plain_density(text, lexicon):
+    """Every entry looked up at every place."""
+    folded = tox.fold(text)
+    at = lambda phrase: [(i, i + len(phrase)) for i in range(len(folded)) if folded.startswith(phrase, i)]
+    spared = [span for phrase in lexicon.exceptions for span in at(tox.fold(phrase))]
+    hits = [(a, b, w) for entry, w in lexicon.weights.items() for a, b in at(" " + entry)]
+    return sum(w for a, b, w in hits if not any(x <= a and b <= y for x, y in spared)) / max(1, len(folded.split()))
+
+
+def test_density_equals_plain_search():
+    lexicon = tox.Lexicon({"ab": 1.0, "ba": 2.0, "bab": 4.0}, exceptions=["ab ba", "b ab", "bab", "a ab ab"])
+    automaton, draw = lexicon.automaton(), random.Random(4)
+    for _ in range(3000):
+        text = "".join(draw.choices("ab ,", k=draw.randint(1, 40)))
+        assert tox.density(text, automaton) == plain_density(text, lexicon), text
+
+
+def test_text_full_of_hits():
+    """Hits and exceptions are merged, not compared pair by pair."""
+    automaton = tox.Lexicon({"idiot": 2.0}, exceptions=["idiot proof"]).automaton()
+    began = time.monotonic()
+    assert tox.density("idiot idiot proof " * 100_000, automaton) == 2 / 3
+    assert time.monotonic() - began < 5
