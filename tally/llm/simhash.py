@@ -1,15 +1,16 @@
 """Near-duplicate texts by SimHash: fingerprints of 64 bits, and the groups that
 links of at most a few differing bits join them into.
 
-Two fingerprints within ``distance`` bits agree on at least one of
-``distance + 1`` segments, so each distinct fingerprint is dealt out once per
-segment, by the segment's value. Where a value's fingerprints meet, they are
-sorted by segment and Gray rank and indexed as a tree: a node stands for a run
+Two fingerprints within ``distance`` bits differ in at most ``distance`` of the
+segments that all are cut into, so they agree on some choice of the others. Each
+distinct fingerprint is dealt out once per choice, by its bits there. Larger tables
+are cut into more segments: more choices, but longer keys that fewer share. Where
+a key's fingerprints meet, they are sorted by key and Gray rank and indexed as a tree: a node stands for a run
 of neighbours and keeps the bits that all of them share. The tree is joined
 with itself from the top, and a pair of nodes is dropped, with all pairs below
 it, once the shared bits alone differ in too many places.
 
-Copies share a fingerprint and are indexed once. A value that very many
+Copies share a fingerprint and are indexed once. A key that very many
 fingerprints share is cut into chunks that meet pairwise, so no task gets all of
 it, and a task reports one link per fingerprint rather than all pairs.
 
@@ -20,6 +21,8 @@ result.
 
 from __future__ import annotations
 
+from itertools import combinations
+
 import numpy as np
 import pandas as pd
 import xxhash
@@ -121,30 +124,37 @@ def link(codes: np.ndarray, segment: np.ndarray, distance: int) -> np.ndarray:
     return out
 
 
-def similar_groups(codes: DataFrame, distance: int = 4, bucket: int = 4096, most: int = 8192) -> DataFrame:
+def key_masks(number: int, distance: int, share: int) -> list[int]:
+    """Masks of bits, on one of which any two fingerprints within ``distance``
+    bits agree. They are as long as ``number`` evenly spread fingerprints need so
+    that about ``share`` of them, or fewer, agree on one mask's bits."""
+    parts = distance + 1
+    while parts < 2 * distance and number >> 64 * (parts - distance) // parts > share:
+        parts += 1
+    edge = [64 * k // parts for k in range(parts + 1)]
+    segments = [(1 << b) - (1 << a) for a, b in zip(edge, edge[1:])]
+    return [sum(chosen) for chosen in combinations(segments, parts - distance)]
+
+
+def similar_groups(codes: DataFrame, distance: int = 4, bucket: int = 4096, most: int = 8192, share: int = 4096) -> DataFrame:
     """``code, label`` for every distinct ``code`` that has a link; those that
     links connect share a label.
 
-    Segment values are dealt into tasks of about ``bucket`` fingerprints each;
-    a value with more than ``most`` is cut into chunks of that size."""
-    parts = distance + 1
-    edge = [64 * k // parts for k in range(parts + 1)]
-    cut = F.array(*(
-        F.struct(F.lit(k).alias("part"), F.shiftrightunsigned("code", edge[k]).bitwiseAND(F.lit((1 << (edge[k + 1] - edge[k])) - 1)).alias("value"))
-        for k in range(parts)
-    ))
-    dealt = codes.select("code", F.explode(cut).alias("s")).select(
-        "code", (F.col("s.part") * F.lit(1 << (64 // parts + 1)) + F.col("s.value")).alias("segment")
-    )
-    # One row per segment value, of which there are parts * 2 ** (64 / parts) at most.
-    counts = materialize(dealt.groupBy("segment").agg(F.count(F.lit(1)).alias("n")), "simhash")
-    total = counts.agg(F.sum("n")).first()[0] or 0
-    buckets = max(1, -(-total // bucket))
-    chunks = F.ceil(F.col("n") / most)
+    Keys are as long as :func:`key_masks` makes them for ``share``, and are dealt
+    into tasks of about ``bucket`` fingerprints each; a key with more than
+    ``most`` is cut into chunks of that size."""
+    number = codes.count()
+    masks = key_masks(number, distance, share)
+    # Keys are hashed. Fingerprints that meet by a clash are compared like others.
+    keys = F.array(*(F.xxhash64(F.lit(k), F.col("code").bitwiseAND(F.lit(m - 2**64 if m >> 63 else m))) for k, m in enumerate(masks)))
+    dealt = codes.select("code", F.explode(keys).alias("segment"))
+    # At most one row per ``most`` rows dealt.
+    crowded = materialize(dealt.groupBy("segment").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > most), "simhash")
+    buckets = max(1, -(-number * len(masks) // bucket))
+    chunks = F.coalesce(F.ceil(F.col("n") / most), F.lit(1))
     chunk = F.pmod(F.xxhash64("code"), chunks)
     other = F.explode(F.sequence(F.lit(0).cast("bigint"), chunks - 1))
-    tiles = dealt.join(F.broadcast(counts) if parts >= 4 else counts, "segment")
-    tiles = tiles.select("code", "segment", chunk.alias("own"), chunks.alias("chunks"), other.alias("other"))
+    tiles = dealt.join(crowded, "segment", "left").select("code", "segment", chunk.alias("own"), chunks.alias("chunks"), other.alias("other"))
     name = F.when(F.col("chunks") == 1, F.pmod(F.xxhash64("segment"), F.lit(buckets))).otherwise(
         F.xxhash64("segment", F.least("own", "other"), F.greatest("own", "other"))
     )

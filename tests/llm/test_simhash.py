@@ -59,16 +59,27 @@ def test_index_loses_no_link(spark):
         ours.setdefault(a, set()).add(i)
         plain.setdefault(b, set()).add(i)
     assert sorted(map(sorted, ours.values())) == sorted(map(sorted, plain.values()))
-    # Small limits make the operator cut shared segment values into chunks.
+    # Small limits make the operator cut crowded keys into chunks, or use longer keys.
     df = spark.createDataFrame([(c - 2**64 if c >= 2**63 else c,) for c in codes], "code long")
-    for most in (8, 8192):
-        got = {r.code % 2**64: r.label for r in simhash.similar_groups(df, bucket=64, most=most).collect()}
+    for most, share in ((8, 4096), (8192, 4096), (8192, 0)):
+        got = {r.code % 2**64: r.label for r in simhash.similar_groups(df, bucket=64, most=most, share=share).collect()}
         found = {}
         for i, c in enumerate(codes):
             found.setdefault(got.get(c, ("alone", i)), set()).add(i)
         assert sorted(map(sorted, found.values())) == sorted(map(sorted, plain.values()))
 
 
+def test_keys_grow_with_the_table():
+    draw = random.Random(7)
+    for number, bits in ((1000, 12), (10**8, 21), (10**11, 27)):
+        masks = simhash.key_masks(number, 4, 4096)
+        assert min(m.bit_count() for m in masks) in (bits - 1, bits)
+        for _ in range(300):
+            apart = sum(1 << b for b in draw.sample(range(64), 4))
+            assert any(not apart & m for m in masks)
+    assert simhash.key_masks(10**6, 0, 4096) == [2**64 - 1]
+
+
 def test_near_duplicates(spark):
     draw = random.Random(6)
     base = [" ".join(draw.choices("abcdefghijklmnop", k=200)) for _ in range(6)]
