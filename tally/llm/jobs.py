@@ -5,6 +5,7 @@ conversation, or query) what it did."""
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,16 +27,24 @@ def tokenizer_file(name: str, folder: str | None = None) -> bytes:
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality measurements, whether the base policy rejects it
-    and whether the current policy keeps it."""
-    ledger = quality.rule_ledger(read_table(spark, data_dir, "documents", ["doc_id", "text"]))
+    and whether the current policy keeps it, from a stored ledger."""
+    ledger = quality.store_ledger(read_table(spark, data_dir, "documents", ["doc_id", "text"]), new_run_dir(spark, "quality-ledger"))
     return ledger.select(
-        "doc.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        "key.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         (~quality.passes(quality.POLICIES["base"])).alias("base_failed"),
         quality.passes(quality.POLICIES["v1"]).alias("kept"),
         "failed_rules",
     )
 
 
+def quality_ablation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each policy version and each of its rules: how many documents fail the
+    rule, and how many the policy would keep without it. The texts are read once."""
+    ledger = quality.store_ledger(read_table(spark, data_dir, "documents", ["doc_id", "text"]), new_run_dir(spark, "quality-ledger"))
+    each = (quality.ablations(ledger, policy).select(F.lit(name).alias("policy"), "*") for name, policy in quality.POLICIES.items())
+    return reduce(DataFrame.unionByName, each)
+
+
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document holds secrets, scanned into a new ledger."""
     docs = read_table(spark, data_dir, "documents", ["doc_id", "text"])

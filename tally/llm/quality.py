@@ -1,7 +1,7 @@
 """Quality rules as a ledger: each rule is evaluated once per document, its
 outcome is kept as one bit beside the measurements, and policies are masks over
-those bits. A new policy version, or the question what a policy would keep
-without one of its rules, reads the ledger and never the texts.
+those bits. The ledger is stored without the texts: a new policy version, or the
+question what a policy would keep without one of its rules, reads only that.
 
 Null and blank texts measure zero everywhere (and so fail ``few_words``).
 Repeated rows are judged alike, row by row; an empty table gives an empty
@@ -86,6 +86,16 @@ def rule_ledger(docs: DataFrame, text: str = "text", rules: Sequence[tuple[str,
     return measured.withColumn("failed_rules", sum(bits, F.lit(0)).cast("bigint"))
 
 
+def store_ledger(docs: DataFrame, path: str, keys: Sequence[str] = ("doc_id",), text: str = "text") -> DataFrame:
+    """Evaluate the rules over ``docs``, append the outcome to the ledger at
+    ``path`` and return the ledger: ``key`` (a struct of the columns ``keys``),
+    the measurements and ``failed_rules``."""
+    ledger = rule_ledger(docs, text)
+    key = F.struct(*(F.col("doc")[k].alias(k) for k in keys)).alias("key")
+    ledger.select(key, *ledger.columns[1:]).write.mode("append").parquet(path)
+    return docs.sparkSession.read.parquet(path)
+
+
 def policy_mask(names: Sequence[str], rules: Sequence[tuple[str, str]] = RULES) -> int:
     """The bits of the named rules."""
     places = {name: k for k, (name, _) in enumerate(rules)}

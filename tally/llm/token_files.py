@@ -2,11 +2,12 @@
 
 Texts are encoded in ascending key order and cut into segments of whole
 documents. A segment is one row of a Parquet data set: its keys and lengths, a
-static frequency table, and blocks that share the table. A block is coded by a
+static frequency table with a checksum, and blocks that share the table. A block is coded by a
 range asymmetric numeral system with many interleaved states, one per lane, so
 each step codes a whole row of tokens at once. Every block carries checkpoints
 (all states and the place in the stream) from which decoding can start in its
-middle, and a checksum.
+middle, and a checksum over both. So a few documents are read without decoding
+the rest of their segment.
 
 A null text is an empty one, and every document ends with the end id, so no
 document is without tokens. Repeated rows are documents of their own; a null key
@@ -19,7 +20,7 @@ import os
 import re
 import zlib
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -53,8 +54,8 @@ LINE_START = re.compile(r"\n(?=\S)")
 #: A space that the tokenizer joins to white space before it.
 INNER_SPACE = re.compile(r" (?<=\s )(?!\S)")
 
-SCHEMA = """part int, segment int, first long, n_tokens long, keys array<long>, lengths array<long>,
-    scale int, ids array<int>, freqs array<int>,
+SCHEMA = """part int, segment int, first long, n_tokens long, first_key long, last_key long, keys array<long>, lengths array<long>,
+    scale int, ids array<int>, freqs array<int>, crc32 long,
     blocks array<struct<n_tokens:int, lanes:int, crc32:long, stream:binary, checkpoints:array<struct<step:int, at:int, states:binary>>>>"""
 
 
@@ -152,6 +153,19 @@ def frequencies(symbols: np.ndarray, n: int) -> tuple[int, np.ndarray]:
     return scale, freqs
 
 
+def _stream_checksum(stream: bytes, checkpoints: Iterable[dict]) -> int:
+    """Over the stream and all from which its decoding may start."""
+    crc = zlib.crc32(stream)
+    for mark in checkpoints:
+        crc = zlib.crc32(mark["states"], zlib.crc32(np.array([mark["step"], mark["at"]], "<i8").tobytes(), crc))
+    return crc
+
+
+def _table_checksum(*columns: Iterable[int]) -> int:
+    """Over what says which documents and ids a segment's symbols stand for."""
+    return zlib.crc32(b"".join(np.asarray(c).astype("<i8").tobytes() for c in columns))
+
+
 def encode_block(symbols: np.ndarray, freqs: np.ndarray, scale: int) -> dict:
     """Code the symbols from the last row of lanes to the first."""
     lanes = int(min(LANES, max(1, len(symbols) // EVERY)))
@@ -170,15 +184,16 @@ def encode_block(symbols: np.ndarray, freqs: np.ndarray, scale: int) -> dict:
         if step % EVERY == 0:
             marks.append((step, given, states.astype("<u8").tobytes()))
     stream = b"".join(c.tobytes() for c in reversed(chunks))
+    checkpoints = [{"step": s, "at": given - g, "states": x} for s, g, x in reversed(marks)]
     return {
-        "n_tokens": len(symbols), "lanes": lanes, "crc32": zlib.crc32(stream), "stream": stream,
-        "checkpoints": [{"step": s, "at": given - g, "states": x} for s, g, x in reversed(marks)],
+        "n_tokens": len(symbols), "lanes": lanes, "crc32": _stream_checksum(stream, checkpoints),
+        "stream": stream, "checkpoints": checkpoints,
     }
 
 
 def decode_block(block: dict, freqs: np.ndarray, scale: int, checkpoint: int = 0, steps: int | None = None) -> np.ndarray:
     """The symbols from a checkpoint on, for ``steps`` rows of lanes or to the end."""
-    if zlib.crc32(block["stream"]) != block["crc32"]:
+    if _stream_checksum(block["stream"], block["checkpoints"]) != block["crc32"]:
         raise ValueError("a block of token ids is damaged: its checksum differs")
     freq, start = freqs.astype(np.uint64), (np.cumsum(freqs) - freqs).astype(np.uint64)
     symbol_at = np.repeat(np.arange(len(freqs)), freqs)
@@ -201,6 +216,22 @@ def decode_block(block: dict, freqs: np.ndarray, scale: int, checkpoint: int = 0
     return np.concatenate(out) if out else np.empty(0, np.int64)
 
 
+def decode_range(blocks: Iterable[dict], freqs: np.ndarray, scale: int, first: int, end: int) -> np.ndarray:
+    """The symbols from ``first`` to before ``end``, each block decoded from the
+    last checkpoint before what is asked of it."""
+    found, at = [np.empty(0, np.int64)], 0
+    for block in blocks:
+        low, high = max(0, first - at), min(block["n_tokens"], end - at)
+        at += block["n_tokens"]
+        if low < high:
+            lanes = block["lanes"]
+            checkpoint = low // lanes // EVERY
+            step = checkpoint * EVERY
+            symbols = decode_block(block, freqs, scale, checkpoint, -(-high // lanes) - step)
+            found.append(symbols[low - step * lanes : high - step * lanes])
+    return np.concatenate(found)
+
+
 def _segment(keys: list, coded: list[bytes], part: int, number: int, first: int) -> dict:
     tokens = np.frombuffer(b"".join(coded), "<u4")
     ids = np.flatnonzero(np.bincount(tokens))
@@ -208,14 +239,20 @@ def _segment(keys: list, coded: list[bytes], part: int, number: int, first: int)
     place[ids] = np.arange(len(ids))
     symbols = place[tokens]
     scale, freqs = frequencies(symbols, len(ids))
+    lengths, known = [len(c) // 4 for c in coded], [k for k in keys if k is not None]
+    ids = ids.astype(np.uint32).view(np.int32)
     return {
         "part": part, "segment": number, "first": first, "n_tokens": len(tokens),
-        "keys": keys, "lengths": [len(c) // 4 for c in coded],
-        "scale": scale, "ids": ids.astype(np.uint32).view(np.int32), "freqs": freqs.astype(np.int32),
+        "first_key": known[0] if known else None, "last_key": known[-1] if known else None, "keys": keys, "lengths": lengths,
+        "scale": scale, "ids": ids, "freqs": freqs.astype(np.int32), "crc32": _table_checksum(known, lengths, ids, freqs),
         "blocks": [encode_block(symbols[k : k + BLOCK], freqs, scale) for k in range(0, len(symbols), BLOCK)],
     }
 
 
+def _frame(segment: dict) -> pd.DataFrame:
+    return pd.DataFrame([segment]).astype({"first_key": "Int64", "last_key": "Int64"})
+
+
 def write_tokens(docs: DataFrame, path: str, tokenizer: str, end: int, key: str = "doc_id", text: str = "text") -> None:
     """Encode ``docs`` and write segments under ``path``.
 
@@ -233,19 +270,22 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end: int, key: str
                 coded.append(ids + close)
                 size += len(coded[-1]) // 4
                 if size >= SEGMENT:
-                    yield pd.DataFrame([_segment(keys, coded, part, number, first)])
+                    yield _frame(_segment(keys, coded, part, number, first))
                     keys, coded, size, number, first = [], [], 0, number + 1, first + size
         if keys:
-            yield pd.DataFrame([_segment(keys, coded, part, number, first)])
+            yield _frame(_segment(keys, coded, part, number, first))
 
     rows = docs.select(F.col(key).cast("bigint").alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     rows = rows.repartitionByRange("key").sortWithinPartitions("key")
     rows.mapInPandas(segments, SCHEMA).write.parquet(path)
 
 
-def read_tokens(spark: SparkSession, path: str) -> DataFrame:
+def read_tokens(spark: SparkSession, path: str, keys: tuple[int, int] | None = None) -> DataFrame:
     """``key, start, tokens`` of every document: the number of ids before it and
-    its own ids as little-endian unsigned 32-bit integers."""
+    its own ids as little-endian unsigned 32-bit integers.
+
+    With ``keys``, a first and a last key, only documents from one to the other:
+    other segments are not read, and other documents hardly decoded."""
     stored = spark.read.schema(SCHEMA).parquet(path)
     # One row per task that wrote.
     parts = stored.groupBy("part").agg(F.sum("n_tokens").alias("n"))
@@ -255,15 +295,24 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     def documents(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row in batch.itertuples():
-                freqs = np.asarray(row.freqs)
-                symbols = [decode_block(b, freqs, row.scale) for b in row.blocks]
-                tokens = np.asarray(row.ids).view(np.uint32)[np.concatenate(symbols)].astype("<u4").tobytes()
+                freqs, own = np.asarray(row.freqs), pd.array(row.keys, "Int64")
+                if _table_checksum(own.dropna(), row.lengths, row.ids, freqs) != row.crc32:
+                    raise ValueError("a table of token ids is damaged: its checksum differs")
                 ends = np.cumsum(row.lengths)
                 starts = ends - row.lengths
+                if keys:  # they ascend, so that the chosen documents are neighbours
+                    chosen = np.flatnonzero(((own >= keys[0]) & (own <= keys[1])).fillna(False))
+                    own, starts, ends = own[chosen], starts[chosen], ends[chosen]
+                if not len(own):
+                    continue
+                symbols = decode_range(row.blocks, freqs, row.scale, starts[0], ends[-1])
+                tokens = np.asarray(row.ids).view(np.uint32)[symbols].astype("<u4").tobytes()
                 yield pd.DataFrame({
-                    "key": pd.array(row.keys, "Int64"), "part": row.part, "at": row.first + starts,
-                    "tokens": [tokens[4 * a : 4 * b] for a, b in zip(starts, ends)],
+                    "key": own, "part": row.part, "at": row.first + starts,
+                    "tokens": [tokens[4 * a : 4 * b] for a, b in zip(starts - starts[0], ends - starts[0])],
                 })
 
+    if keys:
+        stored = stored.where((F.col("last_key") >= keys[0]) & (F.col("first_key") <= keys[1]))
     docs = stored.mapInPandas(documents, "key long, part int, at long, tokens binary")
     return docs.join(F.broadcast(parts), "part").select("key", (F.col("at") + F.col("before")).alias("start"), "tokens")

@@ -30,6 +30,24 @@ def test_coder(n):
         assert (tf.decode_block(block, freqs, scale, k, 3) == symbols[at : at + 3 * block["lanes"]]).all()
     with pytest.raises(ValueError):
         tf.decode_block(block | {"stream": block["stream"] + b"\0"}, freqs, scale)
+    # A checkpoint with one bit changed on purpose.
+    first, *rest = block["checkpoints"]
+    states = bytes([first["states"][0] ^ 1]) + first["states"][1:]
+    with pytest.raises(ValueError, match="damaged"):
+        tf.decode_block(block | {"checkpoints": [first | {"states": states}, *rest]}, freqs, scale)
+
+
+def test_ranges_decode_from_checkpoints(monkeypatch):
+    draw = np.random.default_rng(9)
+    symbols = draw.integers(0, 50, 500_000)
+    scale, freqs = tf.frequencies(symbols, 50)
+    blocks = [tf.encode_block(part, freqs, scale) for part in np.split(symbols, [200_000, 390_000])]
+    for first, end in [(0, 0), (0, 1), (0, 500_000), (199_999, 200_001), (150_000, 450_000), (499_999, 500_000), (77, 78)]:
+        assert (tf.decode_range(blocks, freqs, scale, first, end) == symbols[first:end]).all()
+    decoded, whole = [], tf.decode_block
+    monkeypatch.setattr(tf, "decode_block", lambda *given: decoded.append(whole(*given)) or decoded[-1])
+    tf.decode_range(blocks, freqs, scale, 180_000, 180_010)
+    assert sum(map(len, decoded)) <= (tf.EVERY + 1) * blocks[0]["lanes"]
 
 
 def test_words_encode_like_whole_texts():
@@ -56,6 +74,9 @@ def test_files(spark, scratch):
         ids = plain.encode(text or "", add_special_tokens=False).ids + [2]
         assert (row.start, np.frombuffer(row.tokens, "<u4").tolist()) == (start, ids)
         start += len(ids)
+    some = sorted(tf.read_tokens(spark, scratch + "/tokens", (7, 150)).collect())
+    assert some == rows[7:151]
+    assert tf.read_tokens(spark, scratch + "/tokens", (1000, 2000)).count() == 0
     tf.write_tokens(docs.limit(0), scratch + "/none", tokenizer, 2)
     assert tf.read_tokens(spark, scratch + "/none").count() == 0
     odd = docs.limit(2).withColumn("doc_id", F.lit(None).cast("long"))
