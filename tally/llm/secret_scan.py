@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tally.llm.text import once, running
-from tally.workspace import materialize
 
 SPANS = T.ArrayType(T.StructType([T.StructField("start", T.LongType()), T.StructField("end", T.LongType())]))
 LEDGER = T.StructType([
@@ -142,8 +141,6 @@ def scan_versions(
     hits = hits.groupBy("blob").agg(F.sort_array(F.collect_list(F.struct(
         F.col("s.start").alias("start"), F.col("p.col1").alias("place"), F.col("p.col2").alias("kind"), F.col("s.end").alias("end"),
     ))).alias("findings"))
-    # Stored first, so that Spark knows their size: few findings go to the texts, not all texts to them.
-    hits = materialize(hits, "findings")
     held = docs.select(row, F.sha2(body, 256).alias("blob"))
     none = F.array().cast(hits.schema["findings"].dataType)
     return held.join(hits, "blob", "left").select("doc", F.coalesce("findings", none).alias("findings"))
