@@ -23,6 +23,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tally.workspace import materialize
+
 #: Signs and what they are read as. 1, l, i and ! can all stand for each other.
 LOOKALIKES = (
     ("0οо", "o"), ("1!|lіı", "i"), ("3еε", "e"), ("4@аα", "a"), ("5$ѕ", "s"), ("7τт", "t"), ("сϲ", "c"), ("рρ", "p"),
@@ -106,7 +108,8 @@ def _exceptions(texts: DataFrame, weights: dict[str, float], n_clean: int, n_tox
             yield pd.DataFrame([(e, p, n * (1 - toxic), n * toxic) for (e, p, toxic), n in seen.items()], columns=["entry", "phrase", "clean", "toxic"])
 
     counts = texts.select("text", "toxic").mapInPandas(count, "entry string, phrase string, clean long, toxic long")
-    counts = counts.groupBy("entry", "phrase").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+    # Stored, as both sides of the join below read it.
+    counts = materialize(counts.groupBy("entry", "phrase").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")), "toxicity")
     alone = counts.where("phrase is null").select("entry", (F.col("clean") / (F.col("clean") + F.col("toxic"))).alias("usual"))
     clean, toxic, usual = F.col("clean"), F.col("toxic"), F.col("usual")
     share = clean / (clean + toxic)
