@@ -57,6 +57,8 @@ PROGRESS_DDL = "writer_id STRING, last_batch_id BIGINT, batches BIGINT"
 DELIVERED = "b"
 #: Table property that names the generation open for writing.
 GENERATION = "tally.generation"
+#: Up to this many requested row keys are looked for while the snapshot is scanned.
+SCANNED_KEYS = 1000
 WORD_FAMILY = "data"
 WORD_QUALIFIER = "Counter"
 
@@ -206,6 +208,9 @@ class CounterStore:
             .bucketBy(buckets, *CELL)
             .sortBy(*CELL)
             .option("path", f"{version}/cells")
+            # Lets a lookup skip the buckets that lack its row keys.
+            .option("parquet.bloom.filter.enabled#row_key", "true")
+            .option("parquet.bloom.filter.adaptive.enabled", "true")
             .saveAsTable(staging)
         )
         self.spark.sql(f"DROP TABLE {quote_identifier(staging)}")
@@ -289,12 +294,25 @@ class CounterStore:
         """Current totals: snapshot plus pending increments, one row per cell."""
         return self._totals(self.pending())
 
-    def _totals(self, pending: DataFrame) -> DataFrame:
+    def lookup(self, requests: DataFrame) -> DataFrame:
+        """``requests`` (``row_key, family, qualifier`` and any other columns but
+        ``total``) with the current ``total`` of each cell, 0 for one that was never
+        stored or has a NULL in its name.
+
+        The row keys of a short list go into the scan of the snapshot, which then
+        reads only the parts that may hold them; a longer list is joined to all of it."""
+        keys = requests.select("row_key").where("row_key is not null").distinct().limit(SCANNED_KEYS + 1).collect()
+        wanted = F.lit(True) if len(keys) > SCANNED_KEYS else F.col("row_key").isin([k.row_key for k in keys])
+        found = requests.join(self._totals(self.pending(), wanted), CELL, "left")
+        return found.select(*(requests.columns), F.coalesce("total", F.lit(0).cast("bigint")).alias("total"))
+
+    def _totals(self, pending: DataFrame, wanted: Column | None = None) -> DataFrame:
         """Pending increments are summed per cell and joined to the snapshot on
         the cell, which is the snapshot's bucketing: only the pending side is
-        shuffled, however large the snapshot grows."""
-        pending = pending.where(F.col("unit") != DELIVERED).groupBy(*CELL).agg(wide_sum(F.col("delta")).alias("delta"))
-        joined = self.snapshot().join(pending, CELL, "full_outer")
+        shuffled, however large the snapshot grows. ``wanted`` may restrict the cells."""
+        wanted = F.lit(True) if wanted is None else wanted
+        pending = pending.where((F.col("unit") != DELIVERED) & wanted).groupBy(*CELL).agg(wide_sum(F.col("delta")).alias("delta"))
+        joined = self.snapshot().where(wanted).join(pending, CELL, "full_outer")
         total = F.coalesce(F.col("total"), F.lit(0)).cast("decimal(38,0)") + F.coalesce(F.col("delta"), F.lit(0))
         return joined.select(*CELL, to_long(total).alias("total"))
 

@@ -31,8 +31,9 @@ def read_ledger(spark: SparkSession, store: str) -> DataFrame:
 
 
 def read_exported(spark: SparkSession, store: str) -> DataFrame:
-    """``value``: every exported record."""
-    return read_epochs(spark, f"{store}/export", "value STRING").select("value")
+    """``value``: every record that a finished load exported."""
+    finished = read_ledger(spark, store).select(F.col("load_no").alias("epoch"))
+    return read_epochs(spark, f"{store}/export", "value STRING").join(finished, "epoch", "left_semi").select("value")
 
 
 def load_new_files(lines: DataFrame, store: str) -> DataFrame:

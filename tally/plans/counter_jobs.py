@@ -159,6 +159,22 @@ def counter_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def counter_live_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``lookup_id, row_key, family, qualifier, total``: what each requested cell
+    holds now, after a fold and with the increments logged since; one row per request.
+
+    The increments up to the middle of their time are folded, so that both parts of
+    the store answer."""
+    store, deltas = store_from_cells(spark, data_dir, "counter_live_lookup"), _deltas(spark, data_dir)
+    written = F.unix_micros("written_ts")
+    span = deltas.agg(F.min(written).alias("first"), F.max(written).alias("last")).first()
+    early = F.coalesce(written <= ((span["first"] or 0) + (span["last"] or 0)) // 2, F.lit(True))
+    store.write_batches(deltas.where(early))
+    store.compact()
+    store.write_batches(deltas.where(~early))
+    return store.lookup(read_table(spark, data_dir, "lookup_keys", ["lookup_id", *CELL]))
+
+
 def counter_row_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """``row_key, family, counters, n_counters``: each row's qualifiers and
     totals as one map. A row holds a handful of qualifiers, so each group's
@@ -319,6 +335,12 @@ FROM lookup_keys l LEFT JOIN counter_cells c
   ON l.row_key = c.row_key AND l.family = c.family AND l.qualifier = c.qualifier
 """
 
+COUNTER_LIVE_LOOKUP_SQL = _APPLIED + """
+SELECT l.lookup_id, l.row_key, l.family, l.qualifier, coalesce(sum(s.total), 0)::BIGINT AS total
+FROM lookup_keys l LEFT JOIN s ON l.row_key = s.row_key AND l.family = s.family AND l.qualifier = s.qualifier
+GROUP BY ALL
+"""
+
 USER_ACTIVITY_VIEW_SQL = """
 SELECT row_key AS "user",
   max(total) FILTER (WHERE family = 'data' AND qualifier = 'views') AS total_views,

@@ -21,10 +21,10 @@ from tally.functions.json import (
     report_type,
     variant_kind,
 )
-from tally.operators.catalog import ensure_namespace, list_tables, preview, publish_live_view, sql_query
+from tally.operators.catalog import ensure_namespace, list_tables, preview, publish_live_view, publish_view, sql_query
 from tally.operators.graph import connected_components, degrees, influence, suggestions, widest_reach
 from tally.operators.history import periods
-from tally.operators.loads import load_new_files
+from tally.operators.loads import load_new_files, read_exported
 from tally.operators.records import (
     FLAG,
     distinct_records,
@@ -284,6 +284,16 @@ def optin_load_ledger(spark: SparkSession, data_dir: str, store: str | None = No
     return load_new_files(lines, store or new_run_dir(spark, "optin_load"))
 
 
+def optin_stored_view(spark: SparkSession, data_dir: str, store: str | None = None, view: str = "optin_stored") -> DataFrame:
+    """The same records as :func:`optin_sql_view` from a view that does not compute
+    them anew for each query: a refresh parses only the landing files that ``store``
+    (a new one by default) has not seen, and adds the records that they bring."""
+    store = store or new_run_dir(spark, "optin_stored_view")
+    load_new_files(read_table(spark, data_dir, "profile_lines", ["src_file", "loaded_ts", "json"], cpu_heavy=True), store)
+    publish_view(read_exported(spark, store), view)
+    return sql_query(spark, OPTIN_VIEW_SQL, view=view)
+
+
 def friend_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """``name, rank, suggested, common``: the ten names that most of a person's
     friends list but the person does not."""
