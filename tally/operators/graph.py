@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tally.workspace import materialize
 
+LONG_LIST = 200  # targets above which paths through a node are not followed one by one
 
 def degrees(links: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """Per node: ``out_degree`` (distinct targets) and ``in_degree`` (distinct
@@ -99,23 +100,59 @@ def influence(links: DataFrame, src: str = "src", dst: str = "dst", follow: floa
             return scores.select("node", "score")
 
 
-def suggestions(links: DataFrame, k: int, src: str = "src", dst: str = "dst") -> DataFrame:
+def suggestions(links: DataFrame, k: int, src: str = "src", dst: str = "dst", long_list: int = LONG_LIST) -> DataFrame:
     """``node, rank, suggested, common``: for each node the ``k`` others that most of
     its targets link to but it does not itself; ties go to the smaller node.
 
     The distinct links are stored, so that both sides of the join lie on a shuffle
     and a node that very many link to is split over tasks; paths of two links are
-    counted per task before they are shuffled."""
+    counted per task before they are shuffled. Paths through a node with more than
+    ``long_list`` targets are counted without being followed one by one (see
+    :func:`_leading`), so the work grows with the links, not with their square."""
     edges = materialize(links.select(F.col(src).alias("a"), F.col(dst).alias("b")).where("a <> b").distinct(), "suggestions")
-    second = edges.select(F.col("a").alias("b"), F.col("b").alias("c"))
+    sizes = edges.groupBy("a").agg(F.count(F.lit(1)).alias("out"))
+    long = materialize(sizes.where(F.col("out") > long_list).select(F.col("a").alias("b")), "suggestions")
+    # The nodes with long lists that a node links to, and those that link to it.
+    follows = edges.join(long, "b").groupBy("a").agg(F.sort_array(F.collect_list("b")).alias("follows"))
+    # Besides k nodes, a node may find itself and its own targets in front; rounded up to a power of two.
+    room = F.pow(F.lit(2), F.ceil(F.log2(F.col("out") + k + 1))).cast("bigint")
+    follows = materialize(follows.join(sizes, "a").select("a", "follows", room.alias("room")), "suggestions")
+    listed = edges.join(long.withColumnRenamed("b", "a"), "a").groupBy(F.col("b").alias("c")).agg(F.sort_array(F.collect_list("a")).alias("listed"))
+    listed = materialize(listed, "suggestions")
+
+    second = edges.join(long.withColumnRenamed("b", "a"), "a", "left_anti").select(F.col("a").alias("b"), F.col("b").alias("c"))
     paths = edges.join(second, "b").where("a <> c").groupBy("a", "c").agg(F.count(F.lit(1)).alias("common"))
-    fresh = paths.join(edges.withColumnRenamed("b", "c"), ["a", "c"], "left_anti")
+    more = F.greatest(F.size(F.array_intersect("follows", "listed")), F.lit(0))
+    paths = paths.join(follows, "a", "left").join(listed, "c", "left").select("a", "c", (F.col("common") + more).alias("common"))
+    # A node found both ways has its full count among the paths.
+    found = paths.unionByName(_leading(follows, listed).where("a <> c")).groupBy("a", "c").agg(F.max("common").alias("common"))
+    fresh = found.join(edges.withColumnRenamed("b", "c"), ["a", "c"], "left_anti")
     rank = F.row_number().over(Window.partitionBy("a").orderBy(F.desc("common"), "c"))
     return fresh.withColumn("rank", rank).where(F.col("rank") <= k).select(
         F.col("a").alias("node"), "rank", F.col("c").alias("suggested"), "common"
     )
 
 
+def _leading(follows: DataFrame, listed: DataFrame) -> DataFrame:
+    """``a, c, common``: for each node ``a`` the first ``room`` nodes ``c`` by how many
+    of the long lists that ``a`` follows they stand in, ties to the smaller node.
+
+    Nodes that follow the same lists share one ranking, and nodes that stand in the
+    same lists share one count, so only the front of each such group is looked at."""
+    circles = follows.select("follows", "room").distinct().withColumn("b", F.explode("follows"))
+    groups = listed.groupBy("listed").agg(F.count(F.lit(1)).alias("n")).withColumn("b", F.explode("listed"))
+    common = circles.join(groups, "b").groupBy("follows", "room", "listed", "n").agg(F.count(F.lit(1)).alias("common"))
+    # Groups that come after enough nodes with higher counts are left out.
+    higher = Window.partitionBy("follows", "room").orderBy(F.desc("common")).rangeBetween(Window.unboundedPreceding, -1)
+    common = common.withColumn("ahead", F.coalesce(F.sum("n").over(higher), F.lit(0))).where("ahead < room")
+    deepest = follows.agg(F.max("room")).first()[0] or 0
+    place = F.row_number().over(Window.partitionBy("listed").orderBy("c"))
+    fronts = listed.withColumn("place", place).where(F.col("place") <= deepest)
+    rank = F.row_number().over(Window.partitionBy("follows", "room").orderBy(F.desc("common"), "c"))
+    ranked = common.join(fronts, "listed").where("place <= room").withColumn("rank", rank).where("rank <= room")
+    return follows.join(ranked.select("follows", "room", "c", "common"), ["follows", "room"]).select("a", "c", "common")
+
+
 def widest_reach(reach: DataFrame, k: int) -> list[tuple[str, int]]:
     """Up to ``k`` nodes that together reach the most others, each picked for what no
     earlier one reaches, with how many that are; ties go to the smaller node.
