@@ -24,6 +24,7 @@ from tally.streaming.runner import (
 )
 
 INTERVAL_MICROS = 2_000_000
+SPLIT_MARGIN = 4  # a micro-batch may be a single file of one row group
 INTERVAL_DDL = "interval_start TIMESTAMP, word STRING, n BIGINT"
 HOST_WORDS_DDL = "source_host STRING, word STRING, n BIGINT"
 DEDUP_DDL = "event_id BIGINT, source_host STRING, event_ts TIMESTAMP, first_arrival_ts TIMESTAMP, body BINARY"
@@ -58,7 +59,7 @@ def start_word_counter(
     def each_batch(batch: DataFrame, epoch: int) -> None:
         nonlocal started
         # Only the first batch after a start can be one that was written before.
-        store.put_batch(writer_id, epoch, word_cells(token_counts(spread(batch))), first_write=started)
+        store.put_batch(writer_id, epoch, word_cells(token_counts(spread(batch, margin=SPLIT_MARGIN))), first_write=started)
         started = True
         if compact_every and (epoch + 1) % compact_every == 0:
             store.compact()
@@ -77,7 +78,7 @@ def start_batch_counts(events: DataFrame, out: str, checkpoint: str, trigger: di
     ensure_epoch_log(spark, out, BATCH_COUNTS_DDL)
 
     def each_batch(batch: DataFrame, epoch: int) -> None:
-        write_epoch(token_counts(spread(batch)), out, epoch)
+        write_epoch(token_counts(spread(batch, margin=SPLIT_MARGIN)), out, epoch)
 
     return start(events.select("body").writeStream.foreachBatch(each_batch), checkpoint, trigger)
 
@@ -109,7 +110,7 @@ def start_interval_counts(events: DataFrame, out: str, checkpoint: str, trigger:
     ensure_epoch_log(spark, out, INTERVAL_DDL)
 
     def each_batch(batch: DataFrame, epoch: int) -> None:
-        tokens = spread(batch).select(
+        tokens = spread(batch, margin=SPLIT_MARGIN).select(
             interval_start(F.col("arrival_ts")).alias("interval_start"),
             F.explode(body_tokens("body")).alias("word"),
         )
@@ -233,7 +234,7 @@ def start_approx_top_words(
     tracked, _ = sketch_sizes(phi, eps)
 
     def each_batch(batch: DataFrame, epoch: int) -> None:
-        tokens = spread(batch).select(F.explode(body_tokens("body")).alias("w")).where(F.col("w") != "")
+        tokens = spread(batch, margin=SPLIT_MARGIN).select(F.explode(body_tokens("body")).alias("w")).where(F.col("w") != "")
         current = tokens.agg(
             F.count(F.lit(1)).alias("tokens"),
             F.expr(f"approx_top_k_accumulate(w, {tracked})").alias("sketch"),

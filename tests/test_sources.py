@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
-from tally.sources import scan_json_lines, scan_text, source_range, source_rows, stream_table
+from tally.sources import scan_json_lines, scan_text, source_range, source_rows, spread, stream_table
 from tally.operators.aggregates import count_rows
 from tally.workspace import new_run_dir, work_root
 
@@ -104,3 +105,15 @@ def test_single_file_table_streams_from_any_store(spark, tiny_dir, scratch):
     writer = rows.writeStream.format("parquet").option("path", scratch + "/out").option("checkpointLocation", scratch + "/ck")
     drain(writer.trigger(**trigger_options(available_now=True)).start())
     assert spark.read.parquet(scratch + "/out").count() == n
+
+
+def test_rows_of_one_row_group_are_spread_over_all_tasks(spark, scratch):
+    spark.range(20_000).selectExpr("uuid() AS id").coalesce(1).write.parquet(f"{scratch}/one")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "40000")
+    try:
+        one = spark.read.parquet(f"{scratch}/one")
+        assert one.rdd.getNumPartitions() > 8  # of which a single one holds all rows
+        rows = spread(one, 8, margin=4).groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert len(rows) == 8 and max(r["count"] for r in rows) < 5_000
