@@ -55,6 +55,8 @@ IDENTITY = ["writer_id", "batch_id", "unit"]
 PROGRESS_DDL = "writer_id STRING, last_batch_id BIGINT, batches BIGINT"
 #: The unit of a row that says that a batch was delivered, whatever it holds.
 DELIVERED = "b"
+#: What the units of per-batch counts start with.
+COUNTED = "c:"
 #: Table property that names the generation open for writing.
 GENERATION = "tally.generation"
 #: Up to this many requested row keys are looked for while the snapshot is scanned.
@@ -263,9 +265,13 @@ class CounterStore:
 
     def _log(self, version: str, last: int) -> DataFrame:
         """Every increment copy of the generations that ``version`` does not hold, up to ``last``."""
-        first = int(version.rsplit("/", 1)[1].split("-")[1])
         read = self.spark.read.schema(LOG_DDL)
-        return reduce(DataFrame.unionByName, (read.parquet(f"{self.log_path}/{n}") for n in range(first, last + 1)))
+        return reduce(DataFrame.unionByName, (read.parquet(f"{self.log_path}/{n}") for n in range(self._first(version), last + 1)))
+
+    @staticmethod
+    def _first(version: str) -> int:
+        """The first generation that ``version`` does not hold."""
+        return int(version.rsplit("/", 1)[1].split("-")[1])
 
     def _folded(self, version: str) -> DataFrame:
         return read_runs(self.spark, read_list(self.spark, f"{version}/runs"), LOG_DDL)
@@ -279,11 +285,18 @@ class CounterStore:
         of such batches."""
         # The version first: a fold in between then leaves its generations to be read.
         version = self._version()
-        log = self._log(version, self._generation() if last is None else last)
+        last = self._generation() if last is None else last
+        log = self._log(version, last)
         late = F.col("batch_id") <= F.col("last_batch_id")
         log = log.join(self.progress(version).drop("batches"), "writer_id", "left").withColumn("late", F.coalesce(late, F.lit(False)))
         span = log.where("late").agg(*(f(c).alias(f"{f.__name__}_{c}") for c in ("writer_id", "batch_id") for f in (F.min, F.max))).first()
-        fresh = earliest_copies(log.where("not late"), IDENTITY)
+        fresh = log.where("not late")
+        if self._first(version) == last:
+            # Counts of a batch are written once to a generation: copies lie in several, after a write met a fold.
+            counts = F.col("unit").startswith(COUNTED)
+            fresh = earliest_copies(fresh.where(~counts), IDENTITY).unionByName(fresh.where(counts).select(*IDENTITY, *CELL, "delta", "written_ts"))
+        else:
+            fresh = earliest_copies(fresh, IDENTITY)
         if span.min_batch_id is None:
             return fresh
         near = F.col("writer_id").between(span.min_writer_id, span.max_writer_id) & F.col("batch_id").between(span.min_batch_id, span.max_batch_id)
@@ -321,8 +334,7 @@ class CounterStore:
     def replace_snapshot(self, cells: DataFrame) -> None:
         """Make ``cells`` the stored totals, keeping the fold progress."""
         version = self._version()
-        first = int(version.rsplit("/", 1)[1].split("-")[1])
-        self._commit(cells, self.progress(version), read_list(self.spark, f"{version}/runs"), first)
+        self._commit(cells, self.progress(version), read_list(self.spark, f"{version}/runs"), self._first(version))
 
     def write_batches(self, deltas: DataFrame) -> None:
         """Log delivered deltas (``writer_id, batch_id, delta_id, row_key,
@@ -367,7 +379,7 @@ class CounterStore:
             logged = earliest_copies(logged, IDENTITY)
             deltas = deltas.unionByName(logged.select(*CELL, (-F.col("delta")).alias("delta")))
         deltas = deltas.groupBy(*CELL).agg(to_long(wide_sum(F.col("delta"))).alias("delta")).where("delta <> 0")
-        unit = F.concat(F.lit(f"c:{uuid.uuid4().hex}:"), F.to_json(F.array(*[F.col(c) for c in CELL])))
+        unit = F.concat(F.lit(f"{COUNTED}{uuid.uuid4().hex}:"), F.to_json(F.array(*[F.col(c) for c in CELL])))
         rows = deltas.select(unit.alias("unit"), *CELL, "delta").unionByName(
             self.spark.range(1).select(F.lit(DELIVERED).alias("unit")), allowMissingColumns=True
         ).select(
@@ -411,7 +423,8 @@ class CounterStore:
         self._create_generation(closed + 1)
         self.spark.sql(f"ALTER TABLE {quote_identifier(self.table)} SET TBLPROPERTIES ('{GENERATION}' = '{closed + 1}')")
         version, root = self._version(), f"{self.root.rstrip('/')}/folded"
-        order = ["writer_id", "batch_id"]
+        # The unit too, so that a few large batches are sorted and written by many tasks.
+        order = IDENTITY
         run = write_run(self.pending(closed), root, order)
         folded = read_runs(self.spark, [run], LOG_DDL)
         logged = folded.groupBy("writer_id").agg(

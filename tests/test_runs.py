@@ -100,3 +100,18 @@ def test_seen_events_after_many_batches_and_a_replay(spark, scratch, monkeypatch
             os.remove(f"{checkpoint}/commits/{name}")
     run()
     assert sorted(map(tuple, read_epochs(spark, out, se.DEDUP_DDL).collect())) == rows
+
+
+def test_a_large_batch_is_folded_by_many_tasks(spark):
+    store = cj.new_store(spark, "large_fold")
+    store.ensure()
+    words = spark.range(20_000).selectExpr("concat('w', id) AS row_key", "'data' AS family", "'Counter' AS qualifier", "1L AS delta")
+    store.put_batch("writer", 0, words, first_write=True)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        version = store.compact()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    parts = store._folded(version).selectExpr("_metadata.file_path AS path").groupBy("path").count().collect()
+    assert len(parts) > 4 and max(p["count"] for p in parts) < 10_000
+    assert store.totals().where("total = 1").count() == 20_000
