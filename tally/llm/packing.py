@@ -95,6 +95,15 @@ def best_fit(counts: np.ndarray) -> Plan:
     return [x for some in bins.values() for x in some]
 
 
+def upward(bits: int, most: int) -> int:
+    """The set of all sums of a number in the set ``bits`` and one from 0 to ``most``."""
+    done = 0
+    while done < most:
+        step = min(done + 1, most - done)
+        bits, done = bits | bits << step, done + step
+    return bits
+
+
 def fillings(counts: np.ndarray, room: int, waste: int) -> Iterator[tuple[int, ...] | None]:
     """Sets of pieces that leave at most ``waste`` of ``room``, tightest first.
     In place of a set that another one dominates comes None: where a longer piece
@@ -103,6 +112,10 @@ def fillings(counts: np.ndarray, room: int, waste: int) -> Iterator[tuple[int, .
     # Bit s of sums[i]: the lengths from the i-th on can add up to s.
     full, sums = (1 << (room + 1)) - 1, [1]
     for n in reversed(lengths):
+        if sums[-1] >> n == full >> n:
+            # Longer pieces add nothing to the sums.
+            sums += [sums[-1]] * (len(lengths) + 1 - len(sums))
+            break
         reach, copies, step = sums[-1], min(int(counts[n]), room // n), 1
         while copies:
             step = min(step, copies)
@@ -110,6 +123,7 @@ def fillings(counts: np.ndarray, room: int, waste: int) -> Iterator[tuple[int, .
             copies, step = copies - step, step * 2
         sums.append(reach)
     sums.reverse()
+    every = sum(1 << n for n in lengths)
 
     def exact(first: int, rest: int) -> Iterator[tuple[int, ...]]:
         if not rest:
@@ -124,17 +138,16 @@ def fillings(counts: np.ndarray, room: int, waste: int) -> Iterator[tuple[int, .
                     yield from ((n,) * copies + more for more in exact(i + 1, rest - copies * n))
 
     def dominated(held: tuple[int, ...], spare: int) -> bool:
-        used, singles, several = Counter(held), 0, 0
+        singles, several, left = 0, 0, every
         for n in held:
             several |= (several << n) | (singles << n)
             singles |= 1 << n
-        for n in lengths:
-            if used[n] < counts[n]:
-                # Some pieces of n - spare to n tokens together, or one shorter piece.
-                span = (1 << (min(spare, n) + 1)) - 1
-                if n <= spare or several >> max(0, n - spare) & span or singles >> max(0, n - spare) & (span >> 1):
-                    return True
-        return False
+        for n, used in Counter(held).items():
+            if used == counts[n]:
+                left ^= 1 << n
+        # A piece that is left fits in for some pieces together, for a shorter one, or beside all.
+        better = upward(several | 1, spare) | (upward(singles << 1, spare - 1) if spare else 0)
+        return bool(better & left)
 
     for spare in range(min(waste, room) + 1):
         if sums[0] >> (room - spare) & 1:

@@ -53,12 +53,21 @@ ENDS = frozenset(MARKS)
 LINE_START = re.compile(r"\n(?=\S)")
 #: A space that the tokenizer joins to white space before it.
 INNER_SPACE = re.compile(r" (?<=\s )(?!\S)")
+#: The character by which a byte-level model knows each byte: printable ones stand for themselves.
+SPELLING = np.arange(256, dtype="<u2")
+OTHERS = np.r_[0:33, 127:161, 173]
+SPELLING[OTHERS] = 256 + np.arange(len(OTHERS))
 
 SCHEMA = """part int, segment int, first long, n_tokens long, first_key long, last_key long, keys array<long>, lengths array<long>,
     scale int, ids array<int>, freqs array<int>, crc32 long,
     blocks array<struct<n_tokens:int, lanes:int, crc32:long, stream:binary, checkpoints:array<struct<step:int, at:int, states:binary>>>>"""
 
 
+def spell(text: str) -> str:
+    """The bytes of a text as a byte-level model knows them."""
+    return SPELLING[np.frombuffer(text.encode(), np.uint8)].tobytes().decode("utf-16-le")
+
+
 class WordEncoder:
     """Encodes with a byte-level tokenizer that takes one space with the word
     behind it and gives all other white space tokens of its own. The ids of
@@ -71,6 +80,8 @@ class WordEncoder:
         self.known: dict[str, bytes] = {}
         #: Texts that hold one of these stay whole.
         self.uncut = [BARE, *(t.content for t in self.tokenizer.get_added_tokens_decoder().values())]
+        #: Whether a character is a letter to the tokenizer, which never cuts between two of them.
+        self.letters: dict[str, bool] = {}
         self.line_end = self.tokenizer.encode("\n", add_special_tokens=False).ids[0]
 
     def _look_up(self, texts: list[str]) -> dict[str, bytes]:
@@ -90,11 +101,30 @@ class WordEncoder:
             found.update(zip(lines[256 * k : 256 * (k + 1)], [raw[a:b] for a, b in zip(starts, ends)], strict=True))
         return found
 
+    def _is_letter(self, char: str) -> bool:
+        cutter, text = self.tokenizer.pre_tokenizer, f" a{char}a"
+        if cutter is None or self.tokenizer.normalizer is not None or not char.isalpha():
+            return False
+        return [piece for piece, _ in cutter.pre_tokenize_str(text)] == [spell(text)]
+
+    def _look_up_letters(self, words: set[str]) -> dict[str, bytes]:
+        """Those of the words that are all letters, each behind a space. Nothing cuts
+        them, so the tokenizer's model encodes them without the steps before it."""
+        self.letters.update((c, self._is_letter(c)) for c in set().union(*words).difference(self.letters))
+        letters = {c for c, is_letter in self.letters.items() if is_letter}
+        own = [w for w in words if w and letters.issuperset(w)]
+        tokenize = self.tokenizer.model.tokenize
+        spelled = spell(" " + "\n ".join(own)).split(spell("\n"))
+        return {w: array("I", [t.id for t in tokenize(s)]).tobytes() for w, s in zip(own, spelled)}
+
     def _learn(self, words: set[str]) -> None:
         """Closing marks are encoded apart from the words before them."""
         closed = [(w, c, w[len(c) :]) for w in words if w[-1:] in ENDS and (c := w.rstrip(MARKS)) and c[-1].isalnum()]
         new = words.difference([w for w, _, _ in closed]).union([c for _, c, _ in closed]).difference(self.known)
         ends = {end for _, _, end in closed}
+        spelled = self._look_up_letters(new)
+        self.known.update(spelled)
+        new = new.difference(spelled)
         texts = [w[1:] if w[:1] == BARE else " " + w for w in new]
         found = self._look_up_words([*texts, *ends])
         self.known.update(zip(new, map(found.__getitem__, texts)))
@@ -116,7 +146,7 @@ class WordEncoder:
     def _encode(self, texts: list[str]) -> list[bytes]:
         cut = pc.split_pattern(pa.array(map(self._marked, texts), pa.string()), " ")
         every = cut.flatten().dictionary_encode()
-        words, place = every.dictionary.to_numpy(zero_copy_only=False).tolist(), every.indices.to_numpy()
+        words = every.dictionary.to_numpy(zero_copy_only=False).tolist()
         kept = len(self.known)
         ids = list(map(self.known.get, words))
         holes = [i for i, x in enumerate(ids) if x is None]
@@ -126,15 +156,10 @@ class WordEncoder:
         # Frequent words come early, so a full memory keeps what it has.
         for _ in range(len(self.known) - max(kept, KNOWN)):
             self.known.popitem()
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
-        own = sizes[place]
-        ends = np.cumsum(own)
-        shift = (np.cumsum(sizes) - sizes)[place] - ends + own
-        tokens = np.frombuffer(b"".join(ids), "<u4")[np.arange(own.sum()) + np.repeat(shift, own)].tobytes()
-        bounds = np.cumsum(cut.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
-        bounds = [0, *(4 * np.concatenate(([0], ends))[bounds]).tolist()]
+        tokens = pa.array(ids, pa.large_binary()).take(every.indices)
+        joined = pc.binary_join(pa.LargeListArray.from_arrays(cut.offsets.cast(pa.int64()), tokens), pa.scalar(b"", pa.large_binary()))
         whole = self._look_up([t for t, some in zip(texts, cut.is_valid().to_pylist()) if not some])
-        return [whole[t] if t in whole else tokens[a:b] for t, a, b in zip(texts, bounds, bounds[1:])]
+        return [whole[t] if t in whole else ids for t, ids in zip(texts, joined.to_pylist())]
 
 
 @lru_cache(maxsize=1)

@@ -84,3 +84,17 @@ def test_empty_table(spark, scratch):
     docs = spark.createDataFrame([], "doc_id long, text string")
     packing.pack(docs, scratch + "/none", jobs.tokenizer_file(jobs.BYTE_BPE).decode(), end=0)
     assert packing.read_packed(spark, scratch + "/none").count() == 0
+
+
+def test_longer_pieces_that_add_no_sums_cost_no_time():
+    class Counts(np.ndarray):
+        read = 0
+
+        def __getitem__(self, at):
+            Counts.read += isinstance(at, int)
+            return super().__getitem__(at)
+
+    counts = np.ones(2049, np.int64)
+    counts[0] = 0
+    assert next(packing.fillings(counts.view(Counts), 2048, 0)) == (2048,)
+    assert Counts.read < 100

@@ -82,3 +82,14 @@ def test_files(spark, scratch):
     odd = docs.limit(2).withColumn("doc_id", F.lit(None).cast("long"))
     tf.write_tokens(odd, scratch + "/odd", tokenizer, 2)
     assert [r.key for r in tf.read_tokens(spark, scratch + "/odd").collect()] == [None, None]
+
+
+def test_words_of_letters_go_straight_to_the_model(monkeypatch):
+    with open(PATH) as file:
+        encoder, others = tf.WordEncoder(file.read()), []
+    look_up = encoder._look_up_words
+    monkeypatch.setattr(encoder, "_look_up_words", lambda words: others.extend(words) or look_up(words))
+    text = "first unseenword Größenwahn, éçaux слово 言葉 ªº don't x2y ½ end "
+    (ids,) = encoder.encode([text])
+    assert np.frombuffer(ids, "<u4").tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+    assert {w.strip() for w in others} == {"first", ",", "don't", "x2y", "½", ""}
