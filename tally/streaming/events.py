@@ -101,6 +101,20 @@ def interval_start(ts) -> F.Column:
     return F.timestamp_micros(micros - F.pmod(micros, F.lit(INTERVAL_MICROS)))
 
 
+def interval_counts(events: DataFrame) -> DataFrame:
+    """``interval_start, word, n`` over ``events``.
+
+    Few tokens share both interval and word, so a task holds nearly all its tokens
+    while it counts them. Rows that have to be dealt out therefore go to several
+    tasks per core: no task gets more than a split of the input would hold."""
+    tasks = SPLIT_MARGIN * events.sparkSession.sparkContext.defaultParallelism
+    tokens = spread(events, tasks).select(
+        interval_start(F.col("arrival_ts")).alias("interval_start"),
+        F.explode(body_tokens("body")).alias("word"),
+    )
+    return tokens.groupBy("interval_start", "word").agg(F.count(F.lit(1)).alias("n"))
+
+
 def start_interval_counts(events: DataFrame, out: str, checkpoint: str, trigger: dict) -> StreamingQuery:
     """Token counts per 2-second arrival interval, written per micro-batch as
     deltas (``interval_start, word, n``); nothing is carried between batches.
@@ -110,12 +124,7 @@ def start_interval_counts(events: DataFrame, out: str, checkpoint: str, trigger:
     ensure_epoch_log(spark, out, INTERVAL_DDL)
 
     def each_batch(batch: DataFrame, epoch: int) -> None:
-        tokens = spread(batch, margin=SPLIT_MARGIN).select(
-            interval_start(F.col("arrival_ts")).alias("interval_start"),
-            F.explode(body_tokens("body")).alias("word"),
-        )
-        counts = tokens.groupBy("interval_start", "word").agg(F.count(F.lit(1)).alias("n"))
-        write_epoch(counts, out, epoch)
+        write_epoch(interval_counts(batch), out, epoch)
 
     return start(events.select("arrival_ts", "body").writeStream.foreachBatch(each_batch), checkpoint, trigger)
 

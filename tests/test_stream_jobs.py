@@ -8,6 +8,7 @@ arrival order, so the streams run as several micro-batches.
 from __future__ import annotations
 
 import os
+import re
 import time
 
 import pytest
@@ -115,6 +116,29 @@ def test_interval_and_host_counts(spark, staged):
     assert as_bag(sj.stream_interval_counts(spark, staged).collect()) == as_bag(want_i)
 
 
+def test_interval_counts_never_put_several_splits_into_one_task(spark, scratch):
+    from datetime import datetime, timedelta
+
+    from tally.streaming.events import interval_counts
+
+    at = datetime(2026, 3, 1)
+    # Made up for the test: a null body, an invalid byte, a repeated row, an empty body and a body of blanks.
+    bodies = [None, b"a \xff", b"a b a", b"a b a", b"", b"  "]
+    rows = [(at + timedelta(seconds=k), body) for k in (0, 1, 2) for body in bodies]
+    cores = spark.sparkContext.defaultParallelism
+    # More partitions than cores, but too few to be left as they are.
+    events = spark.sparkContext.parallelize(rows, 2 * cores).toDF("arrival_ts timestamp, body binary")
+    counts = interval_counts(events)
+    plan = counts._jdf.queryExecution().executedPlan().toString()
+    dealt = [int(n) for n in re.findall(r"RoundRobinPartitioning\((\d+)\)", plan)]
+    assert dealt and min(dealt) >= 2 * cores
+    start = {0: at, 2: at + timedelta(seconds=2)}
+    want = [(start[0], "a", 10), (start[0], "b", 4), (start[0], "\ufffd", 2), (start[0], "", 2),
+            (start[2], "a", 5), (start[2], "b", 2), (start[2], "\ufffd", 1), (start[2], "", 1)]
+    assert as_bag(counts.collect()) == as_bag(want)
+    assert interval_counts(events.limit(0)).count() == 0
+
+
 def test_event_dedup(spark, staged):
     first = {}
     for r in spark.read.parquet(f"{staged}/event_bodies.parquet").collect():
