@@ -184,22 +184,25 @@ def start_event_dedup(events: DataFrame, out: str, checkpoint: str, trigger: dic
     ensure_epoch_log(spark, out, DEDUP_DDL)
 
     def each_batch(batch: DataFrame, epoch: int) -> None:
-        batch, runs = batch.persist(), read_list(spark, f"{seen_ids}/lists/{epoch - 1}") if epoch else []
-        # The ranges are pushed into the Parquet scan, whose row-group
-        # statistics skip the rest of history.
-        near = F.lit(False)
-        for low, high in id_ranges(batch, "event_id"):
-            near = near | F.col("event_id").between(low, high)
-        seen = read_runs(spark, runs, SEEN_DDL).where(near)
-        fresh = first_deliveries(batch).join(seen, "event_id", "left_anti").persist()
+        runs = read_list(spark, f"{seen_ids}/lists/{epoch - 1}") if epoch else []
+        # The batch itself is read once; what follows needs only one row per event.
+        first = fresh = first_deliveries(batch).persist()
         try:
+            if runs:
+                # The ranges are pushed into the Parquet scan, whose row-group
+                # statistics skip the rest of history.
+                near = F.lit(False)
+                for low, high in id_ranges(first, "event_id"):
+                    near = near | F.col("event_id").between(low, high)
+                seen = read_runs(spark, runs, SEEN_DDL).where(near)
+                fresh = first.join(seen, "event_id", "left_anti").persist()
             write_epoch(fresh, out, epoch)
             runs.append(write_run(fresh.select("event_id"), seen_ids, ["event_id"]))
             runs = merge_runs(spark, runs, seen_ids, ["event_id"], SEEN_DDL)
             write_list(spark, runs, f"{seen_ids}/lists/{epoch}", mode="overwrite")
         finally:
             fresh.unpersist()
-            batch.unpersist()
+            first.unpersist()
 
     return start(events.writeStream.foreachBatch(each_batch), checkpoint, trigger)
 

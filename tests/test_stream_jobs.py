@@ -160,6 +160,34 @@ def test_event_dedup(spark, staged):
     assert as_bag(got) == want
 
 
+def test_event_dedup_compares_one_row_per_event_with_history(spark, scratch, monkeypatch):
+    from datetime import datetime, timedelta
+
+    from tally.streaming import events as se
+    from tally.streaming.runner import drain, read_epochs, trigger_options
+
+    at = [datetime(2026, 3, 1) + timedelta(seconds=s) for s in range(4)]
+    ddl = "event_id long, source_host string, event_ts timestamp, arrival_ts timestamp, body binary"
+    # Made up for the test: repeated events, a tie in arrival, null ids, times, hosts and bodies.
+    batches = [
+        [(1, "b", at[0], at[1], b"late"), (1, "b", at[0], at[0], b"x"), (1, "a", None, at[0], None),
+         (2, None, None, at[2], b""), (2, "a", at[0], at[2], b"y"), (None, "n", None, at[1], b"0"), (4, "a", at[1], None, b"z"), (4, "b", at[1], at[3], b"w")],
+        [(1, "a", None, at[0], b"again"), (3, "c", at[1], at[3], b"c"), (3, "c", at[1], at[3], b"c"), (None, "n", None, at[2], b"1")],
+    ]
+    compared, id_ranges = [], se.id_ranges
+    monkeypatch.setattr(se, "id_ranges", lambda ids, name: compared.append(sorted(r[0] or 0 for r in ids.select(name).collect())) or id_ranges(ids, name))
+    for rows in batches:
+        spark.createDataFrame(rows, ddl).coalesce(1).write.mode("append").parquet(f"{scratch}/events")
+        events = spark.readStream.schema(ddl).parquet(f"{scratch}/events")
+        drain(se.start_event_dedup(events, f"{scratch}/out", f"{scratch}/ck", trigger_options(available_now=True)))
+    want = [
+        (1, "a", None, at[0], None, 0), (2, None, None, at[2], b"", 0), (None, "n", None, at[1], b"0", 0),
+        (4, "a", at[1], at[3], b"z", 0), (3, "c", at[1], at[3], b"c", 1), (None, "n", None, at[2], b"1", 1),
+    ]
+    assert as_bag(read_epochs(spark, f"{scratch}/out", se.DEDUP_DDL).collect()) == as_bag(want)
+    assert compared == [[0, 1, 3]]  # the first batch has no history
+
+
 def test_late_ids_do_not_widen_the_range_of_history(spark):
     from tally.streaming.events import id_ranges
 
