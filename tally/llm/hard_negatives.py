Hard negatives: send anchors through a tree together

Symptom: op12_hard_negatives spent two thirds of its processor time in Python, searching the trees of vectors.
Evidence: Over 51,282 embeddings (0.02 GB) Python took 674 of 1,015 CPU seconds per input GB. A profile of the search showed one pass per anchor, in which each leaf of 64 rows was multiplied and sorted on its own, mostly for small steps that cost the same for one anchor as for many.
Fix: Up to 512 anchors go through a tree together. A box is opened once, for the anchors it can still serve, and its products with all of them are one matrix product, in floats as long as these are exact. The trees, the order of search and the bounds that drop boxes stay.
Effect: at 0.6 GB of input CPU 203 -> 162 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 2834 -> 642 s, shuffle 1.09 -> 1.09 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.59 GB, longest task 193 -> 25 s, peak JVM execution memory of a task 206 -> 206 MB; with hot keys, at 0.6 GB of input CPU 206 -> 124 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 5 -> 2 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -7,7 +7,8 @@ full. The label is the first coordinate. A node's bounding box gives, coordinate
 by coordinate, the interval in which the inner products of all vectors below it
 lie. A best-first queue opens the box with the highest possible product next and
 drops boxes that lie outside all score windows asked for, or strictly below the
-worst score that is still wanted.
+worst score that is still wanted. Some hundred anchors go through a tree together:
+a box is opened once, for those of them that it can still serve.
 
 Each vector is sent to its tree once for the positives and once for the
 negatives; anchors are sent to every tree. A task holds one tree and streams the
@@ -21,7 +22,6 @@ positives, or a positive without negatives in its window, has no rows.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from heapq import heappop, heappush
 from math import ceil, log2
 
@@ -38,6 +38,11 @@ LEAF, FAN = 64, 16
 #: Vectors of a tree.
 TREE = 8192
 
+#: Anchors that go through a tree together.
+GROUP = 512
+#: The window of all scores.
+ANY = (-(2**63), 2**63 - 1)
+
 FOUND = "anchor_id long, place int, vec_id long, score long"
 
 
@@ -63,6 +68,15 @@ def tiles(points: np.ndarray, leaf: int = LEAF) -> list[np.ndarray]:
     return cut(np.arange(len(points)), 0)
 
 
+def products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Inner products of the integer vectors ``a`` with those of ``b``. Products are
+    many times faster in floats, which hold whole numbers up to 2**53 exactly."""
+    x, y = a.astype(float), b.astype(float)
+    if np.abs(x).max() * np.abs(y).max() * a.shape[1] < 2**53:
+        return (x @ y.T).astype(np.int64)
+    return a @ b.T
+
+
 class Tree:
     """An R-tree over labelled integer vectors."""
 
@@ -81,65 +95,79 @@ class Tree:
             at = np.arange(0, len(low), FAN)
             self.levels.append((np.minimum.reduceat(low, at), np.maximum.reduceat(high, at)))
 
-    def _boxes(self, level: int, nodes: slice, query: np.ndarray, label: int, same: bool) -> Iterator[tuple[float, float, int]]:
-        """Highest and lowest product of each box that can hold a wanted label."""
-        low, high = (side[nodes] for side in self.levels[level])
-        up, down = np.maximum(query, 0.0), np.minimum(query, 0.0)
-        most, least = high[:, 1:] @ up + low[:, 1:] @ down, low[:, 1:] @ up + high[:, 1:] @ down
-        slack = 1e-3 + 1e-12 * np.maximum(np.abs(most), np.abs(least))
-        if same:
-            fits = (low[:, 0] <= label) & (label <= high[:, 0])
-        else:
-            fits = (low[:, 0] != label) | (high[:, 0] != label)
-        for k in np.flatnonzero(fits).tolist():
-            yield most[k] + slack[k], least[k] - slack[k], nodes.start + k
-
     def search(
-        self, anchor: int, label: int, query: np.ndarray, same: bool, windows: list[tuple[float, float]], k: int
-    ) -> list[tuple[int, int, int]]:
-        """Place of the window, id and score of the best ``k`` rows of each
-        window (lowest and highest score), of the anchor's label or of others."""
-        found: list[list[tuple[int, int]]] = [[] for _ in windows]
-        floors = [low for low, _ in windows]
-        queue: list[tuple[float, float, int, int]] = []
-
-        def add(level: int, nodes: slice) -> None:
-            for most, least, node in self._boxes(level, nodes, query, label, same):
-                if any(most >= floor and least <= high for floor, (_, high) in zip(floors, windows)):
-                    heappush(queue, (-most, least, level, node))
-
-        add(len(self.levels) - 1, slice(0, 1))
-        while queue and -queue[0][0] >= min(floors):
-            most, least, level, node = heappop(queue)
-            live = [w for w, (_, high) in enumerate(windows) if -most >= floors[w] and least <= high]
-            if not live:
+        self, anchors: np.ndarray, labels: np.ndarray, queries: np.ndarray, same: bool, windows: list[list[tuple[int, int]]], k: int
+    ) -> pd.DataFrame:
+        """Anchor, place of the window, id and score of the best ``k`` rows of each
+        anchor's windows (lowest and highest score), of the anchor's label or of others."""
+        # An anchor with fewer windows than others has empty ones besides.
+        floors = np.full((len(anchors), max(map(len, windows))), ANY[1])
+        highs = np.full_like(floors, ANY[0])
+        for i, own in enumerate(windows):
+            floors[i, : len(own)], highs[i, : len(own)] = zip(*own)
+        # The best rows so far, lowest cost (negative score) first, and how many they are.
+        costs, found = np.full((2, *floors.shape, k), ANY[1])
+        counts = np.zeros(floors.shape, int)
+        up, down = np.maximum(queries, 0.0), np.minimum(queries, 0.0)
+        queue: list[tuple[float, int, int, np.ndarray, np.ndarray, np.ndarray]] = []
+
+        def wanted(asks: np.ndarray, most: np.ndarray, least: np.ndarray) -> np.ndarray:
+            """Which anchors a box with these highest and lowest products can still serve."""
+            return ((most[:, None] >= floors[asks]) & (least[:, None] <= highs[asks])).any(axis=1)
+
+        def add(level: int, nodes: slice, asks: np.ndarray) -> None:
+            low, high = (side[nodes] for side in self.levels[level])
+            plus, minus, own = up[asks].T, down[asks].T, labels[asks]
+            most, least = high[:, 1:] @ plus + low[:, 1:] @ minus, low[:, 1:] @ plus + high[:, 1:] @ minus
+            slack = 1e-3 + 1e-12 * np.maximum(np.abs(most), np.abs(least))
+            most, least = most + slack, least - slack
+            if same:
+                fits = (low[:, :1] <= own) & (own <= high[:, :1])
+            else:
+                fits = (low[:, :1] != own) | (high[:, :1] != own)
+            for n in range(len(fits)):
+                fit = fits[n] & wanted(asks, most[n], least[n])
+                if fit.any():
+                    heappush(queue, (-most[n, fit].max(), level, nodes.start + n, asks[fit], most[n, fit], least[n, fit]))
+
+        add(len(self.levels) - 1, slice(0, 1), np.arange(len(anchors)))
+        while queue:
+            _, level, node, asks, most, least = heappop(queue)
+            asks = asks[wanted(asks, most, least)]
+            if not len(asks):
                 continue
             if level:
-                add(level - 1, slice(node * FAN, node * FAN + FAN))
+                add(level - 1, slice(node * FAN, node * FAN + FAN), asks)
                 continue
             rows = slice(self.starts[node], self.starts[node + 1])
-            scores = self.vectors[rows] @ query
-            fits = ((self.labels[rows] == label) == same) & (self.ids[rows] != anchor) & (scores >= min(floors))
-            near = list(zip((-scores[fits]).tolist(), self.ids[rows][fits].tolist()))
-            for w in live if near else ():
-                low, high = windows[w]
-                found[w] = sorted(found[w] + [x for x in near if low <= -x[0] <= high])[:k]
-                if len(found[w]) == k:
-                    floors[w] = max(low, -found[w][-1][0])
-        return [(w, vec_id, -score) for w, own in enumerate(found) for score, vec_id in own]
+            ids, scores = self.ids[rows], products(queries[asks], self.vectors[rows])
+            fits = ((self.labels[rows] == labels[asks, None]) == same) & (ids != anchors[asks, None])
+            for w in range(floors.shape[1]):
+                near = fits & (scores >= floors[asks, w, None]) & (scores <= highs[asks, w, None])
+                hit = near.any(axis=1)
+                own, near = asks[hit], near[hit]
+                cost = np.hstack((costs[own, w], np.where(near, -scores[hit], ANY[1])))
+                vec_id = np.hstack((found[own, w], np.where(near, ids, ANY[1])))
+                best = np.lexsort((vec_id, cost))[:, :k]
+                costs[own, w], found[own, w] = np.take_along_axis(cost, best, 1), np.take_along_axis(vec_id, best, 1)
+                counts[own, w] = np.minimum(counts[own, w] + near.sum(axis=1), k)
+                full = own[counts[own, w] == k]
+                floors[full, w] = -costs[full, w, -1]
+        i, w, rank = np.nonzero(np.arange(k) < counts[:, :, None])
+        return pd.DataFrame({"anchor_id": anchors[i], "place": w, "vec_id": found[i, w, rank], "score": -costs[i, w, rank]})
 
 
 def _best(rows: DataFrame, asks: DataFrame, k: int, least: int, tree: int) -> DataFrame:
-    """The best ``k`` rows of each ask and window, over all trees. An ask without
-    ``scores`` wants rows of its own label, whatever they score; else rows of
+    """The best ``k`` rows of each ask and window, over all trees. Asks without
+    ``scores`` want rows of their own label, whatever these score; else rows of
     other labels, for each score from ``least`` percent of it to itself."""
     def search(index: Tree, own: pd.DataFrame) -> pd.DataFrame:
-        found = []
-        for anchor, label, vector, scores in zip(*arrays(own, "vec_id", "label"), own["scores"]):
-            same = scores is None
-            windows = [(-np.inf, np.inf)] if same else [(-(-least * int(s) // 100), int(s)) for s in scores]
-            found += [(anchor, *x) for x in index.search(anchor, label, vector, same, windows, k)]
-        return pd.DataFrame(found, columns=["anchor_id", "place", "vec_id", "score"])
+        found, same = [], own["scores"].isna().all()
+        for at in range(0, len(own), GROUP):
+            part = own[at : at + GROUP]
+            windows = [[ANY] if same else [(-(-least * int(s) // 100), int(s)) for s in scores] for scores in part["scores"]]
+            found.append(index.search(*arrays(part, "vec_id", "label"), same, windows, k))
+        return pd.concat(found)
 
     order = Window.partitionBy("anchor_id", "place").orderBy(F.desc("score"), "vec_id")
     found = search_blocks(rows, asks, tree, lambda own: Tree(*arrays(own, "vec_id", "label")), search, FOUND)

@@ -36,6 +36,30 @@ def test_equals_brute_force(spark):
         assert len(got) == len(want) and set(map(tuple, got)) == want
 
 
+def test_a_leaf_is_read_once_for_all_anchors(monkeypatch):
+    draw = np.random.default_rng(7)
+    reads, products = [], hard_negatives.products
+    monkeypatch.setattr(hard_negatives, "products", lambda a, b: reads.append(len(a)) or products(a, b))
+    for scale in (1, 2**24 + 1):  # the large products differ in digits that floats do not hold
+        vectors = draw.integers(-20, 30, (1000, 5)) * scale + draw.integers(0, 2, (1000, 5))
+        vectors[200:500] = vectors[0]
+        ids, labels = draw.permutation(1000), draw.integers(0, 3, 1000)
+        tree = hard_negatives.Tree(ids, labels, vectors)
+        scores = vectors[:40] @ vectors.T
+        tops = [sorted(own.tolist())[-1 - i % 3 :] for i, own in enumerate(scores)]  # from one to three windows
+        for same, windows in ((True, [[hard_negatives.ANY]] * 40), (False, [[(top // 2, top) for top in own] for own in tops])):
+            reads.clear()
+            got = tree.search(ids[:40], labels[:40], vectors[:40], same, windows, 4)
+            assert 0 < len(reads) < len(tree.starts) and max(reads) > 1
+            want = set()
+            for i, own in enumerate(windows):
+                for w, (low, high) in enumerate(own):
+                    fits = ((labels == labels[i]) == same) & (ids != ids[i]) & (low <= scores[i]) & (scores[i] <= high)
+                    best = sorted(zip((-scores[i, fits]).tolist(), ids[fits].tolist()))[:4]
+                    want |= {(ids[i], w, vec_id, -cost) for cost, vec_id in best}
+            assert len(got) == len(want) and set(got.itertuples(index=False, name=None)) == want
+
+
 def test_odd_rows(spark):
     rows = [
         (0, 1, [10, 0]), (1, 1, [9, 9]), (1, 1, [9, 9]), (1, 2, [9, 0]), (2, 2, [8, 1]), (3, 2, [5]), (4, None, [9, 9]),
