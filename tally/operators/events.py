@@ -33,10 +33,8 @@ def first_deliveries(events: DataFrame) -> DataFrame:
     before the shuffle."""
     return events.groupBy("event_id").agg(
         F.min("arrival_ts").alias("first_arrival_ts"),
-        F.min_by(
-            F.struct("source_host", "event_ts", "body"),
-            delivery_order("source_host", "event_ts", "body"),
-        ).alias("first"),
+        # The order holds all columns of a delivery, so each body is sent once.
+        F.min(delivery_order("source_host", "event_ts", "body")).alias("first"),
     ).select(
         "event_id", "first.source_host", "first.event_ts", "first_arrival_ts", "first.body"
     )

@@ -188,6 +188,15 @@ def test_event_dedup_compares_one_row_per_event_with_history(spark, scratch, mon
     assert compared == [[0, 1, 3]]  # the first batch has no history
 
 
+def test_first_deliveries_send_each_body_once(spark):
+    from tally.operators.events import first_deliveries
+
+    ddl = "event_id long, source_host string, event_ts timestamp, arrival_ts timestamp, body binary"
+    plan = first_deliveries(spark.createDataFrame([], ddl))._jdf.queryExecution().sparkPlan().toString()
+    partial = next(line for line in plan.splitlines() if "partial_" in line)
+    assert partial.count("body#") == 1
+
+
 def test_late_ids_do_not_widen_the_range_of_history(spark):
     from tally.streaming.events import id_ranges
 
